@@ -28,21 +28,23 @@ def require_not_null(c: str) -> Column:
         .otherwise(F.col(c)).alias(c)
 
 
-def as_feature_records(df: DataFrame) -> DataFrame:
-    """Feature records in history order and types, with every column required."""
-    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEATURE_RECORD.fields])
-    return typed.select(*[require_not_null(c) for c in _FEATURE_COLS])
+def as_feature_records(df: DataFrame, extra=()) -> DataFrame:
+    """Feature records in history order and types, with every column required;
+    ``extra`` columns are passed through after them."""
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEATURE_RECORD.fields], *extra)
+    return typed.select(*[require_not_null(c) for c in _FEATURE_COLS], *extra)
 
 
 def new_commit_id() -> str:
     return uuid.uuid4().hex
 
 
-def write(records: DataFrame, root: str, commit_id: str | None = None) -> str:
+def write(records: DataFrame, root: str, commit_id: str | None = None, extra=()) -> str:
     """Append feature records under ``commit_id``; rewriting the same id is a no-op
-    in effect. Returns the commit id used."""
+    in effect. ``extra`` columns (such as a window start) are stored alongside.
+    Returns the commit id used."""
     commit_id = commit_id or new_commit_id()
-    out = (as_feature_records(records)
+    out = (as_feature_records(records, extra)
            .withColumn("date", utc_date(F.col("feature_timestamp")))
            .withColumn("commit", F.lit(commit_id)))
     # Rebalancing on date groups each date's rows into few tasks (few files per
@@ -57,15 +59,17 @@ def write(records: DataFrame, root: str, commit_id: str | None = None) -> str:
     return commit_id
 
 
-def read(spark: SparkSession, root: str, until=None, with_commit: bool = False) -> DataFrame:
+def read(spark: SparkSession, root: str, until=None, with_commit: bool = False, extra=()) -> DataFrame:
     """All stored feature records, optionally only partitions dated on or before
     ``until`` (a ``datetime.date`` or ISO string); later partitions are pruned
-    and never listed for reading."""
-    schema = T.StructType(FEATURE_HISTORY.fields + [T.StructField("commit", T.StringType())])
+    and never listed for reading. ``extra`` names stored extra columns (by
+    ``(name, type)``) to return too."""
+    schema = T.StructType(FEATURE_HISTORY.fields + [T.StructField(n, t) for n, t in extra]
+                          + [T.StructField("commit", T.StringType())])
     df = spark.read.schema(schema).option("basePath", root).parquet(root)
     if until is not None:
         df = df.where(F.col("date") <= F.lit(until).cast("date"))
-    cols = _FEATURE_COLS + ["date"] + (["commit"] if with_commit else [])
+    cols = _FEATURE_COLS + [n for n, _ in extra] + ["date"] + (["commit"] if with_commit else [])
     return df.select(*cols)
 
 

@@ -1,0 +1,73 @@
+"""Running a streaming query over a bounded replay of the topic.
+
+A live query never ends; its time windows close as the watermark passes them.
+A bounded replay (a backfill, a test) has to close the windows still open when
+the input runs out, as the end of a bounded source does in other stream
+processors. :class:`BoundedRun` does that: the query first drains the available
+input, then one end-of-input marker row with a far-future time is dropped into
+a control folder that the query also reads, and the query is restarted from its
+checkpoint. The marker advances the watermark past every open window; queries
+filter it out of their results.
+"""
+
+import datetime as dt
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from featureline.schemas import RAW_RECORD
+from featureline.sources.tables import stream_table
+
+END_OF_INPUT = dt.datetime(9999, 12, 31, 0, 0, 0)
+END_COL = "_end_of_input"
+
+
+class BoundedRun:
+    """Folders and helpers for one bounded streaming run under ``work_dir``."""
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.spark = spark
+        self.work_dir = work_dir.rstrip("/")
+        self.control_dir = f"{self.work_dir}/control"
+        # An empty control table must exist before the query starts.
+        spark.createDataFrame([], RAW_RECORD).write.mode("ignore").parquet(self.control_dir)
+
+    def checkpoint(self, name: str) -> str:
+        return f"{self.work_dir}/checkpoints/{name}"
+
+    def output(self, name: str) -> str:
+        return f"{self.work_dir}/out/{name}"
+
+    def stable_id(self, name: str) -> str:
+        """An id that is the same for every restart of the query ``name``."""
+        return hashlib.sha1(self.checkpoint(name).encode()).hexdigest()[:16]
+
+    def raw_records(self, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The raw records as a stream, plus the control stream carrying the
+        end-of-input marker (flagged by ``_end_of_input``)."""
+        data = stream_table(self.spark, tables_dir, "raw_events", max_files_per_trigger)
+        control = self.spark.readStream.schema(RAW_RECORD).parquet(self.control_dir)
+        return data.withColumn(END_COL, F.lit(False)).unionByName(control.withColumn(END_COL, F.lit(True)))
+
+    def run(self, *start_queries) -> list:
+        """Drains the input with each ``start_query()`` (each returns a started
+        query with an available-now trigger), then adds the end-of-input marker
+        and restarts each from its checkpoint to close open windows. Returns
+        the progress reports of all runs."""
+        progress = []
+        for start in start_queries:
+            q = start()
+            q.awaitTermination()
+            progress += q.recentProgress
+        (self.spark.createDataFrame([(None, None, None, None, None, END_OF_INPUT)], RAW_RECORD)
+         .write.mode("append").parquet(self.control_dir))
+        for start in start_queries:
+            q = start()
+            q.awaitTermination()
+            progress += q.recentProgress
+        return progress
+
+
+def without_marker(df: DataFrame) -> DataFrame:
+    return df.where(~F.col(END_COL)).drop(END_COL)
