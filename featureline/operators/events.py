@@ -22,6 +22,17 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
+def distinct_by_record(rows: DataFrame, cols) -> DataFrame:
+    """``cols`` of each distinct broker record.
+
+    ``rows`` may hold replayed copies; the columns are computed per row (for
+    example by :func:`checked`) before deduplicating, so the shuffle carries
+    only the record id and ``cols`` instead of whole payloads. Copies agree on
+    every column, so the result equals computing ``cols`` after deduplication.
+    """
+    return rows.select(*RECORD_ID, *cols).distinct().select(*cols)
+
+
 def replay_dedup(raw: DataFrame) -> DataFrame:
     """One row per broker record with how many copies were read."""
     return (raw.groupBy(*RECORD_ID)
@@ -41,17 +52,17 @@ def checked(records: DataFrame) -> DataFrame:
 
 def validate(records: DataFrame) -> DataFrame:
     return C.outcome(records, [C.reason(F.col("value")).alias("reason")],
-                     keep=["kafka_partition", "kafka_offset"])
+                     keep=RECORD_ID)
 
 
 def version_gate(records: DataFrame) -> DataFrame:
     return C.outcome(records, [F.col("_t_" + C.FIELD_VERSION).alias("schema_version"),
                                C.gate_reason(F.col("value")).alias("gate_reason")],
-                     keep=["kafka_partition", "kafka_offset"])
+                     keep=RECORD_ID)
 
 
 def decode(records: DataFrame) -> DataFrame:
-    return C.outcome(records, C.decoded_fields(), keep=["kafka_partition", "kafka_offset"])
+    return C.outcome(records, C.decoded_fields(), keep=RECORD_ID)
 
 
 EVENT_COLS = ["entity_id", "amount", "event_type", "timestamp"]

@@ -33,7 +33,7 @@ def top_entities(events: DataFrame, n: int = 10) -> DataFrame:
     counts = events.groupBy("entity_id").agg(F.count(F.lit(1)).alias("events"),
                                               F.sum("amount").alias("total_amount"))
     threshold = counts.orderBy(F.col("events").desc()).limit(n).agg(F.min("events")).scalar()
-    total = events.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("events")).scalar()
     cand = counts.where(F.col("events") >= threshold)
     # At most n distinct counts reach the threshold; rank = 1 + entities above.
     levels = cand.groupBy("events").agg(F.count(F.lit(1)).alias("_m"))

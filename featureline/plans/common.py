@@ -3,6 +3,7 @@
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featureline.operators import events as E
 from featureline.session import configure
@@ -17,14 +18,25 @@ def distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.distinct_records(raw_records(spark, tables_dir))
 
 
-def checked_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct broker records with their contract reason and decoded fields."""
+def checked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row (copies included) with its contract reason and decoded
+    fields. Checking is per row, so it runs before any shuffle."""
     configure(spark)
-    return E.checked(distinct_records(spark, tables_dir))
+    return E.checked(raw_records(spark, tables_dir))
+
+
+def checked_records(spark: SparkSession, tables_dir: str, cols=None) -> DataFrame:
+    """Distinct broker records with their contract reason and decoded fields
+    (or only ``cols`` of them)."""
+    rows = checked_rows(spark, tables_dir)
+    cols = cols or [c for c in rows.columns if c not in E.RECORD_ID] + ["kafka_partition", "kafka_offset"]
+    return E.distinct_by_record(rows, list(dict.fromkeys(cols)))
 
 
 def valid_events(spark: SparkSession, tables_dir: str, keep=("broker_ts",)) -> DataFrame:
-    return E.valid_events(checked_records(spark, tables_dir), keep=keep)
+    """Typed events of the distinct records the contract accepts."""
+    rows = checked_rows(spark, tables_dir).where(F.col("reason").isNull())
+    return E.distinct_by_record(rows, E.EVENT_COLS + list(keep))
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:

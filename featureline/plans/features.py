@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.operators import asof as A
-from featureline.operators import events as E
 from featureline.operators import windows as W
 from featureline.plans import common
 from featureline.schemas import DAY_MS, WINDOW_MS
@@ -40,17 +39,14 @@ def history_backfill(spark: SparkSession, tables_dir: str, store: str | None = N
     commit id derived from the input, so a rerun or retry replaces its own
     partitions instead of adding rows. Returns the records this run stored.
     """
+    from featureline.plans import ingest
+
     store = store or new_work_dir(spark, "history")
     run_id = run_id or "backfill-" + common.stable_id(tables_dir)
-    checked = common.checked_records(spark, tables_dir).persist()
-    try:
-        (E.quarantine(checked).withColumn("run", F.lit(run_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run").parquet(f"{store}/_quarantine"))
-        windows = W.window_features(E.valid_events(checked, keep=()), WINDOW_MS)
-        H.write(W.feature_records(windows), store, commit_id=run_id)
-    finally:
-        checked.unpersist()
+    # The split is written once per run id, so a rerun rewrites its own files.
+    events, _ = ingest.split_and_store(spark, tables_dir, f"{store}/_runs/{run_id}")
+    windows = W.window_features(ingest.read_valid_events(spark, events), WINDOW_MS)
+    H.write(W.feature_records(windows), store, commit_id=run_id)
     return H.read(spark, store, with_commit=True).where(F.col("commit") == run_id).select(*HISTORY_COLS)
 
 

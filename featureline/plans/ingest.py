@@ -6,52 +6,72 @@ from pyspark.sql import functions as F
 from featureline.operators import events as E
 from featureline.operators import reports as R
 from featureline.plans import common
+from featureline.schemas import CONTRACT_VERSION
 from featureline.session import configure, new_work_dir
 
 
+def _per_record(spark, tables_dir, op, cols) -> DataFrame:
+    configure(spark)
+    rows = op(common.raw_records(spark, tables_dir).select(*E.RECORD_ID, "value"))
+    return E.distinct_by_record(rows, cols)
+
+
 def contract_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct record with the first contract rule it breaks, or null."""
-    configure(spark)
-    return E.validate(common.distinct_records(spark, tables_dir))
+    return _per_record(spark, tables_dir, E.validate, ["kafka_partition", "kafka_offset", "reason"])
 
 
 def contract_version_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct record's schema version and the version gate's verdict."""
-    configure(spark)
-    return E.version_gate(common.distinct_records(spark, tables_dir))
+    return _per_record(spark, tables_dir, E.version_gate,
+                       ["kafka_partition", "kafka_offset", "schema_version", "gate_reason"])
 
 
 def event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct record's payload as typed fields (null where absent or mistyped)."""
-    configure(spark)
-    return E.decode(common.distinct_records(spark, tables_dir))
+    return _per_record(spark, tables_dir, E.decode,
+                       ["kafka_partition", "kafka_offset", "schema_version", "entity_id", "amount",
+                        "event_type", "timestamp"])
 
 
 def split_and_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
-    """Writes valid typed events and the quarantine as two Parquet tables from
-    one pass over the records; returns both paths."""
+    """Splits the distinct records into valid typed events and the quarantine
+    in one pass: each row is checked once, deduplicated with only rejects
+    carrying their payload, and written once as a table partitioned by
+    outcome. Returns the paths of the valid-events and quarantine tables."""
     out_dir = out_dir or new_work_dir(spark, "contract-split")
-    checked = common.checked_records(spark, tables_dir).persist()
-    try:
-        events_path, quarantine_path = f"{out_dir}/events", f"{out_dir}/quarantine"
-        E.valid_events(checked, keep=("kafka_partition", "kafka_offset", "broker_ts")) \
-            .write.mode("overwrite").parquet(events_path)
-        E.quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
-    return events_path, quarantine_path
+    rows = common.checked_rows(spark, tables_dir)
+    rejected = F.col("reason").isNotNull()
+    split = rows.select(*E.RECORD_ID, "reason", *E.EVENT_COLS, "broker_ts",
+                        F.when(rejected, F.col("value")).alias("payload"),
+                        F.when(rejected, "quarantine").otherwise("events").alias("outcome"))
+    cols = ["reason", *E.EVENT_COLS, "broker_ts", "payload", "outcome", "kafka_partition", "kafka_offset"]
+    (E.distinct_by_record(split, cols)
+     .write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/split"))
+    return f"{out_dir}/split/outcome=events", f"{out_dir}/split/outcome=quarantine"
+
+
+def read_valid_events(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*E.EVENT_COLS, "broker_ts", "kafka_partition", "kafka_offset")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.parquet(path)
+            .select("kafka_partition", "kafka_offset",
+                    F.lit(CONTRACT_VERSION).cast("int").alias("contract_version"),
+                    "reason", "payload", "broker_ts"))
 
 
 def contract_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Splits records into the valid-events table and the quarantine; returns
     the quarantine as stored."""
     _, quarantine_path = split_and_store(spark, tables_dir)
-    return spark.read.parquet(quarantine_path)
+    return read_quarantine(spark, quarantine_path)
 
 
 def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejections per reason, plus the total under a null reason."""
-    return E.reject_counts(common.checked_records(spark, tables_dir))
+    return E.reject_counts(common.checked_records(spark, tables_dir, ["reason"]))
 
 
 def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +92,7 @@ def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.reject_rate_by_hour(common.checked_records(spark, tables_dir))
+    return R.reject_rate_by_hour(common.checked_records(spark, tables_dir, ["reason", "broker_ts"]))
 
 
 def duplicate_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from featureline.functions.timeutil import floor_to
 from featureline.operators import asof as A
-from featureline.operators import events as E
 from featureline.operators import windows as W
 from featureline.operators.percentiles import nearest_rank
 from featureline.plans import common
@@ -138,14 +137,12 @@ def asof_lookup_one(spark: SparkSession, tables_dir: str, entity_id: str = ASOF_
 def events_to_training_set(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Raw records end to end: validate and quarantine, one-day windows,
     midpoint labels and as-of features, written as Parquet and read back."""
+    from featureline.plans import ingest
+
     out = out or new_work_dir(spark, "events-training")
-    checked = common.checked_records(spark, tables_dir).persist()
-    try:
-        E.quarantine(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
-        daily = W.feature_records(W.window_features(E.valid_events(checked, keep=()), DAY_MS))
-        write_training(build_training_set(daily), f"{out}/training")
-    finally:
-        checked.unpersist()
+    events, _ = ingest.split_and_store(spark, tables_dir, out)
+    daily = W.feature_records(W.window_features(ingest.read_valid_events(spark, events), DAY_MS))
+    write_training(build_training_set(daily), f"{out}/training")
     return spark.read.parquet(f"{out}/training")
 
 
