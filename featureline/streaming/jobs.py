@@ -97,7 +97,10 @@ class FanOut:
             latest = A.latest_per_entity(batch, value_cols=("total_amount", "event_type", "feature_timestamp"),
                                          time_col="window_start", keep=()) \
                 .withColumnRenamed("feature_timestamp", "timestamp")
-            current = S.read_snapshot(self.spark, self.online_root, self.spark.createDataFrame([], STATE_SCHEMA).schema)
+            # Batch b writes version b + 1 on top of the newest earlier version,
+            # so a retried batch rebuilds its own version from the same base.
+            current = S.read_snapshot(self.spark, self.online_root,
+                                      self.spark.createDataFrame([], STATE_SCHEMA).schema, before=batch_id + 1)
             kept = current.join(latest.select("entity_id"), "entity_id", "left_anti")
             state = kept.unionByName(latest.select(*current.columns))
             S.write_snapshot(self.spark, state, self.online_root, version=batch_id + 1)
