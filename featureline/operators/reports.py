@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from featureline.functions import contract as C
 from featureline.functions.timeutil import epoch_ms, floor_to, utc_date
 from featureline.operators.percentiles import approx_quantiles, nearest_rank
+from featureline.session import shared_dir
 
 
 def entity_activity(events: DataFrame) -> DataFrame:
@@ -32,6 +33,11 @@ def top_entities(events: DataFrame, n: int = 10) -> DataFrame:
     step sorts all entities in one task."""
     counts = events.groupBy("entity_id").agg(F.count(F.lit(1)).alias("events"),
                                               F.sum("amount").alias("total_amount"))
+    # The counts feed the main query and two scalar subqueries; checkpointing
+    # them (one row per entity, in the shared checkpoint folder) computes them
+    # once instead of three times from the raw records.
+    shared_dir(events.sparkSession)
+    counts = counts.checkpoint(eager=True)
     threshold = counts.orderBy(F.col("events").desc()).limit(n).agg(F.min("events")).scalar()
     total = counts.agg(F.sum("events")).scalar()
     cand = counts.where(F.col("events") >= threshold)
