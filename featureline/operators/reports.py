@@ -83,32 +83,49 @@ def approx_daily_entities(events: DataFrame, rsd: float = 0.01) -> DataFrame:
                                 F.approx_count_distinct("entity_id", rsd).alias("est_entities")))
 
 
-def duplicate_payloads(records: DataFrame) -> DataFrame:
-    """Payload texts carried by two or more distinct broker records."""
-    dup = (records.where(F.col("value").isNotNull())
-           .groupBy("value").agg(F.count(F.lit(1)).alias("records"),
-                                 F.min("broker_ts").alias("first_broker_ts"),
-                                 F.max("broker_ts").alias("last_broker_ts"))
+def duplicate_payloads(raw: DataFrame) -> DataFrame:
+    """Payload texts carried by two or more distinct broker records.
+
+    ``raw`` may hold replayed copies of a record. Most payloads are unique, so
+    grouping every payload by its text would move all payload text through a
+    shuffle. Distinct records are first counted by a 64-bit hash of their text
+    (a shuffle of ids and hashes only); only records whose hash repeats are then
+    deduplicated and grouped by the exact text, which also separates collisions.
+    """
+    from featureline.operators.events import RECORD_ID
+
+    rows = raw.where(F.col("value").isNotNull()).withColumn("_h", F.xxhash64("value"))
+    repeated = (rows.select(*RECORD_ID, "_h").distinct()
+                .groupBy("_h").count().where(F.col("count") >= 2).select("_h"))
+    candidates = rows.join(repeated, "_h", "left_semi").select(*RECORD_ID, "value", "broker_ts").distinct()
+    dup = (candidates.groupBy("value").agg(F.count(F.lit(1)).alias("records"),
+                                           F.min("broker_ts").alias("first_broker_ts"),
+                                           F.max("broker_ts").alias("last_broker_ts"))
            .where(F.col("records") >= 2))
     return C.outcome(dup, [C.reason(F.col("value")).isNull().alias("valid")],
                      keep=["value", "records", "first_broker_ts", "last_broker_ts"])
 
 
-def payload_fields(records: DataFrame) -> DataFrame:
+def payload_fields(raw: DataFrame) -> DataFrame:
     """Top-level field names of object payloads, with how often each holds a
-    null, a string or a number (the last occurrence of a repeated key)."""
+    null, a string or a number (the last occurrence of a repeated key).
+
+    ``raw`` may hold replayed copies; fields are extracted per row and the
+    small (record, field, type) rows are deduplicated, not whole payloads.
+    """
+    from featureline.operators.events import RECORD_ID
+
     v = C.parse(F.col("value"))
-    objs = records.select(F.try_variant_get(v, "$", "map<string,variant>").alias("_m")) \
-        .where(F.col("_m").isNotNull())
-    kinds = objs.select(F.explode("_m").alias("field_name", "_x")) \
-        .withColumn("_k", F.schema_of_variant(F.col("_x")))
+    # Non-objects give a null map, which explode skips.
+    fields = raw.select(*RECORD_ID, F.explode(F.try_variant_get(v, "$", "map<string,variant>"))
+                        .alias("field_name", "_x"))
+    kinds = fields.select(*RECORD_ID, "field_name", F.schema_of_variant(F.col("_x")).alias("_k")).distinct()
     k = F.col("_k")
     return kinds.groupBy("field_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(k == "VOID", 1)).alias("null_values"),
         F.count(F.when(k == "STRING", 1)).alias("string_values"),
-        F.count(F.when((k == "BIGINT") | (k == "DOUBLE") | (k == "FLOAT") | k.startswith("DECIMAL"), 1))
-        .alias("number_values"))
+        F.count(F.when(C.is_numeric_kind(k), 1)).alias("number_values"))
 
 
 def hour_start(ts: F.Column) -> F.Column:

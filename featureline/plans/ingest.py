@@ -88,7 +88,7 @@ def replay_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return R.payload_fields(common.distinct_records(spark, tables_dir))
+    return R.payload_fields(common.raw_records(spark, tables_dir))
 
 
 def reject_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def reject_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return R.duplicate_payloads(common.distinct_records(spark, tables_dir))
+    return R.duplicate_payloads(common.raw_records(spark, tables_dir))
 
 
 # Reference SQL (DuckDB dialect, input tables as views by name) for the jobs
