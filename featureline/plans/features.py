@@ -105,6 +105,28 @@ def history_late_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.read(spark, store)
 
 
+def history_quality(history: DataFrame) -> DataFrame:
+    """Per date partition: rows, extra copies of exact duplicate rows (left by
+    restarts), (entity, time) keys stored with more than one value, and
+    distinct entities. Every step is a combinable aggregate."""
+    exact = history.groupBy("date", "entity_id", "feature_timestamp", "total_amount", "event_type") \
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = exact.groupBy("date", "entity_id", "feature_timestamp").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_values"))
+    return per_key.groupBy("date").agg(
+        F.sum("_rows").cast("bigint").alias("records"),
+        (F.sum("_rows") - F.sum("_values")).cast("bigint").alias("duplicate_rows"),
+        F.count(F.when(F.col("_values") > 1, 1)).alias("conflicting_keys"),
+        F.count_distinct("entity_id").alias("entities"))
+
+
+def history_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality report of the offline history per date partition: how many
+    rows are exact restart duplicates (what compaction removes) and how many
+    entity-time keys carry conflicting values."""
+    return history_quality(common.history(spark, tables_dir))
+
+
 def midpoint_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.midpoint_labels(common.history(spark, tables_dir))
 
@@ -150,3 +172,15 @@ SELECT entity_id, total_amount, event_type, feature_timestamp, date FROM (
                                ORDER BY feature_timestamp DESC, total_amount DESC, event_type DESC) AS rn
   FROM feature_history) WHERE rn = 1
 """
+
+HISTORY_QUALITY_REPORT_SQL = """
+WITH exact AS (
+  SELECT date, entity_id, feature_timestamp, total_amount, event_type, count(*) AS copies
+  FROM feature_history GROUP BY ALL),
+per_key AS (
+  SELECT date, entity_id, feature_timestamp, sum(copies) AS rows_, count(*) AS values_
+  FROM exact GROUP BY date, entity_id, feature_timestamp)
+SELECT date, CAST(sum(rows_) AS BIGINT) AS records, CAST(sum(rows_) - sum(values_) AS BIGINT) AS duplicate_rows,
+       count(*) FILTER (WHERE values_ > 1) AS conflicting_keys, count(DISTINCT entity_id) AS entities
+FROM per_key GROUP BY date
+"""

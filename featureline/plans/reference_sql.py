@@ -14,6 +14,7 @@ REFERENCE_SQL = {
     "history_compaction": features.HISTORY_COMPACTION_SQL,
     "midpoint_labels": features.MIDPOINT_LABELS_SQL,
     "latest_per_entity": features.LATEST_PER_ENTITY_SQL,
+    "history_quality_report": features.HISTORY_QUALITY_REPORT_SQL,
     "replay_dedup": ingest.REPLAY_DEDUP_SQL,
     "asof_join": training.ASOF_JOIN_SQL,
     "latest_value_join": training.LATEST_VALUE_JOIN_SQL,

@@ -18,6 +18,7 @@ JOBS = {
     "history_compaction": features.history_compaction,
     "midpoint_labels": features.midpoint_labels,
     "latest_per_entity": features.latest_per_entity,
+    "history_quality_report": features.history_quality_report,
     "replay_dedup": ingest.replay_dedup,
     "asof_join": training.asof_join,
     "latest_value_join": training.latest_value_join,
