@@ -10,8 +10,19 @@ from featureline.session import configure
 from featureline.sources.tables import read_table
 
 
+def spread_for_cpu_work(df: DataFrame) -> DataFrame:
+    """``df``, spread over all cores when its scan plans fewer tasks than that.
+
+    Contract checks are CPU-heavy and run in the scan's tasks. A large input
+    has many splits and needs nothing; a small file (one Parquet row group is
+    one task) would otherwise be parsed by a single core, so it is spread
+    round-robin first."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_events")
+    return spread_for_cpu_work(read_table(spark, tables_dir, "raw_events"))
 
 
 def distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
