@@ -22,7 +22,7 @@ def contract_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contract_version_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct record's schema version and the version gate's verdict."""
+    """Each distinct record's schema version and the version gate's decision."""
     return _per_record(spark, tables_dir, E.version_gate,
                        ["kafka_partition", "kafka_offset", "schema_version", "gate_reason"])
 
