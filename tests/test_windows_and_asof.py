@@ -85,11 +85,11 @@ def brute_force_asof(labels, feats):
                           st.integers(0, 5).map(float)), max_size=40),
        st.lists(st.tuples(st.sampled_from(["a", "b", "d", None]), st.one_of(st.none(), st.integers(-6_000, 22_000))),
                 max_size=30),
-       st.sampled_from([1_000, 3_600_000]))
-def test_asof_matches_brute_force(spark, feats, labels, bucket):
+       st.sampled_from([1_000, 3_600_000]), st.sampled_from([1, 2, 1_000_000]))
+def test_asof_matches_brute_force(spark, feats, labels, bucket, max_group):
     f = spark.createDataFrame(feats, FEATS)
     l = spark.createDataFrame([(e, t, 1) for e, t in labels], LABELS)
-    got = A.asof_join(l, f, value_cols=["total_amount"], bucket_ms=bucket).select(
+    got = A.asof_join(l, f, value_cols=["total_amount"], bucket_ms=bucket, max_group_labels=max_group).select(
         "entity_id", "label_ts", "total_amount", "feature_timestamp").collect()
     assert_same_rows(got, brute_force_asof(labels, feats))
 
