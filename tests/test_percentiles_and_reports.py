@@ -5,13 +5,12 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from featureline.operators import latency as L
 from featureline.operators.percentiles import nearest_rank
 from featureline.plans import activity, common, ingest, loadtest
 from tests import contract_model as M
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import data_dir
 
 
 def nearest(values, p):
@@ -49,10 +48,8 @@ def test_nearest_rank_matches_sorting(spark, seed):
 def test_arrival_lag_percentiles_match_model(spark):
     d = data_dir("odd")
     ev = common.valid_events(spark, d).toPandas()
-    lag = (ev["broker_ts"].astype("int64") // 1000 // 1000 if str(ev["broker_ts"].dtype).endswith("[ns]")
-           else None)
-    assert lag is not None
-    ev["lag"] = lag - ev["timestamp"]
+    arrival_ms = (ev["broker_ts"] - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1)
+    ev["lag"] = arrival_ms - ev["timestamp"]
     got = {r.event_type: (r.events, r.p50_ms, r.p99_ms, r.max_ms)
            for r in activity.arrival_lag_percentiles(spark, d).collect()}
     for et, grp in ev.groupby("event_type"):

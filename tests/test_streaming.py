@@ -68,7 +68,7 @@ def test_quarantine_reject_counts_and_metrics(spark):
     assert_same_rows(jobs.stream_reject_counts(spark, d).collect(), ingest.reject_counts(spark, d).collect())
     m = jobs.stream_ingest_metrics(spark, d)
     checked = common.checked_records(spark, d, ["reason", "entity_id", "broker_ts"]).withColumn(
-        "minute_start", F.timestamp_micros(F.col("broker_ts").cast("long") * 0 + F.unix_micros("broker_ts")
+        "minute_start", F.timestamp_micros(F.unix_micros("broker_ts")
                                            - F.pmod(F.unix_micros("broker_ts"), F.lit(60_000_000))))
     exp = checked.groupBy("minute_start").agg(
         F.count(F.lit(1)).alias("records"), F.count("reason").alias("rejected"),
