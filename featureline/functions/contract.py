@@ -52,6 +52,7 @@ def parse(value: Column) -> Column:
 
 
 def is_numeric_kind(kind: Column) -> Column:
+    """True for the type names of JSON numbers."""
     return (kind == "BIGINT") | (kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL")
 
 
@@ -74,6 +75,7 @@ def with_fields(records: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def drop_fields(df: DataFrame) -> DataFrame:
+    """Removes the columns added by with_fields."""
     return df.drop(PARSED, *["_x_" + f for f in FIELDS], *["_k_" + f for f in FIELDS], *["_t_" + f for f in FIELDS])
 
 
@@ -82,6 +84,7 @@ def _t(field: str) -> Column:
 
 
 def unknown_version_reason(version: Column) -> Column:
+    """Reason text for a version other than the one this library speaks."""
     return F.concat(
         F.lit("unknown schemaVersion "), version.cast("string"),
         F.lit(f" (this job speaks v{CONTRACT_VERSION})"),
@@ -89,6 +92,7 @@ def unknown_version_reason(version: Column) -> Column:
 
 
 def is_blank(value: Column) -> Column:
+    """Empty or JSON-whitespace-only text."""
     return value.rlike(r"^[ \t\r\n]*$")
 
 

@@ -33,6 +33,7 @@ def is_holdout(label_id: F.Column, modulus: int = HOLDOUT_MODULUS) -> F.Column:
 
 
 def fit(train: DataFrame, feature_cols=FEATURE_COLS) -> PipelineModel:
+    """Fits the feature assembler and a logistic regression on labelled rows."""
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", standardization=True, maxIter=100)
     return Pipeline(stages=[assembler, lr]).fit(train)

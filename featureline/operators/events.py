@@ -51,17 +51,20 @@ def checked(records: DataFrame) -> DataFrame:
 
 
 def validate(records: DataFrame) -> DataFrame:
+    """Record id and the first failing contract rule (null when valid)."""
     return C.outcome(records, [C.reason(F.col("value")).alias("reason")],
                      keep=RECORD_ID)
 
 
 def version_gate(records: DataFrame) -> DataFrame:
+    """Record id, the schema version and the version gate's outcome."""
     return C.outcome(records, [F.col("_t_" + C.FIELD_VERSION).alias("schema_version"),
                                C.gate_reason(F.col("value")).alias("gate_reason")],
                      keep=RECORD_ID)
 
 
 def decode(records: DataFrame) -> DataFrame:
+    """Record id and the typed event fields (null where absent or mistyped)."""
     return C.outcome(records, C.decoded_fields(), keep=RECORD_ID)
 
 

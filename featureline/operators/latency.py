@@ -16,6 +16,7 @@ AFTER_MODE = "pipelined"
 
 
 def measured(samples: DataFrame) -> DataFrame:
+    """Samples that are not warm-up calls."""
     return samples.where(~F.col("warmup"))
 
 
@@ -57,6 +58,7 @@ def report(samples: DataFrame) -> DataFrame:
 
 
 def approx_mode_percentiles(samples: DataFrame) -> DataFrame:
+    """Approximate p50/p90/p99 latency per fetch mode (ms)."""
     r = approx_quantiles(measured(samples), ["mode"], "latency_ns", ps=(50, 90, 99))
     return r.select("mode", F.col("n").alias("calls"), _ms("p50").alias("p50_ms"),
                     _ms("p90").alias("p90_ms"), _ms("p99").alias("p99_ms"))

@@ -78,6 +78,7 @@ def daily_volume(events: DataFrame) -> DataFrame:
 
 
 def approx_daily_entities(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per UTC day of event time: events and estimated distinct entities."""
     return (events.withColumn("day", utc_date(F.col("timestamp")))
             .groupBy("day").agg(F.count(F.lit(1)).alias("events"),
                                 F.approx_count_distinct("entity_id", rsd).alias("est_entities")))
@@ -134,10 +135,12 @@ def hour_start(ts: F.Column) -> F.Column:
 
 
 def minute_start(ts: F.Column) -> F.Column:
+    """Start of the UTC minute of a timestamp, whatever the session time zone."""
     return F.timestamp_micros(floor_to(F.unix_micros(ts), 60_000_000))
 
 
 def reject_rate_by_hour(checked_records: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: records, rejections and reject rate."""
     return (checked_records.withColumn("hour_start", hour_start(F.col("broker_ts")))
             .groupBy("hour_start")
             .agg(F.count(F.lit(1)).alias("records"),
@@ -151,12 +154,14 @@ def arrival_lag(events: DataFrame) -> DataFrame:
 
 
 def arrival_lag_percentiles(events: DataFrame) -> DataFrame:
+    """Exact nearest-rank arrival-lag percentiles per event type."""
     r = nearest_rank(arrival_lag(events), ["event_type"], "lag_ms", ps=(50, 99))
     return r.select("event_type", F.col("n").alias("events"), F.col("p50").alias("p50_ms"),
                     F.col("p99").alias("p99_ms"), F.col("max").alias("max_ms"))
 
 
 def approx_arrival_lag(events: DataFrame) -> DataFrame:
+    """Approximate arrival-lag quantiles per event type."""
     r = approx_quantiles(arrival_lag(events), ["event_type"], "lag_ms", ps=(50, 90, 99))
     return r.select("event_type", F.col("n").alias("events"), F.col("p50").alias("p50_ms"),
                     F.col("p90").alias("p90_ms"), F.col("p99").alias("p99_ms"))

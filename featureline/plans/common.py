@@ -22,10 +22,12 @@ def spread_for_cpu_work(df: DataFrame) -> DataFrame:
 
 
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw broker records, spread over all cores if the scan is small."""
     return spread_for_cpu_work(read_table(spark, tables_dir, "raw_events"))
 
 
 def distinct_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per broker record (replayed copies removed)."""
     return E.distinct_records(raw_records(spark, tables_dir))
 
 
@@ -51,10 +53,12 @@ def valid_events(spark: SparkSession, tables_dir: str, keep=("broker_ts",)) -> D
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offline feature history table."""
     return read_table(spark, tables_dir, "feature_history")
 
 
 def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcome labels table."""
     return read_table(spark, tables_dir, "outcomes")
 
 

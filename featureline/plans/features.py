@@ -80,11 +80,13 @@ def history_scan_until(spark: SparkSession, tables_dir: str, until: str = HISTOR
 
 
 def history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and exact distinct entities of the offline history."""
     return common.history(spark, tables_dir).agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("entity_id").alias("entities"))
 
 
 def partition_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature records stored per UTC date partition."""
     return common.history(spark, tables_dir).groupBy("date").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -128,10 +130,12 @@ def history_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def midpoint_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One placeholder label per entity at the floored midpoint of its first and last feature time."""
     return A.midpoint_labels(common.history(spark, tables_dir))
 
 
 def latest_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity's newest history row (ties: greatest amount, then event type)."""
     return A.latest_per_entity(common.history(spark, tables_dir)).select(*HISTORY_COLS)
 
 

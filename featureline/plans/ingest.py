@@ -52,10 +52,12 @@ def split_and_store(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def read_valid_events(spark: SparkSession, path: str) -> DataFrame:
+    """The valid-events side of a stored split."""
     return spark.read.parquet(path).select(*E.EVENT_COLS, "broker_ts", "kafka_partition", "kafka_offset")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine side of a stored split, with the contract version."""
     return (spark.read.parquet(path)
             .select("kafka_partition", "kafka_offset",
                     F.lit(CONTRACT_VERSION).cast("int").alias("contract_version"),
@@ -87,15 +89,18 @@ def replay_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level payload fields with how often each is present, null, text or a number: catches renamed or retyped fields upstream."""
     configure(spark)
     return R.payload_fields(common.raw_records(spark, tables_dir))
 
 
 def reject_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of arrival: records, contract rejections and their rate."""
     return R.reject_rate_by_hour(common.checked_records(spark, tables_dir, ["reason", "broker_ts"]))
 
 
 def duplicate_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload texts delivered as two or more broker records (producer retries), which window features count twice."""
     configure(spark)
     return R.duplicate_payloads(common.raw_records(spark, tables_dir))
 

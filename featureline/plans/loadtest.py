@@ -11,18 +11,22 @@ def _samples(spark, tables_dir):
 
 
 def nearest_rank_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank p50/p99/max call latency (ms) per load-test run and fetch mode, warm-up calls excluded."""
     return L.mode_percentiles(_samples(spark, tables_dir), by=("run_id", "mode"))
 
 
 def percentile_speedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: naive over pipelined latency at p50 and p99."""
     return L.speedup(L.mode_percentiles(_samples(spark, tables_dir), by=("run_id", "mode")), by=("run_id",))
 
 
 def load_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled over runs: per-mode percentiles and the pipelined speedup on every row."""
     return L.report(_samples(spark, tables_dir))
 
 
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 latency per fetch mode, for sample sets too large to rank exactly."""
     return L.approx_mode_percentiles(_samples(spark, tables_dir))
 
 

@@ -14,6 +14,7 @@ from featureline.sources.tables import read_table
 
 
 def online_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The online store export decoded into one typed row per entity."""
     return O.decode(read_table(spark, tables_dir, "online_snapshot"))
 
 
@@ -58,22 +59,27 @@ LOOKUP_ENTITY = "user-0"
 
 
 def lookup_one(spark: SparkSession, tables_dir: str, entity_id: str = LOOKUP_ENTITY) -> DataFrame:
+    """Current features of one entity, or a row of zeros when the store does not know it."""
     return O.lookup_one(spark, online_store(spark, tables_dir), entity_id)
 
 
 def lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk enrichment of lookup requests: one row per requested id in order, zeros for unknown ids."""
     return O.lookup_batch(read_table(spark, tables_dir, "lookup_requests"), online_store(spark, tables_dir))
 
 
 def lookup_batch_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lookup request answered with one ordered list of feature records."""
     return O.lookup_batch_nested(read_table(spark, tables_dir, "lookup_requests"), online_store(spark, tables_dir))
 
 
 def lookup_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch strategy: requests, requested ids and how many the store knew."""
     return O.hit_rate(read_table(spark, tables_dir, "lookup_requests"), online_store(spark, tables_dir))
 
 
 def online_offline_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity classified by comparing its online row with its newest history row."""
     return O.consistency(online_store(spark, tables_dir),
                          A.latest_per_entity(common.history(spark, tables_dir), keep=()))
 

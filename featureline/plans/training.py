@@ -66,6 +66,7 @@ def training_write(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 
 def leakage_audit_rows(labels: DataFrame, history: DataFrame) -> DataFrame:
+    """Per label: as-of value, newest value, whether the newest would leak, and whether a later row exists."""
     asof = A.asof_join(labels.select("label_id", "entity_id", "label_ts"), _features(history))
     latest = A.latest_per_entity(history, keep=()).select(
         "entity_id", F.col("total_amount").alias("naive_value"), F.col("feature_timestamp").alias("_latest_ts"))
@@ -84,6 +85,7 @@ def leakage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leakage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts over the leakage audit: labels, matched, leaked, leaked among matched, facing a future row."""
     a = leakage_audit(spark, tables_dir)
     return a.agg(F.count(F.lit(1)).alias("labels"),
                  F.count("asof_value").alias("matched"),

@@ -36,6 +36,7 @@ def as_feature_records(df: DataFrame, extra=()) -> DataFrame:
 
 
 def new_commit_id() -> str:
+    """A fresh commit id for a write that has no natural one."""
     return uuid.uuid4().hex
 
 

@@ -11,10 +11,12 @@ from featureline.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a table's dataset in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of a tables folder, with its fixed schema when it has one."""
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
@@ -56,3 +58,14 @@ def kafka_record_stream(spark: SparkSession, bootstrap_servers: str, topic: str
                     F.col("partition").alias("kafka_partition"),
                     F.col("offset").alias("kafka_offset"),
                     F.col("timestamp").alias("broker_ts")))
+
+
+def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str = "events") -> None:
+    """Writes keyed records (``key``, ``value`` text columns, as produced by the
+    event publishing operator) to a Kafka topic. Needs the Kafka connector on
+    the classpath; the record key decides the topic partition."""
+    (records.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+     .write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic)
+     .save())

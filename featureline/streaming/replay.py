@@ -70,4 +70,5 @@ class BoundedRun:
 
 
 def without_marker(df: DataFrame) -> DataFrame:
+    """Rows other than the end-of-input marker, without the marker flag."""
     return df.where(~F.col(END_COL)).drop(END_COL)
