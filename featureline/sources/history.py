@@ -22,17 +22,21 @@ _FEATURE_COLS = [f.name for f in FEATURE_RECORD.fields]
 REWRITE_PARALLELISM = 8
 
 
-def require_not_null(c: str) -> Column:
-    """The column unchanged, failing the job at the first null."""
-    return F.when(F.col(c).isNull(), F.raise_error(F.lit(f"feature column {c} is required but null"))) \
-        .otherwise(F.col(c)).alias(c)
+def require_not_null(c: str, data_type: T.DataType) -> Column:
+    """The column unchanged, failing the job at the first null, and typed as
+    non-nullable so that Parquet declares it required. The fallback value is
+    never used: the check raises before it could apply."""
+    checked = F.when(F.col(c).isNull(), F.raise_error(F.lit(f"feature column {c} is required but null"))) \
+        .otherwise(F.col(c))
+    fallback = F.lit("") if isinstance(data_type, T.StringType) else F.lit(0).cast(data_type)
+    return F.coalesce(checked, fallback).alias(c)
 
 
 def as_feature_records(df: DataFrame, extra=()) -> DataFrame:
     """Feature records in history order and types, with every column required;
     ``extra`` columns are passed through after them."""
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FEATURE_RECORD.fields], *extra)
-    return typed.select(*[require_not_null(c) for c in _FEATURE_COLS], *extra)
+    return typed.select(*[require_not_null(f.name, f.dataType) for f in FEATURE_RECORD.fields], *extra)
 
 
 def new_commit_id() -> str:
