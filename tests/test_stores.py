@@ -121,3 +121,17 @@ def test_online_jobs_laws(spark):
     assert up.select("entity_id").distinct().count() == up.count()
     statuses = {r.status for r in serving.online_offline_consistency(spark, d).collect()}
     assert statuses <= {"online_only", "offline_only", "match", "online_behind", "online_ahead", "value_differs"}
+
+
+def test_backfill_rerun_leaves_same_rows(spark):
+    d = data_dir("odd")
+    store = new_work_dir(spark, "t-backfill")
+    first = sorted(tuple(r) for r in features.history_backfill(spark, d, store=store).collect())
+    second = sorted(tuple(r) for r in features.history_backfill(spark, d, store=store).collect())
+    assert first == second
+    assert H.read(spark, store).count() == len(first)
+    windows = features.window_features(spark, d)
+    assert len(first) == windows.count()
+    quarantine = spark.read.parquet(f"{store}/_runs").where("outcome = 'quarantine'")
+    assert quarantine.count() == features.common.checked_records(spark, d, ["reason"]).where(
+        "reason IS NOT NULL").count()
