@@ -135,3 +135,17 @@ def test_backfill_rerun_leaves_same_rows(spark):
     quarantine = spark.read.parquet(f"{store}/_runs").where("outcome = 'quarantine'")
     assert quarantine.count() == features.common.checked_records(spark, d, ["reason"]).where(
         "reason IS NOT NULL").count()
+
+
+def test_online_decode_fails_on_bad_number_text(spark):
+    # Made-up store rows: one hash carries text that is not a number.
+    snap = spark.createDataFrame([("features:a", {"totalAmount": "12.5"}), ("features:b", {"eventType": "x1"})],
+                                 ONLINE_SNAPSHOT)
+    for ansi in ["true", "false"]:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            O.decode(snap).collect()
+            raise AssertionError("bad number text was decoded")
+        except Exception as e:
+            assert "not a number" in str(e) or "CAST_INVALID_INPUT" in str(e)
+    spark.conf.set("spark.sql.ansi.enabled", "true")
