@@ -81,12 +81,15 @@ def stream_processing_windows(spark: SparkSession, tables_dir: str, work_dir: st
 class FanOut:
     """``foreachBatch`` sink sending each batch of window results to both
     stores: appended to the history under a commit id fixed by the query and
-    batch id, then applied to the online state as a new snapshot. A batch
-    retried after failing between the two writes rewrites its own history
-    commit and then completes the online write."""
+    batch id, then applied to the online state as an update holding only the
+    batch's entities (a base-plus-deltas state, see ``sources.snapshots``). A
+    batch retried after failing between the two writes rewrites its own
+    history commit and its own update."""
 
-    def __init__(self, spark: SparkSession, history_root: str, online_root: str, query_key: str):
+    def __init__(self, spark: SparkSession, history_root: str, online_root: str, query_key: str,
+                 compact_every: int = 50):
         self.spark, self.history_root, self.online_root, self.query_key = spark, history_root, online_root, query_key
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -96,18 +99,19 @@ class FanOut:
             # Within a batch the newest arrival window of an entity is the last write.
             latest = A.latest_per_entity(batch, value_cols=("total_amount", "event_type", "feature_timestamp"),
                                          time_col="window_start", keep=()) \
-                .withColumnRenamed("feature_timestamp", "timestamp")
-            # Batch b writes version b + 1 on top of the newest earlier version,
-            # so a retried batch rebuilds its own version from the same base.
-            current = S.read_snapshot(self.spark, self.online_root,
-                                      self.spark.createDataFrame([], STATE_SCHEMA).schema, before=batch_id + 1)
-            kept = current.join(latest.select("entity_id"), "entity_id", "left_anti")
-            state = kept.unionByName(latest.select(*current.columns))
-            S.write_snapshot(self.spark, state, self.online_root, version=batch_id + 1)
+                .withColumnRenamed("feature_timestamp", "timestamp") \
+                .select("entity_id", "window_start", "total_amount", "event_type", "timestamp")
+            S.write_state_update(self.spark, latest, self.online_root, "entity_id", batch_id + 1,
+                                 self.compact_every)
         finally:
             batch.unpersist()
 
 
+def online_state(spark: SparkSession, online_root: str) -> DataFrame:
+    """The online state kept by :class:`FanOut`: one row per entity."""
+    return S.read_state(spark, online_root, "entity_id", spark.createDataFrame([], STATE_SCHEMA).schema)
+
+
 def _run_fan_out(spark: SparkSession, tables_dir: str, work_dir: str | None):
     run = _work(spark, "feature-stream", work_dir)
     history_root, online_root = run.output("history"), run.output("online")
@@ -140,7 +144,7 @@ def feature_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | Non
 def stream_fan_out(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Final online state after the stream: per entity, its last arrival window."""
     _, online_root, _ = _run_fan_out(spark, tables_dir, work_dir)
-    return S.read_snapshot(spark, online_root, spark.createDataFrame([], STATE_SCHEMA).schema)
+    return online_state(spark, online_root)
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

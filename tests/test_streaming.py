@@ -9,7 +9,6 @@ from featureline.operators import windows as W
 from featureline.plans import common, ingest
 from featureline.session import new_work_dir
 from featureline.sources import history as H
-from featureline.sources import snapshots as S
 from featureline.streaming import jobs
 from tests.conftest import assert_same_rows, data_dir
 
@@ -54,8 +53,16 @@ def test_retried_batch_between_writes(spark):
     sink(batch, 0)
     sink(batch, 0)
     assert H.read(spark, f"{root}/history").count() == 3
-    state = S.read_snapshot(spark, f"{root}/online", spark.createDataFrame([], jobs.STATE_SCHEMA).schema)
-    assert_same_rows(state.collect(), [("a", 60_000, 2.0, 2, 5), ("b", 0, 3.0, 3, 7)])
+    assert_same_rows(jobs.online_state(spark, f"{root}/online").collect(),
+                     [("a", 60_000, 2.0, 2, 5), ("b", 0, 3.0, 3, 7)])
+    # Later batches overwrite only their own entities; compaction keeps the state.
+    small = jobs.FanOut(spark, f"{root}/history", f"{root}/online", "q", compact_every=2)
+    small(spark.createDataFrame([("b", 90_000, 9.0, 1, 1)], batch.schema), 1)
+    small(spark.createDataFrame([("c", 90_000, 4.0, 1, 2)], batch.schema), 2)
+    small(spark.createDataFrame([("a", 120_000, 5.0, 3, 3)], batch.schema), 3)
+    small(spark.createDataFrame([("a", 120_000, 5.0, 3, 3)], batch.schema), 3)  # a retried compaction
+    assert_same_rows(jobs.online_state(spark, f"{root}/online").collect(),
+                     [("a", 120_000, 5.0, 3, 3), ("b", 90_000, 9.0, 1, 1), ("c", 90_000, 4.0, 1, 2)])
 
 
 def test_quarantine_reject_counts_and_metrics(spark):
