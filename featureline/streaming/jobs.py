@@ -38,12 +38,19 @@ def deduplicated(records: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
             .dropDuplicatesWithinWatermark(E.RECORD_ID))
 
 
+def checked_records_stream(records: DataFrame) -> DataFrame:
+    """Deduplicated records of a raw-record stream with contract reason and
+    typed fields. An end-of-input marker row, if the stream carries one, is
+    kept (flagged) so that it still drives the watermark."""
+    configure(records.sparkSession)
+    if END_COL not in records.columns:
+        records = records.withColumn(END_COL, F.lit(False))
+    return E.checked(deduplicated(records))
+
+
 def checked_stream(run: BoundedRun, tables_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Deduplicated records with contract reason and typed fields; the marker
-    row is kept (flagged) so that it still drives the watermark."""
-    configure(run.spark)
-    recs = deduplicated(run.raw_records(tables_dir, max_files_per_trigger))
-    return E.checked(recs)
+    """Checked records of a bounded replay of the tables folder's raw records."""
+    return checked_records_stream(run.raw_records(tables_dir, max_files_per_trigger))
 
 
 def arrival_windows(checked: DataFrame) -> DataFrame:
@@ -112,22 +119,39 @@ def online_state(spark: SparkSession, online_root: str) -> DataFrame:
     return S.read_state(spark, online_root, "entity_id", spark.createDataFrame([], STATE_SCHEMA).schema)
 
 
+def start_feature_pipeline(records: DataFrame, history_root: str, online_root: str, quarantine_root: str,
+                           checkpoint_root: str, trigger: dict | None = None, query_key: str | None = None):
+    """Starts the feature pipeline on a stream of raw broker records (for
+    example ``sources.tables.kafka_record_stream``) and returns its two running
+    queries: window results fanned out to the history and the online state,
+    and rejected payloads appended to the quarantine.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: a
+    micro-batch every 30 seconds). Each query keeps its progress under
+    ``checkpoint_root``, so restarting with the same folders resumes after the
+    last committed batch without repeating or losing a window.
+    """
+    spark = records.sparkSession
+    trigger = trigger or {"processingTime": WINDOW}
+    query_key = query_key or H.new_commit_id()[:16]
+    sink = FanOut(spark, history_root, online_root, query_key)
+    windows = (arrival_windows(checked_records_stream(records)).writeStream
+               .foreachBatch(sink).option("checkpointLocation", f"{checkpoint_root}/windows")
+               .outputMode("append").trigger(**trigger).start())
+    quarantine = (E.quarantine(without_marker(checked_records_stream(records))).writeStream
+                  .format("parquet").option("path", quarantine_root)
+                  .option("checkpointLocation", f"{checkpoint_root}/quarantine")
+                  .outputMode("append").trigger(**trigger).start())
+    return windows, quarantine
+
+
 def _run_fan_out(spark: SparkSession, tables_dir: str, work_dir: str | None):
     run = _work(spark, "feature-stream", work_dir)
     history_root, online_root = run.output("history"), run.output("online")
     quarantine = run.output("quarantine")
-
-    def start_windows():
-        sink = FanOut(spark, history_root, online_root, run.stable_id("windows"))
-        return (arrival_windows(checked_stream(run, tables_dir)).writeStream
-                .foreachBatch(sink).option("checkpointLocation", run.checkpoint("windows"))
-                .outputMode("append").trigger(availableNow=True).start())
-
-    def start_quarantine():
-        q = E.quarantine(without_marker(checked_stream(run, tables_dir)))
-        return _append_parquet(q, quarantine, run.checkpoint("quarantine"))
-
-    run.run(start_windows, start_quarantine)
+    run.run(lambda: start_feature_pipeline(run.raw_records(tables_dir), history_root, online_root, quarantine,
+                                           run.checkpoint("pipeline"), {"availableNow": True},
+                                           run.stable_id("pipeline")))
     return history_root, online_root, quarantine
 
 

@@ -52,20 +52,22 @@ class BoundedRun:
 
     def run(self, *start_queries) -> list:
         """Drains the input with each ``start_query()`` (each returns a started
-        query with an available-now trigger), then adds the end-of-input marker
-        and restarts each from its checkpoint to close open windows. Returns
-        the progress reports of all runs."""
+        query, or a tuple of them, with an available-now trigger), then adds the
+        end-of-input marker and restarts each from its checkpoint to close open
+        windows. Returns the progress reports of all runs."""
         progress = []
-        for start in start_queries:
-            q = start()
-            q.awaitTermination()
-            progress += q.recentProgress
+
+        def drain():
+            for start in start_queries:
+                started = start()
+                for q in (started if isinstance(started, (tuple, list)) else [started]):
+                    q.awaitTermination()
+                    progress.extend(q.recentProgress)
+
+        drain()
         (self.spark.createDataFrame([(None, None, None, None, None, END_OF_INPUT)], RAW_RECORD)
          .write.mode("append").parquet(self.control_dir))
-        for start in start_queries:
-            q = start()
-            q.awaitTermination()
-            progress += q.recentProgress
+        drain()
         return progress
 
 
