@@ -135,7 +135,11 @@ def start_feature_pipeline(records: DataFrame, history_root: str, online_root: s
     trigger = trigger or {"processingTime": WINDOW}
     query_key = query_key or H.new_commit_id()[:16]
     sink = FanOut(spark, history_root, online_root, query_key)
-    windows = (arrival_windows(checked_records_stream(records)).writeStream
+    # Per-batch counts, reported in each progress report's observedMetrics.
+    checked = checked_records_stream(records).observe(
+        "contract", F.count(F.when(~F.col(END_COL), 1)).alias("records"),
+        F.count(F.when(~F.col(END_COL) & F.col("reason").isNotNull(), 1)).alias("rejected"))
+    windows = (arrival_windows(checked).writeStream
                .foreachBatch(sink).option("checkpointLocation", f"{checkpoint_root}/windows")
                .outputMode("append").trigger(**trigger).start())
     quarantine = (E.quarantine(without_marker(checked_records_stream(records))).writeStream
