@@ -114,3 +114,18 @@ def test_available_time_join_law(spark):
         if r.available_at is not None:
             assert r.available_at <= r.label_ts
             assert r.available_at == r.feature_timestamp // 30_000 * 30_000 + 30_000
+
+
+def test_results_survive_repartitioning(spark):
+    from featureline.operators.percentiles import nearest_rank
+
+    ev = common.valid_events(spark, data_dir("odd"), keep=())
+    h = common.history(spark, data_dir("odd")).select("entity_id", "feature_timestamp", "total_amount", "event_type")
+    labels = common.outcomes(spark, data_dir("odd"))
+    outs = []
+    for n in (1, 13):
+        outs.append((W.window_features(ev.repartition(n)).collect(),
+                     A.asof_join(labels.repartition(n), h.repartition(n)).collect(),
+                     nearest_rank(h.repartition(n), ["event_type"], "feature_timestamp", ps=(50, 99)).collect()))
+    for a, b in zip(*outs):
+        assert_same_rows(a, b)
