@@ -27,6 +27,7 @@ REFERENCE_SQL = {
     "asof_join_available_time": training.ASOF_JOIN_AVAILABLE_TIME_SQL,
     "label_staleness_percentiles": training.LABEL_STALENESS_PERCENTILES_SQL,
     "asof_lookup_one": training.ASOF_LOOKUP_ONE_SQL,
+    "label_coverage_daily": training.LABEL_COVERAGE_DAILY_SQL,
     "online_decode": serving.ONLINE_DECODE_SQL,
     "online_upsert": serving.ONLINE_UPSERT_SQL,
     "lookup_one": serving.LOOKUP_ONE_SQL,

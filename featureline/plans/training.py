@@ -121,6 +121,25 @@ def label_staleness_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
     return per_label.where(F.col("label").isNotNull()).select(*cols).unionByName(overall.select(*cols))
 
 
+def label_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training-data health per UTC day of label time: labels, labels with an
+    as-of feature row, labels the naive latest value would leak, and the exact
+    median age (nearest rank) of the as-of features. Labels without a time
+    have no day and are left out."""
+    from featureline.functions.timeutil import utc_date
+
+    audit = leakage_audit(spark, tables_dir).where(F.col("label_ts").isNotNull()) \
+        .withColumn("day", utc_date(F.col("label_ts")))
+    counts = audit.groupBy("day").agg(F.count(F.lit(1)).alias("labels"),
+                                      F.count("asof_value").alias("matched"),
+                                      F.count(F.when(F.col("leaked"), 1)).alias("leaked"))
+    ages = asof_join(spark, tables_dir).where(F.col("feature_timestamp").isNotNull()) \
+        .select(utc_date(F.col("label_ts")).alias("day"),
+                (F.col("label_ts") - F.col("feature_timestamp")).alias("age_ms"))
+    median = nearest_rank(ages, ["day"], "age_ms", ps=(50,)).select("day", F.col("p50").alias("p50_age_ms"))
+    return counts.join(median, "day", "left").select("day", "labels", "matched", "leaked", "p50_age_ms")
+
+
 ASOF_LOOKUP_ENTITY = "user-0"
 ASOF_LOOKUP_TIME = 1710504000000
 
@@ -245,3 +264,20 @@ SELECT 'user-0' AS entity_id, CAST(1710504000000 AS BIGINT) AS as_of,
        max(feature_timestamp) AS feature_timestamp
 FROM feature_history WHERE entity_id = 'user-0' AND feature_timestamp <= 1710504000000
 """
+
+LABEL_COVERAGE_DAILY_SQL = f"""
+WITH audit AS ({LEAKAGE_AUDIT_SQL}),
+matched AS ({ASOF_JOIN_SQL}),
+ages AS (
+  SELECT DATE '1970-01-01' + CAST(floor(label_ts / 86400000) AS INTEGER) AS day,
+         label_ts - feature_timestamp AS age,
+         row_number() OVER (PARTITION BY floor(label_ts / 86400000) ORDER BY label_ts - feature_timestamp) AS rn,
+         count(*) OVER (PARTITION BY floor(label_ts / 86400000)) AS n
+  FROM matched WHERE feature_timestamp IS NOT NULL),
+med AS (SELECT day, max(age) FILTER (WHERE rn = (n * 50 + 99) // 100) AS p50_age_ms FROM ages GROUP BY day),
+counts AS (
+  SELECT DATE '1970-01-01' + CAST(floor(label_ts / 86400000) AS INTEGER) AS day, count(*) AS labels,
+         count(asof_value) AS matched, count(*) FILTER (WHERE leaked) AS leaked
+  FROM audit WHERE label_ts IS NOT NULL GROUP BY 1)
+SELECT c.day, c.labels, c.matched, c.leaked, m.p50_age_ms FROM counts c LEFT JOIN med m ON c.day = m.day
+"""

@@ -31,6 +31,7 @@ JOBS = {
     "asof_join_available_time": training.asof_join_available_time,
     "label_staleness_percentiles": training.label_staleness_percentiles,
     "asof_lookup_one": training.asof_lookup_one,
+    "label_coverage_daily": training.label_coverage_daily,
     "online_decode": serving.online_decode,
     "online_upsert": serving.online_upsert,
     "lookup_one": serving.lookup_one,
