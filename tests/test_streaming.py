@@ -100,3 +100,25 @@ def test_late_events_and_sources(spark):
     assert_same_rows(look.collect(), serving.lookup_batch(spark, d).collect())
     ew = jobs.stream_event_windows(spark, d)
     assert ew.where(F.col("entity_id").isNull()).count() == 1
+
+
+def test_arrival_windows_across_many_micro_batches(spark):
+    import pandas as pd
+
+    from featureline.streaming.replay import BoundedRun
+
+    # The raw records split into four arrival-ordered files, read one per batch.
+    work = new_work_dir(spark, "t-multi").removeprefix("file:")
+    raw = pd.read_parquet(f"{data_dir(D)}/raw_events.parquet").sort_values("broker_ts")
+    folder = f"{work}/tables/raw_events.parquet"
+    import os
+    os.makedirs(folder)
+    n = len(raw)
+    for i in range(4):
+        raw.iloc[i * n // 4:(i + 1) * n // 4].to_parquet(f"{folder}/part-{i}.parquet", index=False)
+    run = BoundedRun(spark, f"{work}/run")
+    out = run.output("w")
+    progress = run.run(lambda: jobs._append_parquet(
+        jobs.arrival_windows(jobs.checked_stream(run, f"{work}/tables", 1)), out, run.checkpoint("w")))
+    assert len([p for p in progress if p["numInputRows"] > 0]) >= 4
+    assert_same_rows(spark.read.parquet(out).collect(), batch_arrival_windows(spark).collect())
