@@ -274,7 +274,7 @@ def event_stream_source(spark: SparkSession, tables_dir: str, work_dir: str | No
 
 
 def stream_event_windows(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         delay: str = "10 minutes") -> DataFrame:
+                         delay: str = "10 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
     """30-second event-time windows with a watermark: events later than
     ``delay`` behind the newest event time are dropped (Spark reports them as
     ``numRowsDroppedByWatermark``). Returns the closed windows plus one row per
@@ -286,7 +286,7 @@ def stream_event_windows(spark: SparkSession, tables_dir: str, work_dir: str | N
         configure(spark)
         # Copies of a record share its event time, so deduplication can use
         # the event-time watermark, the only one this query defines.
-        c = E.checked(run.raw_records(tables_dir))
+        c = E.checked(run.raw_records(tables_dir, max_files_per_trigger))
         valid = c.where(F.col("reason").isNull() | F.col(END_COL)).withColumn(
             "_event_time", F.when(F.col(END_COL), F.col("broker_ts"))
             .otherwise(F.timestamp_millis(F.col("timestamp"))))

@@ -122,3 +122,38 @@ def test_arrival_windows_across_many_micro_batches(spark):
         jobs.arrival_windows(jobs.checked_stream(run, f"{work}/tables", 1)), out, run.checkpoint("w")))
     assert len([p for p in progress if p["numInputRows"] > 0]) >= 4
     assert_same_rows(spark.read.parquet(out).collect(), batch_arrival_windows(spark).collect())
+
+
+def test_event_time_windows_drop_late_events(spark):
+    import datetime as dt
+    import json
+    import os
+
+    import pandas as pd
+
+    from featureline.schemas import RAW_RECORD
+
+    # Made-up events, one file per micro-batch; the last one arrives after its
+    # window has closed.
+    files = [[("a", 1.0, 3, 1000), ("a", 2.0, 1, 29999), ("a", 4.0, 2, 30000), ("b", 0.5, 1, 5000)],
+             [("a", 8.0, 1, 95000)], [("a", 16.0, 2, 96000)], [("a", 32.0, 1, 2000)]]
+    work = new_work_dir(spark, "t-event-time").removeprefix("file:")
+    folder = f"{work}/tables/raw_events.parquet"
+    os.makedirs(folder)
+    offset = 0
+    for i, events in enumerate(files):
+        rows = []
+        for e, amount, et, ts in events:
+            value = json.dumps({"schemaVersion": 1, "entityId": e, "amount": amount, "eventType": et,
+                                "timestamp": ts})
+            rows.append((e, value, "events", 0, offset, dt.datetime(2024, 3, 1, 0, 0, i, tzinfo=dt.timezone.utc)))
+            offset += 1
+        frame = pd.DataFrame(rows, columns=RAW_RECORD.fieldNames()).astype(
+            {"kafka_partition": "int32", "kafka_offset": "int64", "broker_ts": "datetime64[us, UTC]"})
+        frame.to_parquet(f"{folder}/part-{i}.parquet", index=False)
+    got = jobs.stream_event_windows(spark, f"{work}/tables", delay="0 seconds", max_files_per_trigger=1)
+    windows = got.where("entity_id IS NOT NULL").select(
+        "entity_id", "window_start", "total_amount", "event_type", "feature_timestamp").collect()
+    assert_same_rows(windows, [("a", 0, 3.0, 3, 29999), ("a", 30000, 4.0, 2, 30000), ("b", 0, 0.5, 1, 5000),
+                               ("a", 90000, 24.0, 2, 96000)])
+    assert got.where("entity_id IS NULL").first().dropped_late == 1
