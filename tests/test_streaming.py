@@ -124,7 +124,13 @@ def test_arrival_windows_across_many_micro_batches(spark):
     assert_same_rows(spark.read.parquet(out).collect(), batch_arrival_windows(spark).collect())
 
 
-def test_event_time_windows_drop_late_events(spark):
+FIXTURE_FILES = [[("a", 1.0, 3, 1000), ("a", 2.0, 1, 29999), ("a", 4.0, 2, 30000), ("b", 0.5, 1, 5000)],
+                 [("a", 8.0, 1, 95000)], [("a", 16.0, 2, 96000)], [("a", 32.0, 1, 2000)]]
+
+
+def write_fixture_files(spark, name, files):
+    """Made-up events as raw records, one Parquet file per micro-batch; file i
+    arrives in the i-th 30-second arrival window."""
     import datetime as dt
     import json
     import os
@@ -133,27 +139,42 @@ def test_event_time_windows_drop_late_events(spark):
 
     from featureline.schemas import RAW_RECORD
 
-    # Made-up events, one file per micro-batch; the last one arrives after its
-    # window has closed.
-    files = [[("a", 1.0, 3, 1000), ("a", 2.0, 1, 29999), ("a", 4.0, 2, 30000), ("b", 0.5, 1, 5000)],
-             [("a", 8.0, 1, 95000)], [("a", 16.0, 2, 96000)], [("a", 32.0, 1, 2000)]]
-    work = new_work_dir(spark, "t-event-time").removeprefix("file:")
+    work = new_work_dir(spark, name).removeprefix("file:")
     folder = f"{work}/tables/raw_events.parquet"
     os.makedirs(folder)
     offset = 0
+    base = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     for i, events in enumerate(files):
         rows = []
         for e, amount, et, ts in events:
             value = json.dumps({"schemaVersion": 1, "entityId": e, "amount": amount, "eventType": et,
                                 "timestamp": ts})
-            rows.append((e, value, "events", 0, offset, dt.datetime(2024, 3, 1, 0, 0, i, tzinfo=dt.timezone.utc)))
+            rows.append((e, value, "events", 0, offset, base + dt.timedelta(seconds=30 * i + 1)))
             offset += 1
         frame = pd.DataFrame(rows, columns=RAW_RECORD.fieldNames()).astype(
             {"kafka_partition": "int32", "kafka_offset": "int64", "broker_ts": "datetime64[us, UTC]"})
         frame.to_parquet(f"{folder}/part-{i}.parquet", index=False)
-    got = jobs.stream_event_windows(spark, f"{work}/tables", delay="0 seconds", max_files_per_trigger=1)
+    return f"{work}/tables", int(base.timestamp() * 1000)
+
+
+def test_event_time_windows_drop_late_events(spark):
+    tables, _ = write_fixture_files(spark, "t-event-time", FIXTURE_FILES)
+    got = jobs.stream_event_windows(spark, tables, delay="0 seconds", max_files_per_trigger=1)
     windows = got.where("entity_id IS NOT NULL").select(
         "entity_id", "window_start", "total_amount", "event_type", "feature_timestamp").collect()
     assert_same_rows(windows, [("a", 0, 3.0, 3, 29999), ("a", 30000, 4.0, 2, 30000), ("b", 0, 0.5, 1, 5000),
                                ("a", 90000, 24.0, 2, 96000)])
     assert got.where("entity_id IS NULL").first().dropped_late == 1
+
+
+def test_arrival_windows_and_last_write_online(spark):
+    tables, base = write_fixture_files(spark, "t-arrival", FIXTURE_FILES)
+    work = new_work_dir(spark, "t-arrival-run")
+    hist = jobs.feature_stream_job(spark, tables, work_dir=work)
+    got = hist.select("entity_id", (F.col("window_start") - base).alias("w"), "total_amount", "event_type",
+                      "feature_timestamp").collect()
+    assert_same_rows(got, [("a", 0, 7.0, 3, 30000), ("b", 0, 0.5, 1, 5000), ("a", 30000, 8.0, 1, 95000),
+                           ("a", 60000, 16.0, 2, 96000), ("a", 90000, 32.0, 1, 2000)])
+    online = {r.entity_id: (r.total_amount, r.event_type, r.timestamp)
+              for r in jobs.online_state(spark, f"{work}/out/online").collect()}
+    assert online == {"a": (32.0, 1, 2000), "b": (0.5, 1, 5000)}
