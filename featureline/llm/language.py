@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureline.llm.sampling import sample_per_group
 from featureline.llm.storage import corpus_table, if_small
 from featureline.llm.words import slices, text_bytes
 
@@ -100,9 +101,7 @@ def _counted(batches):
 def train(docs: DataFrame) -> LanguageModel:
     """Fits a model on rows with ``doc_id``, ``text`` and ``lang``. Rows with a null in any of them are not used."""
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("turn", F.row_number().over(turn))
-              .where(F.col("turn") <= SAMPLE_PER_LANGUAGE).select("doc_id").distinct().persist())
+    chosen = sample_per_group(known.select("doc_id", "lang"), "lang", SAMPLE_PER_LANGUAGE).select("doc_id").distinct().persist()
     rows = (known.select("doc_id", "lang", "text").join(if_small(chosen, chosen.count()), "doc_id")
             .mapInArrow(_counted, "lang string, buckets array<int>, shares array<float>").collect())
     chosen.unpersist()

@@ -16,10 +16,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.llm.language import held_out
+from featureline.llm.sampling import sample_per_group
 from featureline.llm.storage import corpus_table, if_small
 from featureline.llm.words import ALNUM, hash_words, slices, span_hashes, text_bytes, word_spans
 
@@ -207,9 +208,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     (``doc_id``, ``toxic`` 0 or 1) marks. Nulls are left out; of several labels of a document the highest counts."""
     known = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
              .agg(F.max("toxic").cast("int").alias("toxic")))
-    turn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where("text IS NOT NULL").select("doc_id").distinct().join(known, "doc_id")
-              .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= SAMPLE_PER_CLASS).drop("turn").persist())
+    chosen = sample_per_group(docs.where("text IS NOT NULL").select("doc_id").distinct().join(known, "doc_id"), "toxic", SAMPLE_PER_CLASS).persist()
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
             .join(if_small(chosen, chosen.count()), "doc_id").select("toxic", "text", "doc_id")
             .mapInArrow(_as_rows, "toxic int, language int, rows array<int>").toArrow())
