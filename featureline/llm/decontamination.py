@@ -81,7 +81,8 @@ def _search(phrases: Phrases, first_word: np.ndarray, words: np.ndarray, first_p
     their places."""
     at = np.minimum(np.searchsorted(words, phrases.words), max(len(words) - 1, 0))
     here = words[at] == phrases.words if len(words) else np.zeros(len(phrases.words), bool)
-    counts = np.where(here, first_place[at + 1] - first_place[at], 0) if len(words) else here.astype(int)
+    counts = np.zeros(len(here), np.int64)
+    counts[here] = first_place[at[here] + 1] - first_place[at[here]]
     lengths = np.array(phrases.lengths)
     used = np.arange(WINDOW_WORDS) < lengths[:, None]
     each = np.where(used, counts[phrases.windows], np.iinfo(np.int64).max)
