@@ -19,8 +19,9 @@ HOLDOUT_MODULUS = 5
 
 
 def trainable(rows: DataFrame, feature_cols=FEATURE_COLS) -> DataFrame:
-    """Rows with a key, a label time and every feature present."""
-    cond = F.col("entity_id").isNotNull() & F.col("label_ts").isNotNull() & F.col("label").isNotNull()
+    """Rows with a key, a label time and every feature present. A null label can be
+    scored, but ``fit`` leaves it out."""
+    cond = F.col("entity_id").isNotNull() & F.col("label_ts").isNotNull()
     for c in feature_cols:
         cond = cond & F.col(c).isNotNull()
     return rows.where(cond).select("label_id", F.col("label").cast("double").alias("label"),
@@ -36,7 +37,7 @@ def fit(train: DataFrame, feature_cols=FEATURE_COLS) -> PipelineModel:
     """Fits the feature assembler and a logistic regression on labelled rows."""
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", standardization=True, maxIter=100)
-    return Pipeline(stages=[assembler, lr]).fit(train)
+    return Pipeline(stages=[assembler, lr]).fit(train.where("label IS NOT NULL"))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -48,4 +49,4 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def auc(scored: DataFrame) -> float:
     """Area under the ROC curve of ``score`` against ``label``."""
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score",
-                                         metricName="areaUnderROC").evaluate(scored)
+                                         metricName="areaUnderROC").evaluate(scored.where("label IS NOT NULL"))

@@ -85,9 +85,10 @@ def quarantine(checked_records: DataFrame) -> DataFrame:
 
 
 def reject_counts(checked_records: DataFrame) -> DataFrame:
-    """Rejections per reason, plus a total row whose reason is null."""
-    rejected = checked_records.where(F.col("reason").isNotNull())
-    return rejected.rollup("reason").agg(F.count(F.lit(1)).alias("rejected"))
+    """Rejections per reason, plus a total row whose reason is null (0 when nothing is rejected)."""
+    counts = checked_records.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
+    total = checked_records.agg(F.lit(None).cast("string").alias("reason"), F.count("reason").alias("rejected"))
+    return counts.unionByName(total)
 
 
 def publish(events: DataFrame) -> DataFrame:

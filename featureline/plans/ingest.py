@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featureline.operators import events as E
 from featureline.operators import reports as R
 from featureline.plans import common
 from featureline.schemas import CONTRACT_VERSION
 from featureline.session import configure, new_work_dir
+from featureline.sources.tables import read_or_empty
 
 
 def _per_record(spark, tables_dir, op, cols) -> DataFrame:
@@ -34,6 +36,13 @@ def event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "event_type", "timestamp"])
 
 
+# The columns of a stored split. A side without records has no folder.
+SPLIT = T.StructType([
+    T.StructField("reason", T.StringType()), T.StructField("entity_id", T.StringType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("event_type", T.IntegerType()), T.StructField("timestamp", T.LongType()), T.StructField("broker_ts", T.TimestampType()),
+    T.StructField("payload", T.StringType()), T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())])
+
+
 def split_and_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None):
     """Splits the distinct records into valid typed events and the quarantine
     in one pass: each row is checked once, deduplicated with only rejects
@@ -53,12 +62,12 @@ def split_and_store(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def read_valid_events(spark: SparkSession, path: str) -> DataFrame:
     """The valid-events side of a stored split."""
-    return spark.read.parquet(path).select(*E.EVENT_COLS, "broker_ts", "kafka_partition", "kafka_offset")
+    return read_or_empty(spark, path, SPLIT).select(*E.EVENT_COLS, "broker_ts", "kafka_partition", "kafka_offset")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine side of a stored split, with the contract version."""
-    return (spark.read.parquet(path)
+    return (read_or_empty(spark, path, SPLIT)
             .select("kafka_partition", "kafka_offset",
                     F.lit(CONTRACT_VERSION).cast("int").alias("contract_version"),
                     "reason", "payload", "broker_ts"))

@@ -25,10 +25,17 @@ def leakage_model_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     on as-of features, the naive model on naive features (what a leaky offline
     evaluation reports) and the naive model on as-of features (what it meets
     when served point-in-time values). ``overstatement`` is the naive model's
-    offline AUC minus its AUC on as-of features.
+    offline AUC minus its AUC on as-of features. All use the same labels: those
+    that have features in both views.
     """
-    views = {"asof": M.trainable(training.asof_join(spark, tables_dir)).persist(),
-             "naive_latest": M.trainable(training.latest_value_join(spark, tables_dir)).persist()}
+    return model_gap(M.trainable(training.asof_join(spark, tables_dir)), M.trainable(training.latest_value_join(spark, tables_dir)))
+
+
+def model_gap(asof: DataFrame, naive: DataFrame) -> DataFrame:
+    """The comparison of :func:`leakage_model_gap` on trainable rows of both views."""
+    spark = asof.sparkSession
+    views = {"asof": asof.join(naive.select("label_id"), "label_id", "left_semi").persist(),
+             "naive_latest": naive.join(asof.select("label_id"), "label_id", "left_semi").persist()}
     train = {n: v.where(~M.is_holdout(F.col("label_id"))) for n, v in views.items()}
     test = {n: v.where(M.is_holdout(F.col("label_id"))) for n, v in views.items()}
     fitted = {n: M.fit(t) for n, t in train.items()}

@@ -60,7 +60,7 @@ LOOKUP_ENTITY = "user-0"
 
 def lookup_one(spark: SparkSession, tables_dir: str, entity_id: str = LOOKUP_ENTITY) -> DataFrame:
     """Current features of one entity, or a row of zeros when the store does not know it."""
-    return O.lookup_one(spark, online_store(spark, tables_dir), entity_id)
+    return O.lookup_one(spark, read_table(spark, tables_dir, "online_snapshot"), entity_id)
 
 
 def lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

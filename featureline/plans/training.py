@@ -1,5 +1,7 @@
 """Point-in-time training data and leakage checks."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +150,8 @@ def asof_lookup_one(spark: SparkSession, tables_dir: str, entity_id: str = ASOF_
                     as_of: int = ASOF_LOOKUP_TIME) -> DataFrame:
     """One entity's features as they stood at ``as_of``; nulls when none existed."""
     h = common.history(spark, tables_dir)
-    best = h.where((F.col("entity_id") == entity_id) & (F.col("feature_timestamp") <= as_of)) \
+    last_day = dt.datetime.fromtimestamp(as_of / 1000, dt.timezone.utc).date()
+    best = h.where((F.col("entity_id") == entity_id) & (F.col("feature_timestamp") <= as_of) & (F.col("date") <= F.lit(last_day))) \
         .agg(F.max(F.struct("feature_timestamp", "total_amount", "event_type")).alias("_m"))
     return best.select(F.lit(entity_id).alias("entity_id"), F.lit(as_of).cast("bigint").alias("as_of"),
                        F.col("_m.total_amount").alias("total_amount"), F.col("_m.event_type").alias("event_type"),

@@ -1,6 +1,5 @@
 """Session settings the jobs rely on, and where jobs keep their working files."""
 
-import os
 import tempfile
 import uuid
 
@@ -37,9 +36,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A folder path, unique to this call, under the shared folder."""
+    """A folder path, unique to this call, under the shared folder. Writers create it."""
     base = shared_dir(spark)
-    path = f"{base}/featureline/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base}/featureline/{name}-{uuid.uuid4().hex[:12]}"

@@ -6,6 +6,7 @@ fails loudly instead of flowing through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from featureline.schemas import TABLE_SCHEMAS
 
@@ -20,7 +21,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    # A stream needs a pattern to read a table that is one file; this one has a single match.
+    return reader.parquet(table_path(tables_dir, name).removesuffix("t") + "[t]")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that may not have been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
@@ -29,13 +41,13 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
 
     Works whether ``<table>.parquet`` is one file or a folder of files.
     """
-    base = tables_dir.rstrip("/")
     reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("basePath", base)
+              .option("basePath", tables_dir.rstrip("/"))
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{base}/{name}.parquet*")
+    # A stream needs a pattern to read a table that is one file; this one has a single match.
+    return reader.parquet(table_path(tables_dir, name).removesuffix("t") + "[t]")
 
 
 def kafka_record_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "events") -> DataFrame:

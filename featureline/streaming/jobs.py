@@ -1,312 +1,271 @@
 """The streaming feature pipeline and its monitors.
 
-All queries read broker records with a fixed schema, take arrival time
-(``broker_ts``) as their clock, and drop replayed copies of a broker record with
-watermark-bounded deduplication, so state stays bounded and a replay after a
-restart is never counted twice. Progress is checkpointed; a restart resumes
-after the last committed micro-batch.
+Each query reads broker records with a fixed schema and adds them to a log of
+distinct records (``streaming.record_log``); its results are tables kept up to date
+with that log. Arrival time (``broker_ts``) is the clock. No record is dropped as late,
+whatever the order of reading, and a restart goes on after the last finished
+micro-batch. Only ``stream_event_windows`` uses a watermark, as its purpose asks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureline.functions.timeutil import epoch_ms, floor_to
+from featureline.functions.timeutil import epoch_ms
 from featureline.operators import asof as A
 from featureline.operators import events as E
 from featureline.operators import online as O
-from featureline.operators.reports import minute_start
 from featureline.schemas import WINDOW_MS
 from featureline.session import configure, new_work_dir
 from featureline.sources import history as H
 from featureline.sources import snapshots as S
 from featureline.sources.tables import read_table, stream_table
-from featureline.streaming.replay import END_COL, BoundedRun, without_marker
+from featureline.streaming.record_log import DailyTable, RecordLog, query_key, window_start
 
-# How far arrival times may run behind the newest one seen before a record is
-# treated as late. Broker partitions are read in parallel, so arrival times
-# interleave a little; replayed copies share their original arrival time.
-ARRIVAL_DELAY = "10 minutes"
 WINDOW = "30 seconds"
 
 STATE_SCHEMA = "entity_id string, window_start bigint, total_amount double, event_type int, timestamp bigint"
 
+# Progress reports kept of a run that counts dropped events: one for each micro-batch.
+KEPT_REPORTS = 1_000_000
 
-def deduplicated(records: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """One row per broker record, with state kept only within the watermark."""
-    return (records.withWatermark("broker_ts", delay)
-            .dropDuplicatesWithinWatermark(E.RECORD_ID))
 
+def arrival_windows(records: DataFrame, *keep: str) -> DataFrame:
+    """Per entity and 30-second arrival window of checked distinct records: amount
+    sum, greatest event type, newest event time. ``keep`` are further columns that a
+    window's records share."""
+    return (records.where("reason IS NULL").groupBy(*keep, "entity_id", window_start(WINDOW_MS).alias("window_start"))
+            .agg(F.sum("amount").alias("total_amount"), F.max("event_type").alias("event_type"),
+                 F.max("timestamp").alias("feature_timestamp"))
+            .select("entity_id", "window_start", "total_amount", "event_type", "feature_timestamp", *keep))
 
-def checked_records_stream(records: DataFrame) -> DataFrame:
-    """Deduplicated records of a raw-record stream with contract reason and
-    typed fields. An end-of-input marker row, if the stream carries one, is
-    kept (flagged) so that it still drives the watermark."""
-    configure(records.sparkSession)
-    if END_COL not in records.columns:
-        records = records.withColumn(END_COL, F.lit(False))
-    return E.checked(deduplicated(records))
 
+def start_log(records: DataFrame, work_dir: str, name: str, update, trigger: dict):
+    """Starts a query that adds ``records`` to the log of ``work_dir`` and calls
+    ``update(log, new_records, days, batch_id)`` after each micro-batch."""
+    spark = configure(records.sparkSession)
+    checkpoint = f"{work_dir}/checkpoints/{name}"
+    log = RecordLog(spark, f"{work_dir}/records-{name}", query_key(spark, checkpoint))
 
-def checked_stream(run: BoundedRun, tables_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Checked records of a bounded replay of the tables folder's raw records."""
-    return checked_records_stream(run.raw_records(tables_dir, max_files_per_trigger))
-
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            fresh, days = log.add(batch, batch_id)
+            update(log, fresh, days, batch_id)
+        finally:
+            batch.unpersist()
 
-def arrival_windows(checked: DataFrame) -> DataFrame:
-    """Per entity and 30-second arrival window: amount sum, greatest event type,
-    newest event time. Emitted once, when the watermark passes the window."""
-    valid = without_marker(checked.where(F.col("reason").isNull() | F.col(END_COL)))
-    w = (valid.groupBy("entity_id", F.window("broker_ts", WINDOW))
-         .agg(F.sum("amount").alias("total_amount"), F.max("event_type").alias("event_type"),
-              F.max("timestamp").alias("feature_timestamp")))
-    return w.select("entity_id", epoch_ms(F.col("window.start")).alias("window_start"),
-                    "total_amount", "event_type", "feature_timestamp")
+    return log, (records.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def _append_parquet(df: DataFrame, path: str, checkpoint: str):
-    # The file sink records committed files in its own log, so a restarted
-    # query never writes a batch twice and readers skip unfinished files.
-    return (df.writeStream.format("parquet").option("path", path)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+def _drain(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, update, max_files: int | None) -> RecordLog:
+    """Reads what the topic holds now, and ends."""
+    work = work_dir or new_work_dir(spark, name)
+    log, query = start_log(stream_table(spark, tables_dir, "raw_events", max_files), work, name, update, {"availableNow": True})
+    query.awaitTermination()
+    return log
 
 
-def _work(spark: SparkSession, name: str, work_dir: str | None) -> BoundedRun:
-    return BoundedRun(spark, work_dir or new_work_dir(spark, name))
+def _daily(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, compute, max_files: int | None) -> DataFrame:
+    """The table that ``compute`` derives from the records of each day, kept by a stream."""
+    work = work_dir or new_work_dir(spark, name)
+    table = DailyTable(spark, f"{work}/out/{name}", compute)
+    log = _drain(spark, tables_dir, name, work, lambda log, fresh, days, batch_id: table.update(log, days), max_files)
+    return table.read(log)
 
 
-def stream_processing_windows(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_processing_windows(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
     """30-second arrival-time windows per entity, from the records read as a stream."""
-    run = _work(spark, "arrival-windows", work_dir)
-    out = run.output("windows")
-    run.run(lambda: _append_parquet(arrival_windows(checked_stream(run, tables_dir)), out,
-                                    run.checkpoint("windows")))
-    return spark.read.parquet(out)
+    return _daily(spark, tables_dir, "arrival-windows", work_dir, lambda r: arrival_windows(r, "day"), max_files)
 
 
 class FanOut:
-    """``foreachBatch`` sink sending each batch of window results to both
-    stores: appended to the history under a commit id fixed by the query and
-    batch id, then applied to the online state as an update holding only the
-    batch's entities (a base-plus-deltas state, see ``sources.snapshots``). A
-    batch retried after failing between the two writes rewrites its own
-    history commit and its own update."""
-
-    def __init__(self, spark: SparkSession, history_root: str, online_root: str, query_key: str,
-                 compact_every: int = 50):
-        self.spark, self.history_root, self.online_root, self.query_key = spark, history_root, online_root, query_key
+    """Sends changed window results to both stores: the history, as a commit named
+    after the batch, and the online state, as an update with the batch's entities
+    only. A retried batch replaces its own commit and its own update. A window that
+    changes again has a row in each commit, of which the newest counts."""
+
+    def __init__(self, spark: SparkSession, history_root: str, online_root: str, compact_every: int = 50):
+        self.spark, self.history_root, self.online_root = spark, history_root, online_root
         self.compact_every = compact_every
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def __call__(self, windows: DataFrame, label: str) -> None:
+        windows = windows.persist()
         try:
-            H.write(batch, self.history_root, commit_id=f"{self.query_key}-{batch_id:08d}",
-                    extra=("window_start",))
-            # Within a batch the newest arrival window of an entity is the last write.
-            latest = A.latest_per_entity(batch, value_cols=("total_amount", "event_type", "feature_timestamp"),
+            H.write(windows, self.history_root, commit_id=label, extra=("window_start",))
+            latest = A.latest_per_entity(windows, value_cols=("total_amount", "event_type", "feature_timestamp"),
                                          time_col="window_start", keep=()) \
                 .withColumnRenamed("feature_timestamp", "timestamp") \
                 .select("entity_id", "window_start", "total_amount", "event_type", "timestamp")
-            S.write_state_update(self.spark, latest, self.online_root, "entity_id", batch_id + 1,
-                                 self.compact_every)
+            S.write_state_update(self.spark, latest, self.online_root, "entity_id", label, ("window_start",), self.compact_every)
         finally:
-            batch.unpersist()
+            windows.unpersist()
 
 
 def online_state(spark: SparkSession, online_root: str) -> DataFrame:
-    """The online state kept by :class:`FanOut`: one row per entity."""
-    return S.read_state(spark, online_root, "entity_id", spark.createDataFrame([], STATE_SCHEMA).schema)
+    """The online state kept by :class:`FanOut`: each entity's last arrival window."""
+    return S.read_state(spark, online_root, "entity_id", spark.createDataFrame([], STATE_SCHEMA).schema, ("window_start",))
+
+
+def streamed_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """The history kept by :class:`FanOut`: the newest result of every window."""
+    rows = H.read(spark, history_root, with_commit=True, extra=(("window_start", T.LongType()),))
+    values = ["total_amount", "event_type", "feature_timestamp", "date"]
+    return (rows.groupBy("entity_id", "window_start").agg(F.max(F.struct("commit", *values)).alias("r"))
+            .select("entity_id", "window_start", *[f"r.{c}" for c in values]))
 
 
 def start_feature_pipeline(records: DataFrame, history_root: str, online_root: str, quarantine_root: str,
-                           checkpoint_root: str, trigger: dict | None = None, query_key: str | None = None):
-    """Starts the feature pipeline on a stream of raw broker records (for
-    example ``sources.tables.kafka_record_stream``) and returns its two running
-    queries: window results fanned out to the history and the online state,
-    and rejected payloads appended to the quarantine.
-
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: a
-    micro-batch every 30 seconds). Each query keeps its progress under
-    ``checkpoint_root``, so restarting with the same folders resumes after the
-    last committed batch without repeating or losing a window.
+                           work_dir: str, trigger: dict | None = None):
+    """Starts the feature pipeline on a stream of raw broker records (for example
+    ``sources.tables.kafka_record_stream``) and returns the running query. It sends
+    window results to the history and the online state (read them with
+    :func:`streamed_history` and :func:`online_state`), and rejected payloads to the
+    quarantine.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: a micro-batch
+    every 30 seconds). Progress and the record log are kept under ``work_dir``, so a
+    restart with the same folders neither repeats nor loses a window.
     """
     spark = records.sparkSession
-    trigger = trigger or {"processingTime": WINDOW}
-    query_key = query_key or H.new_commit_id()[:16]
-    sink = FanOut(spark, history_root, online_root, query_key)
-    # Per-batch counts, reported in each progress report's observedMetrics.
-    checked = checked_records_stream(records).observe(
-        "contract", F.count(F.when(~F.col(END_COL), 1)).alias("records"),
-        F.count(F.when(~F.col(END_COL) & F.col("reason").isNotNull(), 1)).alias("rejected"))
-    windows = (arrival_windows(checked).writeStream
-               .foreachBatch(sink).option("checkpointLocation", f"{checkpoint_root}/windows")
-               .outputMode("append").trigger(**trigger).start())
-    quarantine = (E.quarantine(without_marker(checked_records_stream(records))).writeStream
-                  .format("parquet").option("path", quarantine_root)
-                  .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-                  .outputMode("append").trigger(**trigger).start())
-    return windows, quarantine
-
-
-def _run_fan_out(spark: SparkSession, tables_dir: str, work_dir: str | None):
-    run = _work(spark, "feature-stream", work_dir)
-    history_root, online_root = run.output("history"), run.output("online")
-    quarantine = run.output("quarantine")
-    run.run(lambda: start_feature_pipeline(run.raw_records(tables_dir), history_root, online_root, quarantine,
-                                           run.checkpoint("pipeline"), {"availableNow": True},
-                                           run.stable_id("pipeline")))
-    return history_root, online_root, quarantine
-
-
-def feature_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The main streaming job: raw records to validated events, 30-second
-    arrival windows per entity, appended to the history (date-partitioned) and
-    upserted online, with rejects written to the quarantine. Returns the
-    history rows the stream appended."""
-    history_root, _, _ = _run_fan_out(spark, tables_dir, work_dir)
-    return H.read(spark, history_root, extra=(("window_start", T.LongType()),)).select(
-        "entity_id", "window_start", "total_amount", "event_type", "feature_timestamp", "date")
-
-
-def stream_fan_out(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    sink = FanOut(spark, history_root, online_root)
+    quarantine = DailyTable(spark, quarantine_root, quarantined)
+
+    def update(log: RecordLog, fresh: DataFrame, days: list[int], batch_id: int) -> None:
+        start = window_start(WINDOW_MS)
+        changed = fresh.where("reason IS NULL").select("entity_id", start.alias("window_start")).distinct()
+        # The bounds keep files of other times unread.
+        first, last = fresh.agg(F.min(F.timestamp_millis(start)), F.max(F.timestamp_millis(start + WINDOW_MS))).first()
+        records = log.read(days).where(F.col("broker_ts").between(first, last))
+        sink(arrival_windows(records).join(changed, ["entity_id", "window_start"], "left_semi"), log.label(batch_id))
+        quarantine.update(log, days)
+
+    return start_log(records, work_dir, "pipeline", update, trigger or {"processingTime": WINDOW})[1]
+
+
+def quarantined(records: DataFrame) -> DataFrame:
+    """Rejected records with their payload, by day of arrival."""
+    return (records.where("reason IS NOT NULL")
+            .select("kafka_partition", "kafka_offset", F.lit(E.CONTRACT_VERSION).cast("int").alias("contract_version"),
+                    "reason", F.col("value").alias("payload"), "broker_ts", "day"))
+
+
+def _run_pipeline(spark: SparkSession, tables_dir: str, work_dir: str | None, max_files: int | None) -> tuple[str, str]:
+    work = work_dir or new_work_dir(spark, "feature-stream")
+    history_root, online_root = f"{work}/out/history", f"{work}/out/online"
+    start_feature_pipeline(stream_table(spark, tables_dir, "raw_events", max_files), history_root, online_root,
+                           f"{work}/out/quarantine", work, {"availableNow": True}).awaitTermination()
+    return history_root, online_root
+
+
+def feature_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
+    """The main streaming job: raw records to validated events, 30-second arrival
+    windows per entity, appended to the history (date-partitioned) and upserted
+    online, with rejects written to the quarantine. Returns the history's windows."""
+    return streamed_history(spark, _run_pipeline(spark, tables_dir, work_dir, max_files)[0])
+
+
+def stream_fan_out(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Final online state after the stream: per entity, its last arrival window."""
-    _, online_root, _ = _run_fan_out(spark, tables_dir, work_dir)
-    return online_state(spark, online_root)
+    return online_state(spark, _run_pipeline(spark, tables_dir, work_dir, max_files)[1])
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Rejected payloads, kept in the quarantine table by a stream."""
+    return _daily(spark, tables_dir, "quarantine", work_dir, quarantined, max_files)
 
 
-def stream_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rejected payloads appended to the quarantine table by a streaming query."""
-    run = _work(spark, "stream-quarantine", work_dir)
-    out = run.output("quarantine")
-    run.run(lambda: _append_parquet(E.quarantine(without_marker(checked_stream(run, tables_dir))), out,
-                                    run.checkpoint("quarantine")))
-    return spark.read.parquet(out)
+def _rejects(records: DataFrame) -> DataFrame:
+    return (records.where("reason IS NOT NULL").groupBy("day", window_start(WINDOW_MS).alias("window_start"), "reason")
+            .agg(F.count("*").alias("rejected")).select("window_start", "reason", "rejected", "day"))
 
 
-def stream_reject_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Running rejection counts by reason, kept by a streaming aggregation (one
-    state row per reason); each micro-batch also reports its own total as an
-    observed metric. Returns the final counts plus the total under a null reason."""
-    run = _work(spark, "stream-rejects", work_dir)
-    out = run.output("reject_counts")
+def stream_reject_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Rejection counts by reason, plus the total under a null reason (0 when nothing
+    is rejected), from a lasting table of rejections per arrival window."""
+    rejects = _daily(spark, tables_dir, "rejects", work_dir, _rejects, max_files)
+    total = rejects.agg(F.lit(None).cast("string").alias("reason"), F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"))
+    return rejects.groupBy("reason").agg(F.sum("rejected").alias("rejected")).unionByName(total)
 
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
 
-    def start():
-        rejects = without_marker(checked_stream(run, tables_dir)).where(F.col("reason").isNotNull())
-        rejects = rejects.observe("rejections", F.count(F.lit(1)).alias("rejected"))
-        counts = rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
-        return (counts.writeStream.outputMode("complete").foreachBatch(overwrite)
-                .option("checkpointLocation", run.checkpoint("rejects")).trigger(availableNow=True).start())
+def stream_reject_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per 30-second arrival window with rejections: how many, and how many so far.
+    Running totals are summed per hour first, so no task orders more than an hour's
+    windows, or the hours themselves."""
+    rejects = _daily(spark, tables_dir, "rejects", work_dir, _rejects, max_files)
+    windows = rejects.groupBy("window_start").agg(F.sum("rejected").alias("rejected")).withColumn(
+        "hour", F.expr("window_start - pmod(window_start, 3600000)"))
+    before = windows.groupBy("hour").agg(F.sum("rejected").alias("n")).selectExpr(
+        "hour", "coalesce(sum(n) OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier")
+    return windows.join(before, "hour").selectExpr(
+        "window_start", "rejected", "earlier + sum(rejected) OVER (PARTITION BY hour ORDER BY window_start) AS rejected_total")
 
-    run.run(start)
-    counts = spark.read.schema("reason string, rejected bigint").parquet(out)
-    return counts.unionByName(counts.agg(F.lit(None).cast("string").alias("reason"),
-                                         F.sum("rejected").cast("bigint").alias("rejected")))
 
+def _lateness(records: DataFrame) -> DataFrame:
+    start = window_start(WINDOW_MS)
+    late = F.col("timestamp") < start
+    return (records.where("reason IS NULL").groupBy("day", start.alias("window_start"))
+            .agg(F.count("*").alias("events"), F.count(F.when(late, 1)).alias("late_events"),
+                 F.max(F.when(late, start - F.col("timestamp"))).alias("max_lateness_ms"))
+            .select("window_start", "events", "late_events", "max_lateness_ms", "day"))
 
-def stream_late_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+
+def stream_late_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per 30-second arrival window: valid events, those whose event time is
     before the window, and the worst lateness."""
-    run = _work(spark, "late-events", work_dir)
-    out = run.output("late_events")
-
-    def start():
-        c = checked_stream(run, tables_dir)
-        valid = without_marker(c.where(F.col("reason").isNull() | F.col(END_COL)))
-        ws = floor_to(epoch_ms(F.col("broker_ts")), WINDOW_MS)
-        late = F.col("timestamp") < ws
-        agg = (valid.groupBy(F.window("broker_ts", WINDOW))
-               .agg(F.count(F.lit(1)).alias("events"),
-                    F.count(F.when(late, 1)).alias("late_events"),
-                    F.max(F.when(late, ws - F.col("timestamp"))).alias("max_lateness_ms")))
-        res = agg.select(epoch_ms(F.col("window.start")).alias("window_start"), "events", "late_events",
-                         "max_lateness_ms")
-        return _append_parquet(res, out, run.checkpoint("late"))
-
-    run.run(start)
-    return spark.read.parquet(out)
-
-
-def stream_ingest_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Per minute of arrival: records, rejects, valid events and exact distinct
-    entities. Two chained streaming aggregations: per (minute, entity) first,
-    then per minute, so no minute gathers its entity set in one place."""
-    run = _work(spark, "ingest-metrics", work_dir)
-    out = run.output("metrics")
-
-    def start():
-        c = without_marker(checked_stream(run, tables_dir))
-        valid = F.col("reason").isNull()
-        per_entity = (c.withColumn("_valid", valid)
-                      .withColumn("_entity", F.when(valid, F.col("entity_id")))
-                      .groupBy(F.window("broker_ts", "1 minute"), "_valid", "_entity")
-                      .agg(F.count(F.lit(1)).alias("n")))
-        per_minute = (per_entity.groupBy(F.window(F.window_time("window"), "1 minute"))
-                      .agg(F.sum("n").alias("records"),
-                           F.sum(F.when(~F.col("_valid"), F.col("n")).otherwise(0)).alias("rejected"),
-                           F.sum(F.when(F.col("_valid"), F.col("n")).otherwise(0)).alias("valid"),
-                           F.count(F.when(F.col("_valid"), 1)).alias("entities")))
-        res = per_minute.select(minute_start(F.col("window.start")).alias("minute_start"),
-                                F.col("records").cast("bigint"), F.col("rejected").cast("bigint"),
-                                F.col("valid").cast("bigint"), F.col("entities").cast("bigint"))
-        return _append_parquet(res, out, run.checkpoint("metrics"))
-
-    run.run(start)
-    return spark.read.parquet(out)
-
-
-def event_stream_source(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The topic read from its earliest record as a stream with a fixed schema,
-    one row per broker record, written to a table with checkpointed progress."""
-    run = _work(spark, "event-source", work_dir)
-    out = run.output("records")
+    return _daily(spark, tables_dir, "late-events", work_dir, _lateness, max_files)
+
+
+def _minutes(records: DataFrame) -> DataFrame:
+    """Entities first, then minutes, so no minute gathers its entities in one place."""
+    valid = F.col("reason").isNull()
+    entities = (records.groupBy("day", window_start(60_000).alias("minute"), valid.alias("valid"), F.when(valid, F.col("entity_id")).alias("entity"))
+                .agg(F.count("*").alias("n")))
+    return (entities.groupBy("day", "minute")
+            .agg(F.sum("n").alias("records"), F.sum(F.when(F.col("valid"), 0).otherwise(F.col("n"))).alias("rejected"),
+                 F.sum(F.when(F.col("valid"), F.col("n")).otherwise(0)).alias("valid"), F.count(F.when(F.col("valid"), 1)).alias("entities"))
+            .select(F.timestamp_millis("minute").alias("minute_start"), "records", "rejected", "valid", "entities", "day"))
 
-    def start():
-        recs = without_marker(deduplicated(run.raw_records(tables_dir)))
-        return _append_parquet(recs.select("kafka_partition", "kafka_offset", "key", "value", "broker_ts"),
-                               out, run.checkpoint("records"))
 
-    run.run(start)
-    return spark.read.parquet(out)
+def stream_ingest_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per minute of arrival: records, rejects, valid events and exact distinct entities."""
+    return _daily(spark, tables_dir, "ingest-metrics", work_dir, _minutes, max_files)
+
+
+def event_stream_source(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The topic read from its earliest record as a stream with a fixed schema,
+    one row per broker record, in a table with checkpointed progress."""
+    log = _drain(spark, tables_dir, "event-source", work_dir, lambda *_: None, max_files)
+    return log.read().select("kafka_partition", "kafka_offset", "key", "value", "broker_ts")
 
 
 def stream_event_windows(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         delay: str = "10 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
-    """30-second event-time windows with a watermark: events later than
-    ``delay`` behind the newest event time are dropped (Spark reports them as
-    ``numRowsDroppedByWatermark``). Returns the closed windows plus one row per
-    run with the number of rows dropped as late (``entity_id`` null)."""
-    run = _work(spark, "event-windows", work_dir)
-    out = run.output("windows")
-
-    def start():
-        configure(spark)
-        # Copies of a record share its event time, so deduplication can use
-        # the event-time watermark, the only one this query defines.
-        c = E.checked(run.raw_records(tables_dir, max_files_per_trigger))
-        valid = c.where(F.col("reason").isNull() | F.col(END_COL)).withColumn(
-            "_event_time", F.when(F.col(END_COL), F.col("broker_ts"))
-            .otherwise(F.timestamp_millis(F.col("timestamp"))))
-        w = (valid.withWatermark("_event_time", delay)
-             .dropDuplicatesWithinWatermark(E.RECORD_ID)
-             .groupBy("entity_id", F.window("_event_time", WINDOW), END_COL)
-             .agg(F.sum("amount").alias("total_amount"), F.max("event_type").alias("event_type"),
-                  F.max("timestamp").alias("feature_timestamp")))
-        res = without_marker(w).select("entity_id", epoch_ms(F.col("window.start")).alias("window_start"),
-                                       "total_amount", "event_type", "feature_timestamp")
-        return _append_parquet(res, out, run.checkpoint("windows"))
-
-    progress = run.run(start)
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0) or 0
-                  for p in progress for op in (p.get("stateOperators") or []))
-    windows = spark.read.parquet(out)
+                         delay: str = "10 minutes", max_files: int | None = None) -> DataFrame:
+    """30-second event-time windows with a watermark: events later than ``delay``
+    behind the newest event time are dropped. Returns the windows closed so far (those
+    within the delay stay open for the next run), plus one row with the number of rows
+    this run dropped as late (``entity_id`` null)."""
+    configure(spark)
+    work = work_dir or new_work_dir(spark, "event-windows")
+    out = f"{work}/out/windows"
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(KEPT_REPORTS))
+    # Copies of a record share its event time, so the watermark bounds the ids kept, too.
+    valid = (E.checked(stream_table(spark, tables_dir, "raw_events", max_files)).where("reason IS NULL")
+             .withColumn("event_time", F.timestamp_millis("timestamp")))
+    windows = (valid.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(E.RECORD_ID)
+               .groupBy("entity_id", F.window("event_time", WINDOW))
+               .agg(F.sum("amount").alias("total_amount"), F.max("event_type").alias("event_type"), F.max("timestamp").alias("feature_timestamp"))
+               .select("entity_id", epoch_ms(F.col("window.start")).alias("window_start"), "total_amount", "event_type", "feature_timestamp"))
+    query = (windows.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{work}/checkpoints/windows")
+             .outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0) or 0 for p in query.recentProgress for op in (p.get("stateOperators") or []))
     report = spark.createDataFrame([(None, None, None, None, None, dropped)],
                                    "entity_id string, window_start bigint, total_amount double, "
                                    "event_type int, feature_timestamp bigint, dropped_late bigint")
-    return windows.withColumn("dropped_late", F.lit(None).cast("bigint")).unionByName(report)
+    return spark.read.schema(windows.schema).parquet(out).withColumn("dropped_late", F.lit(None).cast("bigint")).unionByName(report)
 
 
 def lookup_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,0 +1,94 @@
+"""The distinct records of a stream, and tables derived from them day by day.
+
+Broker partitions are read in parallel and replays repeat old stretches, so records
+arrive in any order and any number of times. Nothing is late here: each micro-batch
+adds the records that the log doesn't have, by record id, and what depends on their
+days of arrival is computed anew from the log. A batch that is retried replaces its
+own earlier attempt. State is a table, so it outlives any run and is as large as the
+topic, and a batch reads only the files that cover its time of arrival.
+"""
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from featureline.functions.timeutil import epoch_ms
+from featureline.operators import events as E
+from featureline.schemas import DAY_MS, RAW_RECORD
+from featureline.sources.tables import read_or_empty
+
+LOG = T.StructType(RAW_RECORD.fields + [
+    T.StructField("reason", T.StringType()), T.StructField("entity_id", T.StringType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("event_type", T.IntegerType()), T.StructField("timestamp", T.LongType()),
+    T.StructField("day", T.LongType()), T.StructField("batch", T.StringType())])
+
+
+def query_key(spark: SparkSession, checkpoint: str) -> str:
+    """The name of the query that keeps its progress in ``checkpoint``, made at its
+    first start and stored beside it. Names of later queries sort behind."""
+    path, schema = f"{checkpoint.rstrip('/')}-key", T.StructType([T.StructField("key", T.StringType())])
+    found = read_or_empty(spark, path, schema).agg(F.min("key")).first()[0]
+    if not found:
+        found = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}{uuid.uuid4().hex[:6]}"
+        spark.createDataFrame([(found,)], schema).coalesce(1).write.mode("overwrite").parquet(path)
+    return found
+
+
+def _write_days(df: DataFrame, path: str, *parts: str) -> None:
+    # Few tasks write each day, so that a backfill of many days makes few files.
+    (df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
+class RecordLog:
+    """Checked distinct records under ``root``, in folders by day of arrival and batch."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.spark, self.root, self.key = spark, root, key
+
+    def label(self, batch_id: int) -> str:
+        return f"{self.key}-{batch_id:08d}"
+
+    def read(self, days=None) -> DataFrame:
+        """All records, or those of some days: other folders aren't read."""
+        log = read_or_empty(self.spark, self.root, LOG)
+        return log if days is None else log.where(F.col("day").isin(list(days)))
+
+    def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
+        """Adds the batch's new records. Returns them, and their days."""
+        label = self.label(batch_id)
+        day = F.expr(f"(unix_millis(broker_ts) - pmod(unix_millis(broker_ts), {DAY_MS})) DIV {DAY_MS}")
+        rows = E.checked(batch).dropDuplicates(E.RECORD_ID).withColumn("day", day)
+        # A bounded list: the days that one micro-batch covers.
+        days = sorted(r[0] for r in batch.select(day.alias("day")).distinct().collect() if r[0] is not None)
+        # Copies of a record share its time, and a file covers the times of one batch, so few files are read.
+        first, last = batch.agg(F.min("broker_ts"), F.max("broker_ts")).first()
+        known = self.read(days).where((F.col("batch") != label) & F.col("broker_ts").between(first, last)).select(*E.RECORD_ID)
+        fresh = rows.join(known, E.RECORD_ID, "left_anti").withColumn("batch", F.lit(label)).select(LOG.fieldNames())
+        if days:
+            _write_days(fresh, self.root, "day", "batch")
+        return self.read(days).where(F.col("batch") == label), days
+
+
+class DailyTable:
+    """A table computed from the records of each day of arrival, which are enough for its rows."""
+
+    def __init__(self, spark: SparkSession, root: str, compute):
+        self.spark, self.root, self.compute = spark, root, compute
+
+    def update(self, log: RecordLog, days: list[int]) -> None:
+        """Replaces the rows of these days."""
+        if days:
+            _write_days(self.compute(log.read(days)), self.root, "day")
+
+    def read(self, log: RecordLog) -> DataFrame:
+        schema = self.compute(self.spark.createDataFrame([], LOG)).schema
+        return read_or_empty(self.spark, self.root, schema).drop("day")
+
+
+def window_start(size_ms: int):
+    """Start of the arrival window, in epoch milliseconds."""
+    at = epoch_ms(F.col("broker_ts"))
+    return at - F.pmod(at, F.lit(size_ms))

@@ -32,6 +32,11 @@ CASES = [
     ("", "missing/invalid schemaVersion"),
     ('{"schemaVersion":1,', "malformed json"),
     (None, "malformed json"),
+    ('{"schemaVersion":1,"entityId":"u","amount":2.5,"eventType":1,"timestamp":100} xyz', "malformed json"),
+    ('{"schemaVersion":1,"entityId":"u","amount":2.5,"eventType":1,"timestamp":100}}', "malformed json"),
+    ('{"schemaVersion":1,"entityId":"u","amount":2.5,"eventType":1,"timestamp":100}{"a":1}', "malformed json"),
+    ('1,"b":2', "malformed json"),
+    ("1,2", "malformed json"),
     ('{"schemaVersion":1,"entityId":"u","amount":2.5,"eventType":1,"timestamp":1e30}', "timestamp out of range"),
     ('{"schemaVersion":1,"entityId":"u","amount":2.5,"eventType":1,"timestamp":-62135596800001}', "timestamp out of range"),
     ('{"schemaVersion":1,"entityId":"u","amount":2.5,"eventType":1,"timestamp":-62135596800000}', None),
@@ -124,3 +129,15 @@ def test_publish_round_trips(spark):
     src = sorted(tuple(r) for r in common.valid_events(spark, d, keep=()).collect())
     got = sorted(tuple(r) for r in back.select(*E.EVENT_COLS).collect())
     assert got == src
+
+
+@pytest.mark.parametrize("keep, rejected", [("reason IS NULL", 0), ("reason IS NOT NULL", None)])
+def test_input_with_no_rejects_or_only_rejects(spark, tmp_path, keep, rejected):
+    configure(spark)
+    checked = E.checked(spark.read.schema(RAW_RECORD).parquet(f"{data_dir('odd')}/raw_events.parquet")).where(keep)
+    checked.select(*RAW_RECORD.fieldNames()).write.parquet(f"{tmp_path}/raw_events.parquet")
+    counts = {r.reason: r.rejected for r in ingest.reject_counts(spark, str(tmp_path)).collect()}
+    split = ingest.contract_split(spark, str(tmp_path)).count()
+    events = ingest.read_valid_events(spark, ingest.split_and_store(spark, str(tmp_path))[0]).count()
+    assert counts[None] == split == (split if rejected is None else rejected)
+    assert (events > 0) == (rejected == 0)

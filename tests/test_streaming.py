@@ -1,6 +1,11 @@
 """Streaming jobs agree with batch computations over the same records, and
 restarts and retried batches leave their outputs unchanged."""
 
+import shutil
+
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from featureline.functions.timeutil import epoch_ms
@@ -44,25 +49,27 @@ def test_fan_out_stores(spark):
 
 def test_retried_batch_between_writes(spark):
     root = new_work_dir(spark, "t-retry")
-    sink = jobs.FanOut(spark, f"{root}/history", f"{root}/online", "q")
+    sink = jobs.FanOut(spark, f"{root}/history", f"{root}/online", compact_every=2)
     batch = spark.createDataFrame([("a", 30_000, 1.0, 1, 30_001), ("a", 60_000, 2.0, 2, 5), ("b", 0, 3.0, 3, 7)],
                                   "entity_id string, window_start bigint, total_amount double, event_type int, "
                                   "feature_timestamp bigint")
     # First attempt: the history write lands, the online write does not.
-    H.write(batch, f"{root}/history", commit_id="q-00000000", extra=("window_start",))
-    sink(batch, 0)
-    sink(batch, 0)
-    assert H.read(spark, f"{root}/history").count() == 3
+    H.write(batch, f"{root}/history", commit_id="q-0", extra=("window_start",))
+    sink(batch, "q-0")
+    sink(batch, "q-0")
+    assert jobs.streamed_history(spark, f"{root}/history").count() == 3
     assert_same_rows(jobs.online_state(spark, f"{root}/online").collect(),
                      [("a", 60_000, 2.0, 2, 5), ("b", 0, 3.0, 3, 7)])
-    # Later batches overwrite only their own entities; compaction keeps the state.
-    small = jobs.FanOut(spark, f"{root}/history", f"{root}/online", "q", compact_every=2)
-    small(spark.createDataFrame([("b", 90_000, 9.0, 1, 1)], batch.schema), 1)
-    small(spark.createDataFrame([("c", 90_000, 4.0, 1, 2)], batch.schema), 2)
-    small(spark.createDataFrame([("a", 120_000, 5.0, 3, 3)], batch.schema), 3)
-    small(spark.createDataFrame([("a", 120_000, 5.0, 3, 3)], batch.schema), 3)  # a retried compaction
+    # Later batches change only their own entities, an earlier window never replaces a
+    # later one, and a query with a new checkpoint goes on from the same store.
+    sink(spark.createDataFrame([("b", 90_000, 9.0, 1, 1), ("a", 30_000, 7.0, 1, 30_002)], batch.schema), "q-1")
+    sink(spark.createDataFrame([("c", 90_000, 4.0, 1, 2)], batch.schema), "r-0")
+    sink(spark.createDataFrame([("a", 120_000, 5.0, 3, 3)], batch.schema), "r-1")
+    sink(spark.createDataFrame([("a", 120_000, 5.0, 3, 3)], batch.schema), "r-1")  # a retried compaction
     assert_same_rows(jobs.online_state(spark, f"{root}/online").collect(),
                      [("a", 120_000, 5.0, 3, 3), ("b", 90_000, 9.0, 1, 1), ("c", 90_000, 4.0, 1, 2)])
+    windows = {(r.entity_id, r.window_start): r.total_amount for r in jobs.streamed_history(spark, f"{root}/history").collect()}
+    assert windows == {("a", 30_000): 7.0, ("a", 60_000): 2.0, ("b", 0): 3.0, ("b", 90_000): 9.0, ("c", 90_000): 4.0, ("a", 120_000): 5.0}
 
 
 def test_quarantine_reject_counts_and_metrics(spark):
@@ -102,26 +109,35 @@ def test_late_events_and_sources(spark):
     assert ew.where(F.col("entity_id").isNull()).count() == 1
 
 
-def test_arrival_windows_across_many_micro_batches(spark):
-    import pandas as pd
+STREAMS = [jobs.event_stream_source, jobs.stream_processing_windows, jobs.feature_stream_job, jobs.stream_fan_out, jobs.stream_quarantine,
+           jobs.stream_reject_counts, jobs.stream_reject_totals, jobs.stream_late_events, jobs.stream_ingest_metrics]
 
-    from featureline.streaming.replay import BoundedRun
 
-    # The raw records split into four arrival-ordered files, read one per batch.
-    work = new_work_dir(spark, "t-multi").removeprefix("file:")
-    raw = pd.read_parquet(f"{data_dir(D)}/raw_events.parquet").sort_values("broker_ts")
-    folder = f"{work}/tables/raw_events.parquet"
-    import os
-    os.makedirs(folder)
-    n = len(raw)
-    for i in range(4):
-        raw.iloc[i * n // 4:(i + 1) * n // 4].to_parquet(f"{folder}/part-{i}.parquet", index=False)
-    run = BoundedRun(spark, f"{work}/run")
-    out = run.output("w")
-    progress = run.run(lambda: jobs._append_parquet(
-        jobs.arrival_windows(jobs.checked_stream(run, f"{work}/tables", 1)), out, run.checkpoint("w")))
-    assert len([p for p in progress if p["numInputRows"] > 0]) >= 4
-    assert_same_rows(spark.read.parquet(out).collect(), batch_arrival_windows(spark).collect())
+@pytest.fixture(scope="module")
+def topic(spark, tmp_path_factory):
+    """Made-up records as three files, one per broker partition, each covering two hours."""
+    raw = pd.read_parquet(f"{data_dir(D)}/raw_events.parquet").drop_duplicates(["kafka_partition", "kafka_offset"])[:360]
+    raw["kafka_partition"] = np.arange(360, dtype="int32") % 3
+    raw["kafka_offset"] = np.arange(360)
+    raw["broker_ts"] = pd.to_datetime(1_709_251_200_000 + np.arange(360) * 20_000, unit="ms", utc=True).astype("datetime64[us, UTC]")
+    return [raw[raw.kafka_partition == k] for k in range(3)]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda j: j.__name__)
+def test_order_of_reading_and_restarts_lose_nothing(spark, tmp_path, topic, job):
+    whole, parts, work = tmp_path / "whole", tmp_path / "parts", f"file:{tmp_path}/work"
+    for folder in (whole, parts):
+        (folder / "raw_events.parquet").mkdir(parents=True)
+    pd.concat(topic).to_parquet(whole / "raw_events.parquet/all.parquet", index=False)
+    for k, part in enumerate(topic[:2]):
+        part.to_parquet(parts / f"raw_events.parquet/{k}.parquet", index=False)
+    job(spark, str(parts), work, 1).count()
+    # After the run has ended, older records arrive, with some that were read before.
+    pd.concat([topic[2], topic[0][:30]]).to_parquet(parts / "raw_events.parquet/2.parquet", index=False)
+    found = job(spark, str(parts), work, 1)
+    assert_same_rows(found.collect(), job(spark, str(whole)).collect())
+    if job is jobs.event_stream_source:
+        assert found.count() == 360
 
 
 FIXTURE_FILES = [[("a", 1.0, 3, 1000), ("a", 2.0, 1, 29999), ("a", 4.0, 2, 30000), ("b", 0.5, 1, 5000)],
@@ -159,14 +175,23 @@ def write_fixture_files(spark, name, files):
 
 def test_event_time_windows_drop_late_events(spark):
     tables, _ = write_fixture_files(spark, "t-event-time", FIXTURE_FILES)
-    got = jobs.stream_event_windows(spark, tables, delay="0 seconds", max_files_per_trigger=1)
+    got = jobs.stream_event_windows(spark, tables, delay="0 seconds", max_files=1)
     windows = got.where("entity_id IS NOT NULL").select(
         "entity_id", "window_start", "total_amount", "event_type", "feature_timestamp").collect()
-    assert_same_rows(windows, [("a", 0, 3.0, 3, 29999), ("a", 30000, 4.0, 2, 30000), ("b", 0, 0.5, 1, 5000),
-                               ("a", 90000, 24.0, 2, 96000)])
+    assert_same_rows(windows, [("a", 0, 3.0, 3, 29999), ("a", 30000, 4.0, 2, 30000), ("b", 0, 0.5, 1, 5000)])
     assert got.where("entity_id IS NULL").first().dropped_late == 1
 
 
+def test_an_open_event_time_window_closes_in_a_later_run(spark):
+    tables, _ = write_fixture_files(spark, "t-event-time", FIXTURE_FILES)
+    work = new_work_dir(spark, "t-event-run")
+    jobs.stream_event_windows(spark, tables, work, delay="0 seconds", max_files=1)
+    more, _ = write_fixture_files(spark, "t-event-more", [[], [], [], [], [("a", 1.0, 1, 500_000)]])
+    shutil.copy(f"{more}/raw_events.parquet/part-4.parquet", f"{tables}/raw_events.parquet/part-9.parquet")
+    got = jobs.stream_event_windows(spark, tables, work, delay="0 seconds", max_files=1).where("window_start = 90000").collect()
+    assert [(r.entity_id, r.total_amount) for r in got] == [("a", 24.0)]
+
+
 def test_arrival_windows_and_last_write_online(spark):
     tables, base = write_fixture_files(spark, "t-arrival", FIXTURE_FILES)
     work = new_work_dir(spark, "t-arrival-run")
