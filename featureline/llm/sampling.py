@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureline.llm.storage import if_small
+
 
 def sample_per_group(rows: DataFrame, group: str, size: int) -> DataFrame:
     """At most ``size`` rows (with ``doc_id``) of each value of ``group``, the same
@@ -11,7 +13,7 @@ def sample_per_group(rows: DataFrame, group: str, size: int) -> DataFrame:
     no task receives a whole group."""
     counts = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
     turn = Window.partitionBy(group).orderBy("place", "doc_id")
-    return (rows.join(counts, group).withColumn("place", F.xxhash64("doc_id").bitwiseAND(2**40 - 1))
+    return (rows.join(if_small(counts, counts.count()), group).withColumn("place", F.xxhash64("doc_id").bitwiseAND(2**40 - 1))
             .where(F.col("place") < 2.0**40 * (2 * size + 50) / F.col("group_rows"))
             .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= size)
             .drop("turn", "place", "group_rows"))
