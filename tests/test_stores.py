@@ -97,7 +97,7 @@ def test_online_decode_lookups_and_round_trip(spark):
                            (1, 2, "user-0", 12.5, 3, 1000, True), (1, 3, "user-1", 1e7, 0, 0, True)])
     nested = {r.request_id: r.features for r in O.lookup_batch_nested(req, online).collect()}
     assert [x.entity_id for x in nested[1]] == ["user-1", "nobody", "user-0", "user-1"] and nested[2] == []
-    one = O.lookup_one(spark, online, "nobody").collect()
+    one = O.lookup_one(spark, snap, "nobody").collect()
     assert [tuple(r) for r in one] == [("nobody", 0.0, 0, 0, False)]
     amounts = [0.0, -0.0, 12.5, 100.0, 1e7, 1.25e-4, 0.001, 9999999.99, -3.0, 123456.789, 0.1 + 0.2]
     rows = spark.createDataFrame([(f"e{i}", a, 1, 5) for i, a in enumerate(amounts)], "entity_id string, "
