@@ -25,7 +25,7 @@ CHUNK_BITS = 9  # a cut every 512 bytes on average
 LEAST_CHUNK = 64
 
 # Chunks remembered by a task, in bytes of text; beyond it, it starts afresh.
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 12 << 20
 
 # A certain break seen in bytes: a space between two printable ASCII characters.
 _FIRST_BREAK = re.compile(rb"[!-~](?= [!-~])")

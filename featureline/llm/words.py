@@ -21,7 +21,7 @@ for _low, _high in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
 
 # Text is worked on in slices of about this many bytes (one longer text is one
 # slice), which bounds the memory of a task whatever its partition holds.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 15
 
 _BYTE_CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
