@@ -13,6 +13,10 @@ symbol is scored in the longest context kept. The tree learns from the distinct
 of each slice of text, since frequent words needn't be spelled. Rare bytes share
 symbols, so that a context fits into 24 bits and a table finds its node.
 
+Words have contexts, too: the word before. A word is kept as a context when what follows
+it differs from what follows any word, and its frequent successors are remembered with
+their counts. All other words follow it as often as they follow any word.
+
 The baseline gives each word its add-one smoothed share of all training words. Its
 counts cover all words; the frequent ones, few by definition, go to every task,
 and the others are joined.
@@ -41,6 +45,11 @@ SMOOTHING = 5.0
 # A word is frequent when it makes up at least this share of all words.
 FREQUENT_SHARE = 1 / 500_000
 
+# Two words in a row are remembered when they make up at least this share of all words,
+# so there are at most 1 / PAIR_SHARE such pairs.
+PAIR_SHARE = 1 / 1_000_000
+PAIR_SMOOTHING = 100.0
+
 # How often a seen and an unseen word are spelled.
 SPELLED_SEEN = 0.05
 SPELLED_UNSEEN = 0.5
@@ -49,7 +58,7 @@ SPELLED_UNSEEN = 0.5
 HELD_COUNTS = 4_000_000
 
 SPACE = 0
-WORD, GRAM = 0, 1
+WORD, GRAM, PAIR = 0, 1, 2
 END_WORD = 0
 
 
@@ -127,6 +136,40 @@ def _counts(batches):
         yield from _count_rows(kind, parts)
 
 
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each value lies in the sorted ``keys``, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def _pairs(places: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a frequent word follows another one in the same text, and a code of both.
+    ``places`` has each word's place among the frequent words, or -1."""
+    follows = places >= 0
+    follows[1:] &= places[:-1] >= 0
+    follows[first[first < len(places)]] = False
+    at = np.flatnonzero(follows)
+    return at, (places[at - 1] << 32) | places[at]
+
+
+def _pair_counts(frequent: np.ndarray):
+    def count(batches):
+        parts = []
+        for batch in batches:
+            for part in slices(batch):
+                _, _, _, first, words = _words(part.column("text"))
+                parts.append(np.unique(_pairs(_places(frequent, words), first)[1], return_counts=True))
+                if sum(len(k) for k, _ in parts) > HELD_COUNTS:
+                    parts = [_merged(parts)]
+                    if len(parts[0][0]) > HELD_COUNTS // 2:
+                        yield from _count_rows(PAIR, parts)
+                        parts = []
+        yield from _count_rows(PAIR, parts)
+    return count
+
+
 def _count_rows(kind, parts):
     if parts:
         keys, n = _merged(parts)
@@ -191,12 +234,49 @@ def train_tree(grams: DataFrame) -> SuffixTree:
     return grow([tuple(r) for r in rows])
 
 
+@dataclass
+class WordContexts:
+    """What follows frequent words. ``rest[k]`` is the weight that word k, as a context,
+    leaves to the words without context, and ``log10[k]`` the logarithm of its share.
+    ``pairs`` are the codes of remembered pairs in order, ``counts`` their counts."""
+    rest: np.ndarray
+    log10: np.ndarray
+    pairs: np.ndarray
+    counts: np.ndarray
+
+    def gain(self, places: np.ndarray, first: np.ndarray, log10: np.ndarray) -> np.ndarray:
+        """What the contexts add to the log10 probability of each word and, as every
+        word stands before a word or an end, of the ends. ``log10`` has each word's
+        own probability."""
+        gain = np.where(places >= 0, self.log10[places], 0.0) if len(self.log10) else np.zeros(len(places))
+        at, codes = _pairs(places, first)
+        known = _places(self.pairs, codes)
+        at, known = at[known >= 0], known[known >= 0]
+        gain[at] += np.log10(1 + self.counts[known] / (self.rest[places[at - 1]] * 10.0 ** log10[at]))
+        return gain
+
+
+def learn_contexts(pairs: np.ndarray, n: np.ndarray, counts: np.ndarray, total: int) -> WordContexts:
+    """Keeps the words after which other words are likelier than elsewhere. ``counts``
+    are those of the frequent words, and ``n`` those of the pairs."""
+    before, share = pairs >> 32, counts / max(total, 1)
+    sums = lambda each: np.bincount(before, each, len(counts))
+    here, usual = n / counts[before], share[pairs & 0xFFFFFFFF]
+    rest, usual_rest = np.maximum(1 - sums(here), 0), np.maximum(1 - sums(usual), 1e-12)
+    divergence = sums(here * np.log(here / usual)) + rest * np.log(np.maximum(rest, 1e-12) / usual_rest)
+    context = (np.bincount(before, minlength=len(counts)) > 0) & (divergence >= LEAST_DIVERGENCE)
+    kept = context[before]
+    weight = np.where(context, counts * rest + PAIR_SMOOTHING, 1.0)
+    return WordContexts(weight, np.where(context, np.log10(weight / (counts + PAIR_SMOOTHING)), 0.0), pairs[kept], n[kept])
+
+
 @dataclass
 class TextModel:
     """``keys`` are the hashes of frequent words in order, ``counts`` their counts. In
     training, ``total`` words were seen, ``distinct`` distinct ones, and ``once`` and
     ``twice`` tell how many of these were seen so often."""
     tree: SuffixTree
+    contexts: WordContexts
     keys: np.ndarray
     counts: np.ndarray
     total: int
@@ -233,14 +313,15 @@ def _scores(model):
             for part in slices(batch):
                 data, starts, ends, first, words = _words(part.column("text"))
                 distinct, at, place = np.unique(words, return_index=True, return_inverse=True)
-                found = np.searchsorted(model.keys, distinct)
-                found[found == len(model.keys)] = 0
-                frequent = model.keys[found] == distinct if len(model.keys) else np.zeros(len(distinct), bool)
+                found = _places(model.keys, distinct)
+                frequent = found >= 0
                 n = np.where(frequent, model.counts[found], 1) if len(model.keys) else np.ones(len(distinct))
                 spelled = 10.0 ** model.tree.spell(Spelling(data, starts[at], ends[at]), table)
                 base = np.log10((n + 1) / (model.total + model.distinct + 1))
                 own = np.log10((1 - model.unseen) * ((1 - SPELLED_SEEN) * n / max(model.total, 1) + SPELLED_SEEN * spelled))
-                sums = lambda each: np.diff(np.append(0, np.cumsum(np.where(frequent, each, 0)[place]))[first])
+                sums = lambda each: np.diff(np.append(0, np.cumsum(each))[first])
+                base, own = np.where(frequent, base, 0)[place], np.where(frequent, own, 0)[place]
+                own += model.contexts.gain(found[place], first, own)
                 rare = ~frequent[place]
                 bounds = pa.array(np.append(0, np.cumsum(rare))[first].astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
@@ -266,9 +347,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, distinct, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
                                              F.count_if(F.col("n") == 2)).first()
     frequent = words.where((F.col("n") >= FREQUENT_SHARE * total) & (F.col("n") > 1) & (F.col("key") != END_WORD)).orderBy("key").toArrow()
+    keys, known = frequent.column("key").to_numpy(), frequent.column("n").to_numpy()
     ends = F.lit((words.where(F.col("key") == END_WORD).first() or (0, 0))[1])
+    pairs = (texts(training).mapInArrow(_pair_counts(keys), "kind int, key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+             .where((F.col("n") >= PAIR_SHARE * total) & (F.col("n") > 1)).orderBy("key").toArrow())
     model = TextModel(train_tree(counts.where(F.col("kind") == GRAM).select("key", "n")),
-                      frequent.column("key").to_numpy(), frequent.column("n").to_numpy(), total, distinct, once, twice)
+                      learn_contexts(pairs.column("key").to_numpy(), pairs.column("n").to_numpy(), known, total),
+                      keys, known, total, distinct, once, twice)
 
     schema = "doc_id long, n_words long, base double, own double, rare array<long>, spelled array<float>"
     scored = stored(texts(docs).mapInArrow(_scores(model), schema).withColumn("row", F.monotonically_increasing_id()), f"{folder}/scored")

@@ -114,3 +114,16 @@ def test_next_symbols_of_every_node_add_up_to_one():
     assert len(tree.orders) == 3 and (10.0 ** tree.log10 * S.SYMBOL_SIZE).sum(axis=1) == approx(np.ones(3), rel=1e-5)
     table = tree.lookup()
     assert [tree.orders[table[c]] for c in (0, 1, 65, 64 * 65 + 2)] == [0, 1, 2, 0]
+
+
+def test_words_after_a_context_add_up_to_one():
+    counts = np.array([40, 30, 20])  # of 100 words; word 1 mostly follows word 0
+    contexts = S.learn_contexts(np.array([1, (1 << 32) | 2, 2 << 32]), np.array([30, 6, 8]), counts, 100)
+    assert 1 in contexts.pairs and contexts.log10[0] < 0
+    own = np.log10(counts / 100)
+    after = [own[w] + contexts.gain(np.array([0, w]), np.array([0, 2]), np.array([own[0], own[w]]))[1] for w in range(3)]
+    # The gain of a word holds what it adds as the context of the next one, which isn't meant here.
+    after = 10.0 ** (np.array(after) - contexts.log10 + contexts.log10[0])
+    assert after.sum() + 0.1 * 10.0 ** contexts.log10[0] == approx(1)
+    apart = contexts.gain(np.array([0, 1]), np.array([0, 1, 2]), own[:2])
+    assert apart == approx(contexts.log10[:2])
