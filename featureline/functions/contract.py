@@ -61,12 +61,25 @@ def is_numeric_kind(kind: Column) -> Column:
     return (kind == "BIGINT") | (kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL")
 
 
-def with_fields(records: DataFrame, value_col: str = "value") -> DataFrame:
+def _field(name: str) -> Column:
+    return F.try_variant_get(F.col(PARSED), "$." + name, "variant")
+
+
+def amount_missing() -> Column:
+    """True when the payload has no amount, or a null one."""
+    return _field(FIELD_AMOUNT).isNull() | F.is_variant_null(_field(FIELD_AMOUNT))
+
+
+def with_fields(records: DataFrame, value_col: str = "value", renamed_amount: str | None = None) -> DataFrame:
     """Adds the parsed payload, each contract field as a VARIANT (``_x_<f>``,
     null when absent or when the payload is not an object) and its literal type
-    (``_k_<f>``), plus the typed values the rules need (``_t_<f>``)."""
+    (``_k_<f>``), plus the typed values the rules need (``_t_<f>``). The field
+    ``renamed_amount`` stands in for a missing amount."""
     p = records.withColumn(PARSED, parse(F.col(value_col)))
-    p = p.select("*", *[F.try_variant_get(F.col(PARSED), "$." + f, "variant").alias("_x_" + f) for f in FIELDS])
+    fields = {f: _field(f) for f in FIELDS}
+    if renamed_amount:
+        fields[FIELD_AMOUNT] = F.when(amount_missing(), _field(renamed_amount)).otherwise(fields[FIELD_AMOUNT])
+    p = p.select("*", *[x.alias("_x_" + f) for f, x in fields.items()])
     p = p.select("*", *[F.schema_of_variant(_x(f)).alias("_k_" + f) for f in FIELDS])
     int_t = {f: F.when(_k(f) == "BIGINT", F.try_variant_get(_x(f), "$", "int")) for f in (FIELD_VERSION, FIELD_EVENT_TYPE)}
     return p.select(
@@ -143,7 +156,7 @@ def decoded_fields() -> list[Column]:
     ]
 
 
-def outcome(records: DataFrame, columns: list[Column], keep: list[str]) -> DataFrame:
+def outcome(records: DataFrame, columns: list[Column], keep: list[str], renamed_amount: str | None = None) -> DataFrame:
     """``keep`` columns of ``records`` plus ``columns`` computed from the
     extracted contract fields.
 
@@ -153,5 +166,5 @@ def outcome(records: DataFrame, columns: list[Column], keep: list[str]) -> DataF
     text, parsing each payload once per rule; filters are not pushed below a
     generator's output, so the parse and field extraction run once per record.
     """
-    p = with_fields(records)
+    p = with_fields(records, renamed_amount=renamed_amount)
     return p.select(*keep, F.inline(F.array(F.struct(*columns))))

@@ -40,10 +40,9 @@ def fit(train: DataFrame, feature_cols=FEATURE_COLS) -> PipelineModel:
     return Pipeline(stages=[assembler, lr]).fit(train.where("label IS NOT NULL"))
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``label_id``, ``label`` and ``score``, the modelled probability of label 1."""
-    return model.transform(rows).select("label_id", "label",
-                                        vector_to_array("probability")[1].alias("score"))
+def score(model: PipelineModel, rows: DataFrame, keep=("label_id", "label")) -> DataFrame:
+    """The ``keep`` columns and ``score``, the modelled probability of label 1."""
+    return model.transform(rows).select(*keep, vector_to_array("probability")[1].alias("score"))
 
 
 def auc(scored: DataFrame) -> float:

@@ -50,6 +50,14 @@ def checked(records: DataFrame) -> DataFrame:
                      keep=records.columns)
 
 
+def checked_with_renamed_amount(records: DataFrame, renamed: str) -> DataFrame:
+    """As :func:`checked`, with the field ``renamed`` taken for a missing amount.
+    ``recovered`` marks records that are valid only thanks to it."""
+    reason = C.reason(F.col("value"))
+    return C.outcome(records, [reason.alias("reason"), *C.decoded_fields(), (reason.isNull() & C.amount_missing()).alias("recovered")],
+                     keep=records.columns, renamed_amount=renamed)
+
+
 def validate(records: DataFrame) -> DataFrame:
     """Record id and the first failing contract rule (null when valid)."""
     return C.outcome(records, [C.reason(F.col("value")).alias("reason")],

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 SIGNIFICANT_BITS = 12
 
 
-def _value_bucket(v: Column) -> Column:
+def value_bucket(v: Column) -> Column:
     """A non-decreasing function of the integer ``v`` naming its bucket."""
     a = F.abs(v)
     shift = F.greatest(F.lit(0), F.length(F.bin(a)) - SIGNIFICANT_BITS)
@@ -50,7 +50,7 @@ def nearest_rank(df: DataFrame, by, value: str, ps=(50, 99)) -> DataFrame:
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("bigint").alias("_v"))
     # 1. Distinct values with their multiplicity.
     vc = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")) \
-        .withColumn("_bk", _value_bucket(F.col("_v")))
+        .withColumn("_bk", value_bucket(F.col("_v")))
     # 2. Bucket counts, accumulated in value order within each group.
     bc = vc.groupBy(*by, "_bk").agg(F.sum("_c").alias("_bc"), F.max("_v").alias("_bmax"))
     grp = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))

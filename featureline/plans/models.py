@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.ml import models as M
-from featureline.plans import training
+from featureline.plans import serving, training
 
 
 def label_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,6 +16,14 @@ def label_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("label_id", "score")
 
 
+def online_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every entity of the online store with the features it is served now, by
+    a model of the as-of training rows whose labels are not held out."""
+    rows = M.trainable(training.asof_join(spark, tables_dir))
+    model = M.fit(rows.where(~M.is_holdout(F.col("label_id"))))
+    return M.score(model, serving.online_store(spark, tables_dir), keep=("entity_id", "total_amount", "event_type"))
+
+
 def leakage_model_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much a model built on naive latest-value features overstates itself.
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from featureline.operators import asof as A
 from featureline.operators import online as O
 from featureline.operators import windows as W
-from featureline.plans import common
+from featureline.operators.skew import distribution_distance
+from featureline.plans import common, training
 from featureline.schemas import ONLINE_SNAPSHOT, WINDOW_MS
 from featureline.session import new_work_dir
 from featureline.sources import snapshots as S
@@ -40,6 +41,31 @@ def online_refresh(spark: SparkSession, tables_dir: str, root: str | None = None
     return S.read_snapshot(spark, root, ONLINE_SNAPSHOT)
 
 
+SNAPSHOT_TIME_MS = 1_711_843_200_000  # 2024-03-31 00:00:00 UTC
+
+
+def online_refresh_incremental(spark: SparkSession, tables_dir: str, since_ms: int = SNAPSHOT_TIME_MS,
+                               root: str | None = None) -> DataFrame:
+    """Rebuilds the rows of entities whose history changed at or after ``since_ms``,
+    the time of the store's last snapshot; returns the whole store.
+
+    Only these rows are written, under ``root``; readers lay them over the snapshot
+    once they are complete. An entity whose history is gone loses its row."""
+    root = root or new_work_dir(spark, "online-changes")
+    log = read_table(spark, tables_dir, "history_changes")
+    changed = log.where(F.col("committed_at") >= F.timestamp_millis(F.lit(since_ms))).select("entity_id").distinct()
+    S.write_snapshot(spark, O.refreshed_rows(changed, common.history(spark, tables_dir)), root)
+    return O.overlay(read_table(spark, tables_dir, "online_snapshot"), S.read_snapshot(spark, root, ONLINE_SNAPSHOT))
+
+
+def training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the features served to lookup requests differ from those of the matched
+    training rows: per feature both means and the greatest distance between the shares
+    of rows up to any value."""
+    trained = training.asof_join(spark, tables_dir).where(F.col("feature_timestamp").isNotNull())
+    return distribution_distance(trained, lookup_batch(spark, tables_dir), ["total_amount", "event_type"])
+
+
 UPSERT_BATCH_DATE = "2024-03-30"
 
 

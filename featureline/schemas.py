@@ -72,6 +72,14 @@ LATENCY_SAMPLES = T.StructType([
     T.StructField("latency_ns", T.LongType()),
 ])
 
+HISTORY_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("entity_id", T.StringType()),
+    T.StructField("feature_timestamp", T.LongType()),
+])
+
 TABLE_SCHEMAS = {
     "raw_events": RAW_RECORD,
     "feature_history": FEATURE_HISTORY,
@@ -79,4 +87,5 @@ TABLE_SCHEMAS = {
     "online_snapshot": ONLINE_SNAPSHOT,
     "lookup_requests": LOOKUP_REQUESTS,
     "latency_samples": LATENCY_SAMPLES,
+    "history_changes": HISTORY_CHANGES,
 }
