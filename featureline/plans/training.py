@@ -68,7 +68,7 @@ def training_write(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 
 def leakage_audit_rows(labels: DataFrame, history: DataFrame) -> DataFrame:
-    """Per label: as-of value, newest value, whether the newest would leak, and whether a later row exists."""
+    """Per label: as-of value, newest value, whether the newest would leak, whether a later row exists, and the as-of row's time."""
     asof = A.asof_join(labels.select("label_id", "entity_id", "label_ts"), _features(history))
     latest = A.latest_per_entity(history, keep=()).select(
         "entity_id", F.col("total_amount").alias("naive_value"), F.col("feature_timestamp").alias("_latest_ts"))
@@ -77,13 +77,13 @@ def leakage_audit_rows(labels: DataFrame, history: DataFrame) -> DataFrame:
     clean = a.isNotNull() & n.isNotNull() & ~F.isnan(a) & ~F.isnan(n) & (a == n)
     return j.select("label_id", "entity_id", "label_ts", a.alias("asof_value"), "naive_value",
                     (~F.coalesce(clean, F.lit(False))).alias("leaked"),
-                    F.coalesce(F.col("_latest_ts") > F.col("label_ts"), F.lit(False)).alias("future_row"))
+                    F.coalesce(F.col("_latest_ts") > F.col("label_ts"), F.lit(False)).alias("future_row"), "feature_timestamp")
 
 
 def leakage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label: the as-of value, the naive latest value, and whether the
     latest value would leak the future."""
-    return leakage_audit_rows(common.outcomes(spark, tables_dir), common.history(spark, tables_dir))
+    return leakage_audit_rows(common.outcomes(spark, tables_dir), common.history(spark, tables_dir)).drop("feature_timestamp")
 
 
 def leakage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,15 +130,16 @@ def label_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     have no day and are left out."""
     from featureline.functions.timeutil import utc_date
 
-    audit = leakage_audit(spark, tables_dir).where(F.col("label_ts").isNotNull()) \
-        .withColumn("day", utc_date(F.col("label_ts")))
+    # Stored, because both the counts and the median read the joined labels.
+    folder = new_work_dir(spark, "label-coverage")
+    (leakage_audit_rows(common.outcomes(spark, tables_dir), common.history(spark, tables_dir)).where(F.col("label_ts").isNotNull())
+     .select(utc_date(F.col("label_ts")).alias("day"), "asof_value", "leaked", (F.col("label_ts") - F.col("feature_timestamp")).alias("age_ms"))
+     .write.parquet(folder))
+    audit = spark.read.parquet(folder)
     counts = audit.groupBy("day").agg(F.count(F.lit(1)).alias("labels"),
                                       F.count("asof_value").alias("matched"),
                                       F.count(F.when(F.col("leaked"), 1)).alias("leaked"))
-    ages = asof_join(spark, tables_dir).where(F.col("feature_timestamp").isNotNull()) \
-        .select(utc_date(F.col("label_ts")).alias("day"),
-                (F.col("label_ts") - F.col("feature_timestamp")).alias("age_ms"))
-    median = nearest_rank(ages, ["day"], "age_ms", ps=(50,)).select("day", F.col("p50").alias("p50_age_ms"))
+    median = nearest_rank(audit, ["day"], "age_ms", ps=(50,)).select("day", F.col("p50").alias("p50_age_ms"))
     return counts.join(median, "day", "left").select("day", "labels", "matched", "leaked", "p50_age_ms")
 
 

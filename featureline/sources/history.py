@@ -18,6 +18,11 @@ from featureline.schemas import FEATURE_HISTORY, FEATURE_RECORD
 
 _FEATURE_COLS = [f.name for f in FEATURE_RECORD.fields]
 
+# Streamed windows are stored with their start. A rewrite keeps it, and each row's
+# commit, by which readers find the newest result of a window.
+_WINDOW_START = T.StructField("window_start", T.LongType())
+_STORED = T.StructType(FEATURE_RECORD.fields + [_WINDOW_START, T.StructField("commit", T.StringType())])
+
 # How many date folders are replaced at the same time.
 REWRITE_PARALLELISM = 8
 
@@ -78,7 +83,11 @@ def read(spark: SparkSession, root: str, until=None, with_commit: bool = False,
     return df.select(*cols)
 
 
-def _rewrite_dates(spark: SparkSession, content: DataFrame, root: str, staging: str, commit_id: str) -> list:
+def _read_stored(spark: SparkSession, root: str) -> DataFrame:
+    return read(spark, root, with_commit=True, extra=((_WINDOW_START.name, _WINDOW_START.dataType),))
+
+
+def _rewrite_dates(spark: SparkSession, content: DataFrame, root: str, staging: str) -> list:
     """Make ``content`` the complete content of every date it covers.
 
     The new rows are first written to ``staging`` (one distributed job), so the
@@ -87,14 +96,13 @@ def _rewrite_dates(spark: SparkSession, content: DataFrame, root: str, staging:
     time; dates not covered are untouched. Returns the replaced dates.
     """
     staging = f"{staging.rstrip('/')}/rows"
-    content.select(*_FEATURE_COLS, "date").write.mode("errorifexists").partitionBy("date").parquet(staging)
+    content.select(*_STORED.names, "date").write.mode("errorifexists").partitionBy("date").parquet(staging)
     staged = spark.read.schema(FEATURE_HISTORY).parquet(staging)
     # One row per calendar day: bounded by the history's span, not its size.
     dates = sorted(r[0] for r in staged.select("date").distinct().collect())
 
     def replace(d):
-        part = (spark.read.schema(FEATURE_RECORD).parquet(f"{staging}/date={d.isoformat()}")
-                .withColumn("commit", F.lit(commit_id)))
+        part = spark.read.schema(_STORED).parquet(f"{staging}/date={d.isoformat()}")
         (part.write.mode("overwrite").option("compression", "snappy")
              .partitionBy("commit").parquet(f"{root.rstrip('/')}/date={d.isoformat()}"))
 
@@ -106,15 +114,14 @@ def _rewrite_dates(spark: SparkSession, content: DataFrame, root: str, staging:
 
 
 def compact(spark: SparkSession, root: str, staging: str) -> list:
-    """Drop exact duplicate rows (all five columns equal, floats compared
-    exactly), rewriting only the date partitions that hold duplicates. Rows
+    """Drop exact duplicate rows (all columns equal, floats compared
+    exactly; the newest commit's row stays), rewriting only the date partitions that hold duplicates. Rows
     that share entity and time but differ in a value are all kept. Returns the
     rewritten dates."""
-    h = read(spark, root)
-    dup_dates = (h.groupBy(*_FEATURE_COLS, "date").count()
-                 .where(F.col("count") > 1).select("date").distinct())
-    content = h.join(dup_dates, "date", "left_semi").distinct()
-    return _rewrite_dates(spark, content, root, staging, "compacted-" + new_commit_id())
+    rows = (_read_stored(spark, root).groupBy(*_FEATURE_COLS, _WINDOW_START.name, "date")
+            .agg(F.max("commit").alias("commit"), F.count("*").alias("copies")))
+    repeated = rows.where("copies > 1").select("date").distinct()
+    return _rewrite_dates(spark, rows.join(repeated, "date", "left_semi"), root, staging)
 
 
 def merge_windows(spark: SparkSession, root: str, windows: DataFrame, staging: str,
@@ -129,9 +136,10 @@ def merge_windows(spark: SparkSession, root: str, windows: DataFrame, staging: s
 
     new = win(as_feature_records(windows)).withColumn("date", utc_date(F.col("feature_timestamp")))
     keys = new.select("entity_id", "_w")
-    h = win(read(spark, root))
+    h = win(_read_stored(spark, root))
     replaced_dates = h.join(keys, ["entity_id", "_w"], "left_semi").select("date")
     affected = replaced_dates.unionByName(new.select("date")).distinct()
     kept = h.join(keys, ["entity_id", "_w"], "left_anti").join(affected, "date", "left_semi")
-    content = kept.select(*_FEATURE_COLS, "date").unionByName(new.select(*_FEATURE_COLS, "date"))
-    return _rewrite_dates(spark, content, root, staging, "merged-" + new_commit_id())
+    added = new.select(*_FEATURE_COLS, "date", F.lit(None).cast("long").alias(_WINDOW_START.name),
+                       F.lit("merged-" + new_commit_id()).alias("commit"))
+    return _rewrite_dates(spark, kept.select(added.columns).unionByName(added), root, staging)

@@ -59,3 +59,13 @@ def test_label_model_beats_chance_on_held_out_labels(spark):
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert M.auc(test) >= 0.75
     assert scored.where(F.pmod("label_id", F.lit(5)) != 0).count() == 0
+
+
+def test_a_model_of_leaked_values_overstates_itself(spark):
+    # The newest value equals the label; the as-of value says nothing.
+    schema = "label_id long, label double, total_amount double, event_type double"
+    naive = spark.createDataFrame([(k, float(k % 2), float(k % 2), 1.0) for k in range(60)], schema)
+    asof = spark.createDataFrame([(k, float(k % 2), 3.0, 1.0) for k in range(50)], schema)
+    rows = {(r.trained_on, r.evaluated_on): r for r in models.model_gap(asof, naive).collect()}
+    assert {k: r.test_auc for k, r in rows.items()} == {("asof", "asof"): 0.5, ("naive_latest", "naive_latest"): 1.0, ("naive_latest", "asof"): 0.5}
+    assert all((r.train_rows, r.test_rows, r.overstatement) == (40, 10, 0.5) for r in rows.values())

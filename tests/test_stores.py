@@ -10,6 +10,7 @@ from featureline.schemas import ONLINE_SNAPSHOT
 from featureline.session import new_work_dir
 from featureline.sources import history as H
 from featureline.sources import snapshots as S
+from featureline.streaming.jobs import streamed_history
 from tests.conftest import assert_same_rows, data_dir
 
 REC = "entity_id string, total_amount double, event_type int, feature_timestamp bigint"
@@ -73,6 +74,19 @@ def test_compaction_and_late_merge_laws(spark):
     assert merged.count() == kept.count() + windows.count()
 
 
+def test_rewrites_keep_streamed_windows(spark):
+    root = new_work_dir(spark, "t-streamed")
+    windows = lambda *rows: spark.createDataFrame(rows, REC + ", window_start bigint")
+    H.write(windows(("a", 1.0, 1, 10, 0), ("a", 1.0, 1, 10, 30_000), ("b", 5.0, 1, 10, 0)), root, "batch-1", extra=("window_start",))
+    H.write(windows(("a", 1.0, 1, 10, 0), ("b", 6.0, 1, 10, 0)), root, "batch-2", extra=("window_start",))
+    before = streamed_history(spark, root).collect()
+    H.compact(spark, root, new_work_dir(spark, "t-staging"))
+    assert H.read(spark, root).count() == 4
+    assert_same_rows(streamed_history(spark, root).collect(), before)
+    H.merge_windows(spark, root, spark.createDataFrame([("c", 2.0, 1, 20)], REC), new_work_dir(spark, "t-staging"), 30_000)
+    assert_same_rows(streamed_history(spark, root).where("entity_id != 'c'").collect(), before)
+
+
 def test_snapshots_read_newest_complete(spark):
     root = new_work_dir(spark, "t-online")
     assert S.read_snapshot(spark, root, ONLINE_SNAPSHOT).count() == 0
