@@ -125,10 +125,27 @@ def _start(rows: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(embedding, filters, np.zeros(n, np.float32), np.full(n, 0.1, np.float32))
 
 
+def _all_clean() -> ToxicityModel:
+    """Calls every text clean, for want of examples of what is toxic and what isn't."""
+    model = _start([], np.empty(0))
+    model.output[:] = 0
+    model.output_bias = -10.0
+    return model
+
+
 def fit(rows: list[np.ndarray], languages: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Trains on the embedding rows of whole texts. Every fifth text is left out to set the thresholds."""
-    model = _start([r for i, r in enumerate(rows) if i % 5], toxic[np.arange(len(rows)) % 5 > 0])
-    used = np.array([i for i, r in enumerate(rows) if i % 5 and len(r)], int)
+    """Trains on the embedding rows of whole texts. Every fifth text is left out to set the
+    thresholds, unless the others are all toxic or all clean. Without both kinds there is
+    nothing to learn, and the model calls every text clean."""
+    some = np.array([len(r) > 0 for r in rows], bool)
+    both = lambda chosen: 0 < toxic[chosen].sum() < chosen.sum()
+    if not both(some):
+        return _all_clean()
+    learned = np.arange(len(rows)) % 5 > 0
+    if not both(learned & some):
+        learned[:] = True
+    model = _start([r for r, own in zip(rows, learned) if own], toxic[learned])
+    used = np.flatnonzero(learned & some)
     parts = [model.embedding, *model.filters.values(), model.filter_bias, model.output]
     power = [np.full(p.shape, 1e-2, np.float32) for p in parts]
     bias_power, rng = 1e-2, np.random.default_rng(4)
@@ -137,7 +154,7 @@ def fit(rows: list[np.ndarray], languages: np.ndarray, toxic: np.ndarray) -> Tox
         power[k][at] += gradient * gradient
         parts[k][at] -= LEARNING_RATE * gradient / np.sqrt(power[k][at])
 
-    for _ in range(max(EPOCHS, LEAST_STEPS * BATCH // len(used)) if len(used) else 0):
+    for _ in range(max(EPOCHS, LEAST_STEPS * BATCH // len(used))):
         for batch in np.array_split(rng.permutation(used), max(1, len(used) // BATCH)):
             grown = [np.zeros_like(p) for p in parts[1:]]
             bias_gradient, touched, pulls = 0.0, [], []
