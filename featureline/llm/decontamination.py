@@ -21,6 +21,9 @@ from featureline.llm.words import ALNUM, slices, word_hashes
 
 WINDOW_WORDS = 10
 
+# How far the words of a changed passage may stand from their places.
+NEAR_WORDS = 3
+
 # Benchmark words (8 bytes each) sent to every executor at once. A larger
 # benchmark is searched in several passes over the index.
 PASS_WORDS = 4_000_000
@@ -77,8 +80,8 @@ class Phrases:
 def _search(phrases: Phrases, first_word: np.ndarray, words: np.ndarray, first_place: np.ndarray,
             places: np.ndarray, slop: int):
     """Yields (window, starts, near) for every window found in one segment:
-    where it stands exactly, and where its words stand within ``slop`` words of
-    their places."""
+    where it stands exactly, and the documents (by their place in the segment)
+    in which all its words stand within ``slop`` words of their places."""
     at = np.minimum(np.searchsorted(words, phrases.words), max(len(words) - 1, 0))
     here = words[at] == phrases.words if len(words) else np.zeros(len(phrases.words), bool)
     counts = np.zeros(len(here), np.int64)
@@ -87,25 +90,31 @@ def _search(phrases: Phrases, first_word: np.ndarray, words: np.ndarray, first_p
     used = np.arange(WINDOW_WORDS) < lengths[:, None]
     each = np.where(used, counts[phrases.windows], np.iinfo(np.int64).max)
     for window in np.flatnonzero(each.min(axis=1) > 0):
-        starts = near = None
+        starts = None
         for offset in np.argsort(each[window], kind="stable")[:lengths[window]]:
             term = at[phrases.windows[window, offset]]
             moved = places[first_place[term]:first_place[term + 1]] - offset
             if starts is None:
                 starts = near = moved
+                doc = np.searchsorted(first_word, near + offset, "right") - 1 if slop else None
                 continue
-            next_one = np.minimum(np.searchsorted(moved, starts), len(moved) - 1)
-            starts = starts[moved[next_one] == starts]
+            if len(starts):
+                next_one = np.minimum(np.searchsorted(moved, starts), len(moved) - 1)
+                starts = starts[moved[next_one] == starts]
             if slop:
-                after = np.minimum(np.searchsorted(moved, near - slop), len(moved) - 1)
-                near = near[np.abs(moved[after] - near) <= slop]
-            if not len(starts) and not (slop and len(near)):
+                # The nearest place that is allowed and in the document of the rarest word.
+                low = np.maximum(near - slop, first_word[doc] - offset)
+                high = np.minimum(near + slop, first_word[doc + 1] - 1 - offset)
+                after = np.searchsorted(moved, low)
+                found = (after < len(moved)) & (moved[np.minimum(after, len(moved) - 1)] <= high)
+                near, doc = near[found], doc[found]
+            if not len(near if slop else starts):
                 break
         else:
             # All words must lie in one document.
             last = starts + lengths[window] - 1
             inside = (starts >= 0) & (np.searchsorted(first_word, starts, "right") == np.searchsorted(first_word, last, "right"))
-            yield window, starts[inside], near[near >= 0] if slop else near[:0]
+            yield window, starts[inside], np.unique(doc) if slop else near[:0]
 
 
 def _matches(phrases, slop):
@@ -121,7 +130,7 @@ def _matches(phrases, slop):
                     for start, doc in zip(starts, np.searchsorted(first_word, starts, "right") - 1):
                         items[doc].add(item)
                         hits[doc].append(start - first_word[doc] + np.arange(phrases.lengths[window]))
-                    for doc in np.searchsorted(first_word, near, "right") - 1:
+                    for doc in near:
                         near_items[doc].add(item)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column("segment")[k].as_py()] * n, pa.int64()), pa.array(range(n), pa.int32()),
@@ -136,8 +145,8 @@ def _matches(phrases, slop):
 def search(index: DataFrame, benchmark: DataFrame, slop: int = 0) -> DataFrame:
     """For every document of the index: ``doc_id``, ``n_words``, ``items`` (ids, as
     text, of benchmark items with a window in it), ``hits`` (places of its words
-    inside such windows) and ``near_items`` (items whose window words all stand
-    within ``slop`` words of their places).
+    inside such windows) and ``near_items`` (items of which all words of a window
+    stand within ``slop`` words of their places; none without ``slop``).
 
     ``benchmark`` has ``item_id`` and ``text``; items without words match nothing.
     """
@@ -163,17 +172,19 @@ def _one_pass(index: DataFrame, items: list[tuple[str, str]], slop: int) -> Data
     return index.mapInArrow(_matches(phrases, slop), _FOUND)
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, slop: int = 0) -> DataFrame:
     """One row per row of ``docs``: ``n_words``, ``n_hit`` (words inside benchmark
     windows), ``n_items``, ``items_sha256`` (of the item ids, sorted as text and
-    joined by commas) and ``contaminated``. A null text has no words."""
+    joined by commas), ``contaminated`` and ``near_items`` (ids of items that are only
+    found with words up to ``slop`` words off their places). A null text has no words."""
     index = build_index(docs, f"{work_folder(docs.sparkSession, 'positional-index')}/segments")
-    found = search(index, benchmark)
+    found = search(index, benchmark, slop)
     return found.select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+        F.array_except("near_items", "items").alias("near_items"))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages of the benchmark table in every document of a tables folder."""
-    return contaminated_documents(corpus_table(spark, tables_dir), corpus_table(spark, tables_dir, "benchmark"))
+    """Passages of the benchmark table, exact and changed ones, in every document of a tables folder."""
+    return contaminated_documents(corpus_table(spark, tables_dir), corpus_table(spark, tables_dir, "benchmark"), NEAR_WORDS)

@@ -56,3 +56,14 @@ def test_proximity_finds_a_phrase_with_a_word_put_in(spark, tmp_path):
     index = D.build_index(documents(spark, [phrase.replace("five", "five more"), phrase, "one two three"]), f"{tmp_path}/index")
     found = by_id(D.search(index, spark.createDataFrame([(7, phrase)], "item_id long, text string"), slop=2), "items", "near_items")
     assert found == {0: ([], ["7"]), 1: (["7"], ["7"]), 2: ([], [])}
+
+
+def test_near_matches_are_reported_and_lie_in_one_document(spark, tmp_path):
+    words = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen".split(" ")
+    changed = [w for k, word in enumerate(words) for w in ([word, "more"] if k % 6 == 5 else [word])]
+    moved = words[1:4] + words[:1] + words[4:10]
+    texts = [" ".join(changed), " ".join(words), " ".join(words[:5]), " ".join(words[5:9]), " ".join(moved)]
+    spark.createDataFrame([(7, " ".join(words))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents(spark, texts).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(D.benchmark_leaks(spark, str(tmp_path)), "contaminated", "near_items")
+    assert found == {0: (False, ["7"]), 1: (True, []), 2: (False, []), 3: (False, []), 4: (False, ["7"])}
