@@ -1,10 +1,12 @@
 """License notices in documents: phrases, and a set-similarity join with notice templates.
 
 Two searches run on built-in SQL functions alone. Phrases are found at every
-place where their words stand consecutively. Templates are short license notices:
-a line of a document carries one when it holds at least ``CONTAINMENT`` of the
-template's distinct words. The join finds all such lines without comparing each
-line with each template:
+place where their words stand consecutively. Templates are short license notices,
+which may be wrapped: a document carries one where at least ``CONTAINMENT`` of the
+template's distinct words stand close together, on one line or several. Documents are
+cut into overlapping runs of words, so that each notice lies in one of them as a whole.
+The join finds all runs (or lines) that hold a template without comparing each one
+with each template:
 
 * words are ordered from the rarest in the whole corpus;
 * of a template with n words, k of them needed, one of its n - k + 1 rarest words
@@ -12,10 +14,13 @@ line with each template:
 * a line needs k template words (length filter), and enough of them must be left
   behind the shared word in both lists (positional filter);
 * what passes is checked on all words.
+
+In a run that holds a template, the shortest spans with enough of its words are notices.
 """
 
 import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +45,11 @@ TEMPLATES = [
 ]
 CONTAINMENT = 0.9
 
+# A notice spans at most this many times the words of the longest template, and a run
+# has the beginnings of notices in this many times such a span.
+SPREAD = 2
+RUN_SPANS = 8
+
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -78,17 +88,39 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
             .drop("words"))
 
 
-def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containment: float = CONTAINMENT) -> DataFrame:
-    """Every line of ``docs`` (``doc_key``, ``text``) that holds the share
-    ``containment`` of a template's words: ``doc_key``, ``line`` (from 0),
-    ``label``, how many words are ``shared`` and the share ``contained`` (of the
-    best template of that label)."""
+def lines(docs: DataFrame) -> DataFrame:
+    """The words of each line of ``docs`` (``doc_key``, ``text``)."""
+    return (docs.select("doc_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+            .select("doc_key", "line", words_of("content").alias("words")))
+
+
+def word_runs(span: int) -> Callable[[DataFrame], DataFrame]:
+    """Cuts texts into runs of words, whatever their lines. Each run has ``span`` words
+    before the part where its own notices begin, and two spans behind it: one for the
+    notice, and one for a longer notice around it."""
+    def cut(docs: DataFrame) -> DataFrame:
+        step = RUN_SPANS * span
+        runs = F.expr(f"transform(sequence(0, greatest(size(words) - 1, 0) div {step}), "
+                      f"k -> slice(words, greatest(int(k) * {step} - {span}, 0) + 1, {step + 2 * span} + if(k = 0, 0, {span})))")
+        return (docs.select("doc_key", words_of("text").alias("words"))
+                .select("doc_key", F.posexplode(runs).alias("line", "words")))
+    return cut
+
+
+def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containment: float = CONTAINMENT,
+                     blocks: Callable[[DataFrame], DataFrame] = lines) -> DataFrame:
+    """Every line of ``docs`` (``doc_key``, ``text``), or other block that ``blocks``
+    makes, that holds the share ``containment`` of a template's words: ``doc_key``,
+    ``line`` (from 0), ``label``, how many words are ``shared`` and the share
+    ``contained`` (of the best template of that label), the block's ``words`` and the
+    ``held`` templates, each with the number of words ``needed``."""
     spark = docs.sparkSession
     sets = [(label, sorted(set(_words(text)))) for label, text in templates]
     vocabulary = sorted({w for _, ws in sets for w in ws})
     if not vocabulary:
         return docs.select("doc_key", F.lit(0).alias("line"), F.lit("").alias("label"),
-                           F.lit(0).alias("shared"), F.lit(0.0).alias("contained")).limit(0)
+                           F.lit(0).alias("shared"), F.lit(0.0).alias("contained"), words_of("text").alias("words"),
+                           F.expr("array(struct(0 AS needed, array('') AS template))").alias("held")).limit(0)
     known = F.array(*map(F.lit, vocabulary))
     # One row for each word of the templates at most.
     counts = dict(docs.select(F.explode(F.array_intersect(known, words_of("text"))).alias("w")).groupBy("w").count().collect())
@@ -103,17 +135,45 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containm
     index = spark.createDataFrame(prefixes, "word string, place int, needed int, label string, template array<string>")
 
     ordered = F.array(*map(F.lit, by_rarity))
-    lines = (docs.select("doc_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-             .select("doc_key", "line", F.array_intersect(ordered, words_of("content")).alias("own"))
+    owned = (blocks(docs).select("doc_key", "line", "words", F.array_intersect(ordered, "words").alias("own"))
              .where(F.size("own") >= least))
-    posted = lines.select("*", F.posexplode(F.expr(f"slice(own, 1, size(own) - {least - 1})")).alias("own_place", "word"))
+    posted = owned.select("*", F.posexplode(F.expr(f"slice(own, 1, size(own) - {least - 1})")).alias("own_place", "word"))
     # The index has a few rows for each template, whatever the size of the corpus.
     return (posted.join(F.broadcast(index), "word")
             .where("size(own) >= needed AND least(size(own) - own_place, size(template) - place) + least(own_place, place) >= needed")
             .withColumn("shared", F.size(F.array_intersect("template", "own")))
             .where("shared >= needed")
             .groupBy("doc_key", "line", "label")
-            .agg(F.max("shared").alias("shared"), F.max(F.expr("shared / size(template)")).alias("contained")))
+            .agg(F.max("shared").alias("shared"), F.max(F.expr("shared / size(template)")).alias("contained"),
+                 F.first("words").alias("words"), F.collect_set(F.struct("needed", "template")).alias("held")))
+
+
+def notices(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
+    """The notices of each run of ``docs`` (``doc_key``, ``text``) that has any:
+    ``doc_key``, ``begun`` (those that begin in the run's own part) and ``found`` (all that
+    can be seen in it), arrays of ``label``, ``start`` and ``stop`` (the first
+    and last word, from 1), the ``own`` words of the template in between, their share
+    ``contained``, the ``template`` and how many words of it may be ``missing``."""
+    span = SPREAD * max((len(_words(text)) for _, text in templates), default=1)
+    step = RUN_SPANS * span
+    # For each template word as the last one, how far back each of the words stands.
+    tails = f"""transform(filter(sequence(1, size(words)), j -> array_contains(template, words[j - 1])),
+                          j -> struct(j AS stop, reverse(slice(words, greatest(j - {span - 1}, 1), least(j, {span}))) AS tail))"""
+    spans = """filter(transform(tails, x -> struct(x.stop - int(get(array_sort(filter(
+                   transform(template, w -> array_position(x.tail, w)), d -> d > 0)), needed - 1)) + 1 AS start, x.stop AS stop)),
+                   x -> x.start IS NOT NULL)"""
+    # A later start means that no shorter span lies inside.
+    shortest = "filter(spans, (x, i) -> i = 0 OR spans[greatest(i - 1, 0)].start < x.start)"
+    held = (template_matches(docs, templates, blocks=word_runs(span))
+            .select("doc_key", "line", "label", "words", F.inline("held"))
+            .withColumn("tails", F.expr(tails)).withColumn("spans", F.expr(spans))
+            .select("doc_key", "line", "label", "words", "needed", "template", F.inline(F.expr(shortest)))
+            .withColumn("own", F.expr("array_intersect(template, slice(words, start, stop - start + 1))")))
+    return (held.groupBy("doc_key", "line")
+            .agg(F.collect_list(F.expr("""struct(label, start, stop, own, size(own) / size(template) AS contained,
+                                                 template, size(template) - needed AS missing)""")).alias("found"))
+            .withColumn("lead", F.expr(f"if(line = 0, 0, {span})"))
+            .select("doc_key", "found", F.expr(f"filter(found, x -> x.start > lead AND x.start <= lead + {step})").alias("begun")))
 
 
 def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -122,16 +182,15 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell about phrases
     (null or empty where there are none), ``labels`` has those of templates too, and
     ``score`` is 1 where a phrase stands, else the largest share of a template that a
-    line holds, or 0. A null text has no words. Equal rows get equal results.
+    notice holds, or 0. A null text has no words. Equal rows get equal results.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = texts.withColumn("doc_key", F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64("text").alias("text")))
-    # A notice may hold all words of a shorter one of another license, so the
-    # templates that share most words name a line's license.
-    lines = (template_matches(keyed, templates).groupBy("doc_key", "line")
-             .agg(F.max("shared").alias("most"), F.collect_list(F.struct("label", "shared", "contained")).alias("m"))
-             .select("doc_key", F.explode(F.expr("filter(m, x -> x.shared = most)")).alias("m")))
-    found = lines.groupBy("doc_key").agg(F.collect_set("m.label").alias("more"), F.max("m.contained").alias("contained"))
+    # A notice may hold all words of a shorter one of another license, so where notices
+    # overlap, those with most words name the license.
+    named = notices(keyed, templates).select("doc_key", F.explode(F.expr("""filter(begun, x -> NOT exists(found, y ->
+        y.label != x.label AND size(y.own) > size(x.own) AND y.start <= x.stop AND x.start <= y.stop))""")).alias("m"))
+    found = named.groupBy("doc_key").agg(F.collect_set("m.label").alias("more"), F.max("m.contained").alias("contained"))
     base = phrase_places(keyed, phrases).select(
         "doc_id", "doc_key", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places.start").cast("long").alias("first_word"), F.array_max("places.start").cast("long").alias("last_word"),

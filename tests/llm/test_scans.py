@@ -55,6 +55,22 @@ def test_a_notice_has_the_license_of_the_fullest_template(spark):
     assert L.license_scan(documents(spark, [])).count() == 0
 
 
+def test_wrapped_notices_are_found_wherever_they_stand(spark):
+    rng = random.Random(15)
+    wrapped = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "gpl": " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General\n * Public License as published",
+        "cc-by-nc": "Licensed under CC\nBY-NC 4.0",
+    }
+    texts, wanted = [], {}
+    for label, notice in wrapped.items():
+        for before in (0, 3, 300, 330, 345, 352, 360, 395, 704, 1000):
+            wanted[len(texts)] = (label,)
+            texts.append(f"{prose(rng, before)}\n{notice}\n{prose(rng, 50)}")
+    assert by_id(L.license_scan(documents(spark, texts)), "labels") == wanted
+
+
 def test_curated_rules_and_mined_ones(spark):
     urls = [None, "", "no address", "http://", "http://NET/x", "http://a.net", "http://a.b.net/en/1?q#f", "https://example.net/en/1", "x://example.com/de/9",
             "http://example.com/fr/9", "http://knet/", "http://w.org/fr/", "http://w.org/FR/", "http://a.net?/en/"]
