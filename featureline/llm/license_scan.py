@@ -186,10 +186,11 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = texts.withColumn("doc_key", F.struct(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64("text").alias("text")))
-    # A notice may hold all words of a shorter one of another license, so where notices
-    # overlap, those with most words name the license.
+    # A notice may hold all words of a shorter one of another license, which then isn't
+    # a notice of its own. Where the longer one may miss words, it may also reach further.
     named = notices(keyed, templates).select("doc_key", F.explode(F.expr("""filter(begun, x -> NOT exists(found, y ->
-        y.label != x.label AND size(y.own) > size(x.own) AND y.start <= x.stop AND x.start <= y.stop))""")).alias("m"))
+        y.label != x.label AND size(y.own) > size(x.own) AND y.start - y.missing <= x.start AND x.stop <= y.stop + y.missing
+        AND size(array_except(x.own, y.template)) = 0))""")).alias("m"))
     found = named.groupBy("doc_key").agg(F.collect_set("m.label").alias("more"), F.max("m.contained").alias("contained"))
     base = phrase_places(keyed, phrases).select(
         "doc_id", "doc_key", "n_words", F.size("places").cast("long").alias("n_base"),

@@ -71,6 +71,18 @@ def test_wrapped_notices_are_found_wherever_they_stand(spark):
     assert by_id(L.license_scan(documents(spark, texts)), "labels") == wanted
 
 
+def test_each_notice_of_a_line_keeps_its_license(spark):
+    texts = {
+        "Licensed under the Apache License, Version 2.0; text is Licensed under CC BY 4.0": "apache,cc-by",
+        "Licensed under the Apache License, Version 2.0, or CC BY 4.0": "apache,cc-by",
+        "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0.": "cc-by,cc-by-nc",
+        "Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+        "Licensed under CC BY-NC 4.0. Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Licensed under CC BY-NC 4.0, images are Licensed under CC BY-SA 4.0.": "cc-by-nc,cc-by-sa",
+    }
+    assert by_id(L.license_scan(documents(spark, list(texts))), "labels") == {k: (v,) for k, v in enumerate(texts.values())}
+
+
 def test_curated_rules_and_mined_ones(spark):
     urls = [None, "", "no address", "http://", "http://NET/x", "http://a.net", "http://a.b.net/en/1?q#f", "https://example.net/en/1", "x://example.com/de/9",
             "http://example.com/fr/9", "http://knet/", "http://w.org/fr/", "http://w.org/FR/", "http://a.net?/en/"]
