@@ -94,7 +94,7 @@ def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the history into a store, rewrites the dates holding exact
     duplicates without them, and returns the compacted store."""
     store = load_history(spark, tables_dir)
-    H.compact(spark, store, new_work_dir(spark, "compaction-staging"))
+    H.compact(spark, store)
     return H.read(spark, store)
 
 
@@ -103,7 +103,7 @@ def history_late_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     replacing stored rows of the same entity and window; returns the store."""
     store = load_history(spark, tables_dir)
     windows = W.feature_records(W.window_features(common.valid_events(spark, tables_dir, keep=()), WINDOW_MS))
-    H.merge_windows(spark, store, windows, new_work_dir(spark, "merge-staging"), WINDOW_MS)
+    H.merge_windows(spark, store, windows, WINDOW_MS)
     return H.read(spark, store)
 
 

@@ -44,6 +44,5 @@ def quarantine_recovery(spark: SparkSession, tables_dir: str, store: str | None
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
     corrected_windows(records).write.mode("overwrite").parquet(f"{out}/windows")
     windows = spark.read.parquet(f"{out}/windows")
-    H.merge_windows(spark, store or features.load_history(spark, tables_dir), W.feature_records(windows),
-                    new_work_dir(spark, "merge-staging"), WINDOW_MS)
+    H.merge_windows(spark, store or features.load_history(spark, tables_dir), W.feature_records(windows), WINDOW_MS)
     return windows

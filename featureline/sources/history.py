@@ -1,30 +1,30 @@
 """The offline feature history: Snappy Parquet partitioned by UTC date.
 
-Layout: ``<root>/date=YYYY-MM-DD/commit=<id>/part-*.parquet``. Every write names
-its commit id and replaces exactly the ``(date, commit)`` partitions it produces
-(dynamic partition overwrite), so a retried write of the same batch replaces its
-own earlier attempt instead of adding rows. Readers see the union of commits.
+Layout: ``<root>/history/date=YYYY-MM-DD/attempt=<id>/part-*.parquet``. The store's
+commits (:mod:`featureline.sources.commits`) list the live folders. A write becomes
+visible in one step, on all its dates, and replaces what an earlier write under the same
+commit id left. Rewrites of several dates are one commit, too, so a reader never
+sees half of one, and a failed one changes nothing.
 """
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureline.functions.timeutil import utc_date
+from featureline.functions.timeutil import floor_to, utc_date
 from featureline.schemas import FEATURE_HISTORY, FEATURE_RECORD
+from featureline.sources.commits import Folder, Store
 
-_FEATURE_COLS = [f.name for f in FEATURE_RECORD.fields]
+TABLE = "history"
 
-# Streamed windows are stored with their start. A rewrite keeps it, and each row's
-# commit, by which readers find the newest result of a window.
-_WINDOW_START = T.StructField("window_start", T.LongType())
-_STORED = T.StructType(FEATURE_RECORD.fields + [_WINDOW_START, T.StructField("commit", T.StringType())])
+_FEATURE_COLS = [f.name for f in FEATURE_RECORD.fields]
 
-# How many date folders are replaced at the same time.
-REWRITE_PARALLELISM = 8
+# Streamed windows are stored with their start, and every row with the id of the write that brought it.
+STORED = T.StructType([T.StructField(f.name, f.dataType) for f in FEATURE_RECORD.fields] + [
+    T.StructField("window_start", T.LongType()), T.StructField("commit", T.StringType()),
+    T.StructField("date", T.DateType()), T.StructField("attempt", T.StringType())])
 
 
 def require_not_null(c: str, data_type: T.DataType) -> Column:
@@ -49,97 +49,99 @@ def new_commit_id() -> str:
     return uuid.uuid4().hex
 
 
-def write(records: DataFrame, root: str, commit_id: str | None = None, extra=()) -> str:
-    """Append feature records under ``commit_id``; rewriting the same id is a no-op
-    in effect. ``extra`` columns (such as a window start) are stored alongside.
-    Returns the commit id used."""
-    commit_id = commit_id or new_commit_id()
-    out = (as_feature_records(records, extra)
-           .withColumn("date", utc_date(F.col("feature_timestamp")))
-           .withColumn("commit", F.lit(commit_id)))
+# The bounds of a folder without streamed windows.
+NO_WINDOWS = {"low": 0, "high": -1}
+
+
+def bounds(folders: list[Folder]) -> dict:
+    """The bounds of the streamed windows of several folders, where all are known."""
+    if any(f.low is None for f in folders):
+        return {}
+    some = [f for f in folders if f.low <= f.high]
+    return {"low": min(f.low for f in some), "high": max(f.high for f in some)} if some else NO_WINDOWS
+
+
+def write_folders(store: Store, rows: DataFrame, **about) -> list[Folder]:
+    """Writes feature records (with ``commit``, and ``window_start`` or not) to new folders
+    by date, which a commit then makes part of the history."""
+    attempt = uuid.uuid4().hex
+    rest = [c for c in ("window_start", "commit") if c in rows.columns]
+    out = as_feature_records(rows, rest).withColumn("date", utc_date(F.col("feature_timestamp"))).withColumn("attempt", F.lit(attempt))
     # Rebalancing on date groups each date's rows into few tasks (few files per
     # partition) while adaptive execution splits a date that is too large for
     # one task and merges small ones.
-    (out.hint("rebalance", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("date", "commit")
-        .parquet(root))
+    (out.hint("rebalance", "date").write.mode("append").option("compression", "snappy")
+     .partitionBy("date", "attempt").parquet(f"{store.root}/{TABLE}"))
+    return [Folder(p, **about) for p in store.partitions(f"{TABLE}/date=*/attempt={attempt}")]
+
+
+def read_folders(store: Store, folders: list[Folder]) -> DataFrame:
+    return store.read(folders, STORED, TABLE)
+
+
+def live(store: Store) -> list[Folder]:
+    return store.newest().tables.get(TABLE, [])
+
+
+def write(records: DataFrame, root: str, commit_id: str | None = None, extra=()) -> str:
+    """Append feature records under ``commit_id``; writing the same id again replaces
+    the earlier write, so a retry adds nothing. ``extra`` may name ``window_start``,
+    to be stored alongside. Returns the commit id used."""
+    commit_id = commit_id or new_commit_id()
+    store = Store(records.sparkSession, root)
+    rows = records.select(*_FEATURE_COLS, *extra).withColumn("commit", F.lit(commit_id))
+    added = write_folders(store, rows, label=commit_id, **({} if extra else NO_WINDOWS))
+    store.commit({TABLE: added}, {TABLE: [f for f in live(store) if f.label == commit_id]})
     return commit_id
 
 
 def read(spark: SparkSession, root: str, until=None, with_commit: bool = False, extra=()) -> DataFrame:
     """All stored feature records, optionally only partitions dated on or before
     ``until`` (a ``datetime.date`` or ISO string); later partitions are pruned
-    and never listed for reading. ``extra`` names stored extra columns (by
-    ``(name, type)``) to return too."""
-    schema = T.StructType(FEATURE_HISTORY.fields + [T.StructField(n, t) for n, t in extra]
-                          + [T.StructField("commit", T.StringType())])
-    df = spark.read.schema(schema).option("basePath", root).parquet(root)
+    and never read. ``extra`` may name ``window_start``, to return it too."""
+    store = Store(spark, root)
+    df = read_folders(store, live(store))
     if until is not None:
         df = df.where(F.col("date") <= F.lit(until).cast("date"))
-    cols = _FEATURE_COLS + [n for n, _ in extra] + ["date"] + (["commit"] if with_commit else [])
-    return df.select(*cols)
-
-
-def _read_stored(spark: SparkSession, root: str) -> DataFrame:
-    return read(spark, root, with_commit=True, extra=((_WINDOW_START.name, _WINDOW_START.dataType),))
-
-
-def _rewrite_dates(spark: SparkSession, content: DataFrame, root: str, staging: str) -> list:
-    """Make ``content`` the complete content of every date it covers.
-
-    The new rows are first written to ``staging`` (one distributed job), so the
-    store is never read and overwritten by the same job. Each covered date
-    folder is then replaced by its staged rows in one overwrite, one date at a
-    time; dates not covered are untouched. Returns the replaced dates.
-    """
-    staging = f"{staging.rstrip('/')}/rows"
-    content.select(*_STORED.names, "date").write.mode("errorifexists").partitionBy("date").parquet(staging)
-    staged = spark.read.schema(FEATURE_HISTORY).parquet(staging)
-    # One row per calendar day: bounded by the history's span, not its size.
-    dates = sorted(r[0] for r in staged.select("date").distinct().collect())
-
-    def replace(d):
-        part = spark.read.schema(_STORED).parquet(f"{staging}/date={d.isoformat()}")
-        (part.write.mode("overwrite").option("compression", "snappy")
-             .partitionBy("commit").parquet(f"{root.rstrip('/')}/date={d.isoformat()}"))
-
-    # Date folders are independent, so their replacements run as concurrent
-    # Spark jobs sharing the cluster.
-    with ThreadPoolExecutor(max_workers=REWRITE_PARALLELISM) as pool:
-        list(pool.map(replace, dates))
-    return dates
-
-
-def compact(spark: SparkSession, root: str, staging: str) -> list:
-    """Drop exact duplicate rows (all columns equal, floats compared
-    exactly; the newest commit's row stays), rewriting only the date partitions that hold duplicates. Rows
-    that share entity and time but differ in a value are all kept. Returns the
-    rewritten dates."""
-    rows = (_read_stored(spark, root).groupBy(*_FEATURE_COLS, _WINDOW_START.name, "date")
-            .agg(F.max("commit").alias("commit"), F.count("*").alias("copies")))
-    repeated = rows.where("copies > 1").select("date").distinct()
-    return _rewrite_dates(spark, rows.join(repeated, "date", "left_semi"), root, staging)
-
-
-def merge_windows(spark: SparkSession, root: str, windows: DataFrame, staging: str,
-                  size_ms: int) -> list:
-    """Upsert recomputed window results: a stored row whose (entity, window)
-    has a new result is replaced by it; other rows stay as they are, repeats
-    included. Only the dates holding a replaced or a new row are rewritten."""
-    from featureline.functions.timeutil import floor_to
-
-    def win(df):
+    return df.select(*_FEATURE_COLS, *extra, "date", *(["commit"] if with_commit else []))
+
+
+def _of_dates(folders: list[Folder], dates: DataFrame) -> list[Folder]:
+    """The folders of some dates: one row per calendar day at most, whatever the history's size."""
+    named = {f"date={r[0].isoformat()}" for r in dates.select("date").distinct().collect()}
+    return [f for f in folders if f.path.split("/")[1] in named]
+
+
+def compact(spark: SparkSession, root: str) -> list[str]:
+    """Drop exact duplicate rows (all columns equal, floats compared exactly; the
+    newest commit's row stays), rewriting only the dates that hold duplicates, in one
+    commit. Rows that share entity and time but differ in a value are all kept.
+    Returns the replaced folders."""
+    store = Store(spark, root)
+    folders = live(store)
+    key = [*_FEATURE_COLS, "window_start"]
+    repeated = read_folders(store, folders).groupBy(*key, "date").count().where("count > 1")
+    old = _of_dates(folders, repeated)
+    if old:
+        rows = read_folders(store, old).groupBy(*key).agg(F.max("commit").alias("commit"))
+        store.commit({TABLE: write_folders(store, rows, label="compacted-" + new_commit_id(), **bounds(old))}, {TABLE: old})
+    return [f.path for f in old]
+
+
+def merge_windows(spark: SparkSession, root: str, windows: DataFrame, size_ms: int) -> list[str]:
+    """Upsert recomputed window results: a stored row whose (entity, window) has a new
+    result is replaced by it; other rows stay as they are, repeats included. Only dates
+    that hold replaced rows are rewritten; the new results are appended beside
+    them, all in one commit. Returns the replaced folders."""
+    def of_window(df):
         return df.withColumn("_w", floor_to(F.col("feature_timestamp"), size_ms))
 
-    new = win(as_feature_records(windows)).withColumn("date", utc_date(F.col("feature_timestamp")))
-    keys = new.select("entity_id", "_w")
-    h = win(_read_stored(spark, root))
-    replaced_dates = h.join(keys, ["entity_id", "_w"], "left_semi").select("date")
-    affected = replaced_dates.unionByName(new.select("date")).distinct()
-    kept = h.join(keys, ["entity_id", "_w"], "left_anti").join(affected, "date", "left_semi")
-    added = new.select(*_FEATURE_COLS, "date", F.lit(None).cast("long").alias(_WINDOW_START.name),
-                       F.lit("merged-" + new_commit_id()).alias("commit"))
-    return _rewrite_dates(spark, kept.select(added.columns).unionByName(added), root, staging)
+    store, label = Store(spark, root), "merged-" + new_commit_id()
+    folders = live(store)
+    # The new windows serve three times: they are written first, and read from there.
+    added = write_folders(store, windows.select(*_FEATURE_COLS).withColumn("commit", F.lit(label)), label=label, **NO_WINDOWS)
+    keys = of_window(read_folders(store, added)).select("entity_id", "_w")
+    old = _of_dates(folders, of_window(read_folders(store, folders)).join(keys, ["entity_id", "_w"], "left_semi"))
+    kept = of_window(read_folders(store, old)).join(keys, ["entity_id", "_w"], "left_anti")
+    store.commit({TABLE: added + (write_folders(store, kept, label="kept-" + new_commit_id(), **bounds(old)) if old else [])}, {TABLE: old})
+    return [f.path for f in old]

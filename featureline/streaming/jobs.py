@@ -1,162 +1,115 @@
 """The streaming feature pipeline and its monitors.
 
-Each query reads broker records with a fixed schema and adds them to a log of
-distinct records (``streaming.record_log``); its results are tables kept up to date
-with that log. Arrival time (``broker_ts``) is the clock. No record is dropped as late,
-whatever the order of reading, and a restart goes on after the last finished
+Each query reads broker records with a fixed schema and keeps its results in tables
+(``streaming.kept_tables``). Arrival time (``broker_ts``) is the clock. No record is dropped
+as late, whatever the order of reading, and a restart goes on after the last finished
 micro-batch. Only ``stream_event_windows`` uses a watermark, as its purpose asks.
 """
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 from featureline.functions.timeutil import epoch_ms
-from featureline.operators import asof as A
 from featureline.operators import events as E
 from featureline.operators import online as O
 from featureline.schemas import WINDOW_MS
 from featureline.session import configure, new_work_dir
-from featureline.sources import history as H
-from featureline.sources import snapshots as S
+from featureline.sources.commits import Store
 from featureline.sources.tables import read_table, stream_table
-from featureline.streaming.record_log import DailyTable, RecordLog, query_key, window_start
+from featureline.streaming import stores
+from featureline.streaming.kept_tables import KeptTable, start, window_start
 
 WINDOW = "30 seconds"
 
-STATE_SCHEMA = "entity_id string, window_start bigint, total_amount double, event_type int, timestamp bigint"
 
-# Progress reports kept of a run that counts dropped events: one for each micro-batch.
-KEPT_REPORTS = 1_000_000
+def _merged(rows: DataFrame, keys: list[str], **how) -> DataFrame:
+    """Adds up or takes the greatest of the columns of rows with equal keys."""
+    return rows.groupBy(*keys).agg(*[f(c).alias(c) for c, f in how.items()])
 
 
-def arrival_windows(records: DataFrame, *keep: str) -> DataFrame:
-    """Per entity and 30-second arrival window of checked distinct records: amount
-    sum, greatest event type, newest event time. ``keep`` are further columns that a
-    window's records share."""
-    return (records.where("reason IS NULL").groupBy(*keep, "entity_id", window_start(WINDOW_MS).alias("window_start"))
-            .agg(F.sum("amount").alias("total_amount"), F.max("event_type").alias("event_type"),
-                 F.max("timestamp").alias("feature_timestamp"))
-            .select("entity_id", "window_start", "total_amount", "event_type", "feature_timestamp", *keep))
+WINDOWS = KeptTable("windows", stores.arrival_windows, stores.merged_windows)
 
 
-def start_log(records: DataFrame, work_dir: str, name: str, update, trigger: dict):
-    """Starts a query that adds ``records`` to the log of ``work_dir`` and calls
-    ``update(log, new_records, days, batch_id)`` after each micro-batch."""
-    spark = configure(records.sparkSession)
-    checkpoint = f"{work_dir}/checkpoints/{name}"
-    log = RecordLog(spark, f"{work_dir}/records-{name}", query_key(spark, checkpoint))
+QUARANTINE = KeptTable("quarantine", E.quarantine)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            fresh, days = log.add(batch, batch_id)
-            update(log, fresh, days, batch_id)
-        finally:
-            batch.unpersist()
 
-    return log, (records.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(**trigger).start())
+def _rejects(records: DataFrame) -> DataFrame:
+    return (records.where("reason IS NOT NULL").groupBy("batch", window_start(WINDOW_MS).alias("window_start"), "reason")
+            .agg(F.count("*").alias("rejected")))
 
 
-def _drain(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, update, max_files: int | None) -> RecordLog:
-    """Reads what the topic holds now, and ends."""
-    work = work_dir or new_work_dir(spark, name)
-    log, query = start_log(stream_table(spark, tables_dir, "raw_events", max_files), work, name, update, {"availableNow": True})
-    query.awaitTermination()
-    return log
+REJECTS = KeptTable("rejects", _rejects)
 
 
-def _daily(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, compute, max_files: int | None) -> DataFrame:
-    """The table that ``compute`` derives from the records of each day, kept by a stream."""
-    work = work_dir or new_work_dir(spark, name)
-    table = DailyTable(spark, f"{work}/out/{name}", compute)
-    log = _drain(spark, tables_dir, name, work, lambda log, fresh, days, batch_id: table.update(log, days), max_files)
-    return table.read(log)
+def _lateness(records: DataFrame) -> DataFrame:
+    start = window_start(WINDOW_MS)
+    late = F.col("timestamp") < start
+    return (records.where("reason IS NULL").groupBy(start.alias("window_start"))
+            .agg(F.count("*").alias("events"), F.count(F.when(late, 1)).alias("late_events"),
+                 F.max(F.when(late, start - F.col("timestamp"))).alias("max_lateness_ms")))
 
 
-def stream_processing_windows(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
-    """30-second arrival-time windows per entity, from the records read as a stream."""
-    return _daily(spark, tables_dir, "arrival-windows", work_dir, lambda r: arrival_windows(r, "day"), max_files)
+LATE_EVENTS = KeptTable("late_events", _lateness, lambda rows: _merged(
+    rows, ["window_start"], events=F.sum, late_events=F.sum, max_lateness_ms=F.max))
 
 
-class FanOut:
-    """Sends changed window results to both stores: the history, as a commit named
-    after the batch, and the online state, as an update with the batch's entities
-    only. A retried batch replaces its own commit and its own update. A window that
-    changes again has a row in each commit, of which the newest counts."""
+def _minutes(records: DataFrame) -> DataFrame:
+    """By entity, so that no minute gathers its entities in one place."""
+    valid = F.col("reason").isNull()
+    return (records.groupBy(window_start(60_000).alias("minute"), valid.alias("valid"), F.when(valid, F.col("entity_id")).alias("entity"))
+            .agg(F.count("*").alias("n")))
 
-    def __init__(self, spark: SparkSession, history_root: str, online_root: str, compact_every: int = 50):
-        self.spark, self.history_root, self.online_root = spark, history_root, online_root
-        self.compact_every = compact_every
 
-    def __call__(self, windows: DataFrame, label: str) -> None:
-        windows = windows.persist()
-        try:
-            H.write(windows, self.history_root, commit_id=label, extra=("window_start",))
-            latest = A.latest_per_entity(windows, value_cols=("total_amount", "event_type", "feature_timestamp"),
-                                         time_col="window_start", keep=()) \
-                .withColumnRenamed("feature_timestamp", "timestamp") \
-                .select("entity_id", "window_start", "total_amount", "event_type", "timestamp")
-            S.write_state_update(self.spark, latest, self.online_root, "entity_id", label, ("window_start",), self.compact_every)
-        finally:
-            windows.unpersist()
+MINUTES = KeptTable("minutes", _minutes, lambda rows: _merged(rows, ["minute", "valid", "entity"], n=F.sum))
 
+RECORDS = KeptTable("records", lambda records: records.select("kafka_partition", "kafka_offset", "key", "value", "broker_ts"))
 
-def online_state(spark: SparkSession, online_root: str) -> DataFrame:
-    """The online state kept by :class:`FanOut`: each entity's last arrival window."""
-    return S.read_state(spark, online_root, "entity_id", spark.createDataFrame([], STATE_SCHEMA).schema, ("window_start",))
 
+def _drained(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, max_files: int | None, table: KeptTable) -> DataFrame:
+    """Reads what the topic holds now, and returns the table that is derived from all records read so far."""
+    work = work_dir or new_work_dir(spark, name)
+    root = f"{work}/out/{name}"
+    start(stream_table(spark, tables_dir, "raw_events", max_files), root, f"{work}/checkpoints/{name}", [table],
+          {"availableNow": True}, whole=table is RECORDS).awaitTermination()
+    return table.read(Store(spark, root))
 
-def streamed_history(spark: SparkSession, history_root: str) -> DataFrame:
-    """The history kept by :class:`FanOut`: the newest result of every window."""
-    rows = H.read(spark, history_root, with_commit=True, extra=(("window_start", T.LongType()),))
-    values = ["total_amount", "event_type", "feature_timestamp", "date"]
-    return (rows.groupBy("entity_id", "window_start").agg(F.max(F.struct("commit", *values)).alias("r"))
-            .select("entity_id", "window_start", *[f"r.{c}" for c in values]))
 
+def stream_processing_windows(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """30-second arrival-time windows per entity, from the records read as a stream."""
+    return _drained(spark, tables_dir, "arrival-windows", work_dir, max_files, WINDOWS)
 
-def start_feature_pipeline(records: DataFrame, history_root: str, online_root: str, quarantine_root: str,
-                           work_dir: str, trigger: dict | None = None):
+
+def start_feature_pipeline(records: DataFrame, root: str, work_dir: str, trigger: dict | None = None):
     """Starts the feature pipeline on a stream of raw broker records (for example
-    ``sources.tables.kafka_record_stream``) and returns the running query. It sends
-    window results to the history and the online state (read them with
-    :func:`streamed_history` and :func:`online_state`), and rejected payloads to the
-    quarantine.
+    ``sources.tables.kafka_record_stream``) and returns the running query.
+
+    It keeps three tables in the store ``root``: window results in the history (read it
+    with :func:`stores.streamed_history`, or as any history), the online state
+    (:func:`stores.online_state`) and rejected payloads (:func:`quarantine`). Each
+    micro-batch changes all of them in one commit.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: a micro-batch
-    every 30 seconds). Progress and the record log are kept under ``work_dir``, so a
+    every 30 seconds). Progress is kept under ``work_dir`` and in the store, so a
     restart with the same folders neither repeats nor loses a window.
     """
-    spark = records.sparkSession
-    sink = FanOut(spark, history_root, online_root)
-    quarantine = DailyTable(spark, quarantine_root, quarantined)
-
-    def update(log: RecordLog, fresh: DataFrame, days: list[int], batch_id: int) -> None:
-        start = window_start(WINDOW_MS)
-        changed = fresh.where("reason IS NULL").select("entity_id", start.alias("window_start")).distinct()
-        # The bounds keep files of other times unread.
-        first, last = fresh.agg(F.min(F.timestamp_millis(start)), F.max(F.timestamp_millis(start + WINDOW_MS))).first()
-        records = log.read(days).where(F.col("broker_ts").between(first, last))
-        sink(arrival_windows(records).join(changed, ["entity_id", "window_start"], "left_semi"), log.label(batch_id))
-        quarantine.update(log, days)
+    return start(records, root, f"{work_dir}/checkpoints/pipeline", [QUARANTINE], trigger or {"processingTime": WINDOW},
+                 also=stores.fan_out, afterwards=stores.gather)
 
-    return start_log(records, work_dir, "pipeline", update, trigger or {"processingTime": WINDOW})[1]
 
+def quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected records of a pipeline's store, with their payload."""
+    return QUARANTINE.read(Store(spark, root))
 
-def quarantined(records: DataFrame) -> DataFrame:
-    """Rejected records with their payload, by day of arrival."""
-    return (records.where("reason IS NOT NULL")
-            .select("kafka_partition", "kafka_offset", F.lit(E.CONTRACT_VERSION).cast("int").alias("contract_version"),
-                    "reason", F.col("value").alias("payload"), "broker_ts", "day"))
 
-
-def _run_pipeline(spark: SparkSession, tables_dir: str, work_dir: str | None, max_files: int | None) -> tuple[str, str]:
+def _run_pipeline(spark: SparkSession, tables_dir: str, work_dir: str | None, max_files: int | None) -> str:
     work = work_dir or new_work_dir(spark, "feature-stream")
-    history_root, online_root = f"{work}/out/history", f"{work}/out/online"
-    start_feature_pipeline(stream_table(spark, tables_dir, "raw_events", max_files), history_root, online_root,
-                           f"{work}/out/quarantine", work, {"availableNow": True}).awaitTermination()
-    return history_root, online_root
+    root = f"{work}/out/store"
+    start_feature_pipeline(stream_table(spark, tables_dir, "raw_events", max_files), root, work, {"availableNow": True}).awaitTermination()
+    return root
 
 
 def feature_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -164,37 +117,40 @@ def feature_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """The main streaming job: raw records to validated events, 30-second arrival
     windows per entity, appended to the history (date-partitioned) and upserted
     online, with rejects written to the quarantine. Returns the history's windows."""
-    return streamed_history(spark, _run_pipeline(spark, tables_dir, work_dir, max_files)[0])
+    return stores.streamed_history(spark, _run_pipeline(spark, tables_dir, work_dir, max_files))
 
 
 def stream_fan_out(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Final online state after the stream: per entity, its last arrival window."""
-    return online_state(spark, _run_pipeline(spark, tables_dir, work_dir, max_files)[1])
+    return stores.online_state(spark, _run_pipeline(spark, tables_dir, work_dir, max_files))
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Rejected payloads, kept in the quarantine table by a stream."""
-    return _daily(spark, tables_dir, "quarantine", work_dir, quarantined, max_files)
-
-
-def _rejects(records: DataFrame) -> DataFrame:
-    return (records.where("reason IS NOT NULL").groupBy("day", window_start(WINDOW_MS).alias("window_start"), "reason")
-            .agg(F.count("*").alias("rejected")).select("window_start", "reason", "rejected", "day"))
+    return _drained(spark, tables_dir, "quarantine", work_dir, max_files, QUARANTINE)
 
 
 def stream_reject_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Rejection counts by reason, plus the total under a null reason (0 when nothing
-    is rejected), from a lasting table of rejections per arrival window."""
-    rejects = _daily(spark, tables_dir, "rejects", work_dir, _rejects, max_files)
+    is rejected), from a lasting table of the rejections of every micro-batch."""
+    rejects = _drained(spark, tables_dir, "rejects", work_dir, max_files, REJECTS)
     total = rejects.agg(F.lit(None).cast("string").alias("reason"), F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected"))
     return rejects.groupBy("reason").agg(F.sum("rejected").alias("rejected")).unionByName(total)
 
 
+def stream_reject_batches(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = 1) -> DataFrame:
+    """Per micro-batch with rejections, in the order of reading: how many, and how many so far."""
+    rejects = _drained(spark, tables_dir, "rejects", work_dir, max_files, REJECTS)
+    # One row for each micro-batch.
+    return rejects.groupBy("batch").agg(F.sum("rejected").alias("rejected")).selectExpr(
+        "row_number() OVER (ORDER BY batch) AS batch", "rejected", "sum(rejected) OVER (ORDER BY batch) AS rejected_total")
+
+
 def stream_reject_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per 30-second arrival window with rejections: how many, and how many so far.
     Running totals are summed per hour first, so no task orders more than an hour's
     windows, or the hours themselves."""
-    rejects = _daily(spark, tables_dir, "rejects", work_dir, _rejects, max_files)
+    rejects = _drained(spark, tables_dir, "rejects", work_dir, max_files, REJECTS)
     windows = rejects.groupBy("window_start").agg(F.sum("rejected").alias("rejected")).withColumn(
         "hour", F.expr("window_start - pmod(window_start, 3600000)"))
     before = windows.groupBy("hour").agg(F.sum("rejected").alias("n")).selectExpr(
@@ -203,42 +159,49 @@ def stream_reject_totals(spark: SparkSession, tables_dir: str, work_dir: str | N
         "window_start", "rejected", "earlier + sum(rejected) OVER (PARTITION BY hour ORDER BY window_start) AS rejected_total")
 
 
-def _lateness(records: DataFrame) -> DataFrame:
-    start = window_start(WINDOW_MS)
-    late = F.col("timestamp") < start
-    return (records.where("reason IS NULL").groupBy("day", start.alias("window_start"))
-            .agg(F.count("*").alias("events"), F.count(F.when(late, 1)).alias("late_events"),
-                 F.max(F.when(late, start - F.col("timestamp"))).alias("max_lateness_ms"))
-            .select("window_start", "events", "late_events", "max_lateness_ms", "day"))
-
-
 def stream_late_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per 30-second arrival window: valid events, those whose event time is
     before the window, and the worst lateness."""
-    return _daily(spark, tables_dir, "late-events", work_dir, _lateness, max_files)
-
-
-def _minutes(records: DataFrame) -> DataFrame:
-    """Entities first, then minutes, so no minute gathers its entities in one place."""
-    valid = F.col("reason").isNull()
-    entities = (records.groupBy("day", window_start(60_000).alias("minute"), valid.alias("valid"), F.when(valid, F.col("entity_id")).alias("entity"))
-                .agg(F.count("*").alias("n")))
-    return (entities.groupBy("day", "minute")
-            .agg(F.sum("n").alias("records"), F.sum(F.when(F.col("valid"), 0).otherwise(F.col("n"))).alias("rejected"),
-                 F.sum(F.when(F.col("valid"), F.col("n")).otherwise(0)).alias("valid"), F.count(F.when(F.col("valid"), 1)).alias("entities"))
-            .select(F.timestamp_millis("minute").alias("minute_start"), "records", "rejected", "valid", "entities", "day"))
+    return _drained(spark, tables_dir, "late-events", work_dir, max_files, LATE_EVENTS)
 
 
 def stream_ingest_metrics(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per minute of arrival: records, rejects, valid events and exact distinct entities."""
-    return _daily(spark, tables_dir, "ingest-metrics", work_dir, _minutes, max_files)
+    entities, valid = _drained(spark, tables_dir, "ingest-metrics", work_dir, max_files, MINUTES), F.col("valid")
+    return (entities.groupBy("minute")
+            .agg(F.sum("n").alias("records"), F.sum(F.when(valid, 0).otherwise(F.col("n"))).alias("rejected"),
+                 F.sum(F.when(valid, F.col("n")).otherwise(0)).alias("valid"), F.count(F.when(valid, 1)).alias("entities"))
+            .select(F.timestamp_millis("minute").alias("minute_start"), "records", "rejected", "valid", "entities"))
 
 
 def event_stream_source(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """The topic read from its earliest record as a stream with a fixed schema,
     one row per broker record, in a table with checkpointed progress."""
-    log = _drain(spark, tables_dir, "event-source", work_dir, lambda *_: None, max_files)
-    return log.read().select("kafka_partition", "kafka_offset", "key", "value", "broker_ts")
+    return _drained(spark, tables_dir, "event-source", work_dir, max_files, RECORDS)
+
+
+class DroppedRows(StreamingQueryListener):
+    """Adds up the rows that a query's watermark drops, from the report of each micro-batch."""
+
+    def __init__(self):
+        self.of_run: dict[str, int] = {}
+        self.ended: dict[str, threading.Event] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self.ended.setdefault(str(event.runId), threading.Event())
+
+    def onQueryProgress(self, event) -> None:
+        run = str(event.progress.runId)
+        self.of_run[run] = self.of_run.get(run, 0) + sum(s.numRowsDroppedByWatermark or 0 for s in event.progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.setdefault(str(event.runId), threading.Event()).set()
+
+    def total(self, query) -> int:
+        """The sum over a run, after its last report has come in."""
+        query.awaitTermination()
+        self.ended.setdefault(str(query.runId), threading.Event()).wait(60)
+        return self.of_run.get(str(query.runId), 0)
 
 
 def stream_event_windows(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -250,7 +213,6 @@ def stream_event_windows(spark: SparkSession, tables_dir: str, work_dir: str | N
     configure(spark)
     work = work_dir or new_work_dir(spark, "event-windows")
     out = f"{work}/out/windows"
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(KEPT_REPORTS))
     # Copies of a record share its event time, so the watermark bounds the ids kept, too.
     valid = (E.checked(stream_table(spark, tables_dir, "raw_events", max_files)).where("reason IS NULL")
              .withColumn("event_time", F.timestamp_millis("timestamp")))
@@ -258,10 +220,14 @@ def stream_event_windows(spark: SparkSession, tables_dir: str, work_dir: str | N
                .groupBy("entity_id", F.window("event_time", WINDOW))
                .agg(F.sum("amount").alias("total_amount"), F.max("event_type").alias("event_type"), F.max("timestamp").alias("feature_timestamp"))
                .select("entity_id", epoch_ms(F.col("window.start")).alias("window_start"), "total_amount", "event_type", "feature_timestamp"))
-    query = (windows.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{work}/checkpoints/windows")
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0) or 0 for p in query.recentProgress for op in (p.get("stateOperators") or []))
+    listener = DroppedRows()
+    spark.streams.addListener(listener)
+    try:
+        dropped = listener.total(windows.writeStream.format("parquet").option("path", out)
+                                 .option("checkpointLocation", f"{work}/checkpoints/windows")
+                                 .outputMode("append").trigger(availableNow=True).start())
+    finally:
+        spark.streams.removeListener(listener)
     report = spark.createDataFrame([(None, None, None, None, None, dropped)],
                                    "entity_id string, window_start bigint, total_amount double, "
                                    "event_type int, feature_timestamp bigint, dropped_late bigint")

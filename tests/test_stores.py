@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from featureline.operators import online as O
@@ -10,7 +11,8 @@ from featureline.schemas import ONLINE_SNAPSHOT
 from featureline.session import new_work_dir
 from featureline.sources import history as H
 from featureline.sources import snapshots as S
-from featureline.streaming.jobs import streamed_history
+from featureline.sources.commits import Commit, Conflict, Folder, Store
+from featureline.streaming.stores import streamed_history
 from tests.conftest import assert_same_rows, data_dir
 
 REC = "entity_id string, total_amount double, event_type int, feature_timestamp bigint"
@@ -78,15 +80,54 @@ def test_rewrites_keep_streamed_windows(spark):
     root = new_work_dir(spark, "t-streamed")
     windows = lambda *rows: spark.createDataFrame(rows, REC + ", window_start bigint")
     H.write(windows(("a", 1.0, 1, 10, 0), ("a", 1.0, 1, 10, 30_000), ("b", 5.0, 1, 10, 0)), root, "batch-1", extra=("window_start",))
-    H.write(windows(("a", 1.0, 1, 10, 0), ("b", 6.0, 1, 10, 0)), root, "batch-2", extra=("window_start",))
     before = streamed_history(spark, root).collect()
-    H.compact(spark, root, new_work_dir(spark, "t-staging"))
-    assert H.read(spark, root).count() == 4
+    H.write(windows(("a", 1.0, 1, 10, 0)), root, "batch-1-again", extra=("window_start",))
+    H.compact(spark, root)
     assert_same_rows(streamed_history(spark, root).collect(), before)
-    H.merge_windows(spark, root, spark.createDataFrame([("c", 2.0, 1, 20)], REC), new_work_dir(spark, "t-staging"), 30_000)
+    H.merge_windows(spark, root, spark.createDataFrame([("c", 2.0, 1, 20)], REC), 30_000)
     assert_same_rows(streamed_history(spark, root).where("entity_id != 'c'").collect(), before)
 
 
+def test_a_failed_rewrite_leaves_the_old_rows(spark, monkeypatch):
+    root = new_work_dir(spark, "t-atomic")
+    days = [("a", float(d), 1, d * 86_400_000) for d in range(3)]
+    H.write(spark.createDataFrame(days + days, REC), root)
+    before = H.read(spark, root).collect()
+    late = spark.createDataFrame([("a", 9.0, 1, 1), ("b", 9.0, 1, 86_400_000)], REC)
+
+    def stopped(self, *_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as m:
+        m.setattr(Store, "commit", stopped)
+        for rewrite in (lambda: H.compact(spark, root), lambda: H.merge_windows(spark, root, late, 30_000)):
+            with pytest.raises(RuntimeError, match="stopped"):
+                rewrite()
+            assert_same_rows(H.read(spark, root).collect(), before)
+    folders = {f.path for f in H.live(Store(spark, root))}
+    # Day 0 has a replaced window. Day 1 only gains one, so its folder stays.
+    replaced = H.merge_windows(spark, root, late, 30_000)
+    assert [p.split("/")[1] for p in replaced] == ["date=1970-01-01"]
+    assert folders - {f.path for f in H.live(Store(spark, root))} == set(replaced)
+    assert len(H.compact(spark, root)) == 3 and H.read(spark, root).count() == 4
+
+
+def test_commits_are_numbered_and_never_replaced(spark):
+    store = Store(spark, new_work_dir(spark, "t-commits"))
+    assert store.newest() == Commit()
+    for k in range(1, 12):
+        assert store.commit({"t": [Folder(f"t/{k}")]}, {"t": [Folder(f"t/{k - 1}")]} if k > 1 else None) == k
+        assert Store(spark, store.root).newest().number == k
+    # Another writer has taken the number: the change goes on top of it.
+    other = Store(spark, store.root)
+    assert not other._publish(Commit(11))
+    assert other.commit({"u": [Folder("u/1")]}, done={"stream": 4}) == 12
+    with pytest.raises(Conflict):
+        store.commit({"t": []}, {"t": [Folder("t/3")]})
+    now = store.newest()
+    assert now.tables == {"t": [Folder("t/11")], "u": [Folder("u/1")]} and now.done == {"stream": 4}
+
+
 def test_snapshots_read_newest_complete(spark):
     root = new_work_dir(spark, "t-online")
     assert S.read_snapshot(spark, root, ONLINE_SNAPSHOT).count() == 0

@@ -1,6 +1,7 @@
 """Streaming jobs agree with batch computations over the same records, and
 restarts and retried batches leave their outputs unchanged."""
 
+import datetime as dt
 import shutil
 
 import numpy as np
@@ -14,7 +15,8 @@ from featureline.operators import windows as W
 from featureline.plans import common, ingest
 from featureline.session import new_work_dir
 from featureline.sources import history as H
-from featureline.streaming import jobs
+from featureline.sources.commits import Store
+from featureline.streaming import jobs, kept_tables, offsets, stores
 from tests.conftest import assert_same_rows, data_dir
 
 D = "odd"
@@ -47,29 +49,77 @@ def test_fan_out_stores(spark):
                                                    "feature_timestamp").collect())
 
 
-def test_retried_batch_between_writes(spark):
-    root = new_work_dir(spark, "t-retry")
-    sink = jobs.FanOut(spark, f"{root}/history", f"{root}/online", compact_every=2)
-    batch = spark.createDataFrame([("a", 30_000, 1.0, 1, 30_001), ("a", 60_000, 2.0, 2, 5), ("b", 0, 3.0, 3, 7)],
-                                  "entity_id string, window_start bigint, total_amount double, event_type int, "
-                                  "feature_timestamp bigint")
-    # First attempt: the history write lands, the online write does not.
-    H.write(batch, f"{root}/history", commit_id="q-0", extra=("window_start",))
-    sink(batch, "q-0")
-    sink(batch, "q-0")
-    assert jobs.streamed_history(spark, f"{root}/history").count() == 3
-    assert_same_rows(jobs.online_state(spark, f"{root}/online").collect(),
-                     [("a", 60_000, 2.0, 2, 5), ("b", 0, 3.0, 3, 7)])
-    # Later batches change only their own entities, an earlier window never replaces a
-    # later one, and a query with a new checkpoint goes on from the same store.
-    sink(spark.createDataFrame([("b", 90_000, 9.0, 1, 1), ("a", 30_000, 7.0, 1, 30_002)], batch.schema), "q-1")
-    sink(spark.createDataFrame([("c", 90_000, 4.0, 1, 2)], batch.schema), "r-0")
-    sink(spark.createDataFrame([("a", 120_000, 5.0, 3, 3)], batch.schema), "r-1")
-    sink(spark.createDataFrame([("a", 120_000, 5.0, 3, 3)], batch.schema), "r-1")  # a retried compaction
-    assert_same_rows(jobs.online_state(spark, f"{root}/online").collect(),
-                     [("a", 120_000, 5.0, 3, 3), ("b", 90_000, 9.0, 1, 1), ("c", 90_000, 4.0, 1, 2)])
-    windows = {(r.entity_id, r.window_start): r.total_amount for r in jobs.streamed_history(spark, f"{root}/history").collect()}
-    assert windows == {("a", 30_000): 7.0, ("a", 60_000): 2.0, ("b", 0): 3.0, ("b", 90_000): 9.0, ("c", 90_000): 4.0, ("a", 120_000): 5.0}
+RECORDS = "entity_id string, broker_ts timestamp, amount double, event_type int, timestamp bigint, reason string"
+
+
+def arrived(spark, *rows):
+    """Made-up checked records: entity, arrival in seconds, amount, event type and event time."""
+    return spark.createDataFrame([(e, dt.datetime.fromtimestamp(at, dt.timezone.utc), a, k, ts, None) for e, at, a, k, ts in rows], RECORDS)
+
+
+def test_both_stores_change_at_once_and_each_window_is_stored_once(spark):
+    store = Store(spark, new_work_dir(spark, "t-stores"))
+
+    def put(*rows):
+        added, removed = stores.fan_out(store, store.newest(), arrived(spark, *rows))
+        return added, removed
+
+    def windows():
+        rows = H.read(spark, store.root, extra=("window_start",)).collect()
+        found = {(r.entity_id, r.window_start // 1000): r.total_amount for r in rows}
+        assert len(found) == len(rows)
+        return found
+
+    def online():
+        return {r.entity_id: (r.window_start // 1000, r.total_amount, r.event_type, r.timestamp)
+                for r in stores.online_state(spark, store.root).collect()}
+
+    store.commit(*put(("a", 31, 1.0, 1, 30_001), ("a", 60, 2.0, 2, 5), ("b", 0, 3.0, 3, 7)))
+    first = {("a", 30): 1.0, ("a", 60): 2.0, ("b", 0): 3.0}
+    assert windows() == first and online() == {"a": (60, 2.0, 2, 5), "b": (0, 3.0, 3, 7)}
+    # All files of the next batch are written, but it stops before the commit.
+    batch = [("b", 95, 9.0, 1, 1), ("a", 45, 7.0, 3, 30_002), ("a", 61, 0.5, 1, 9)]
+    put(*batch)
+    assert windows() == first and online() == {"a": (60, 2.0, 2, 5), "b": (0, 3.0, 3, 7)}
+    store.commit(*put(*batch))
+    assert windows() == {("a", 30): 8.0, ("a", 60): 2.5, ("b", 0): 3.0, ("b", 90): 9.0}
+    assert online() == {"a": (60, 2.5, 2, 9), "b": (90, 9.0, 1, 1)}
+    # A later batch of an old window doesn't replace an entity's last one online.
+    store.commit(*put(("b", 3, 1.0, 1, 2), ("c", 3, 4.0, 1, 2)))
+    assert windows()["b", 0] == 4.0 and online()["b"] == (90, 9.0, 1, 1) and online()["c"] == (0, 4.0, 1, 2)
+
+
+def test_small_folders_are_gathered_without_changing_a_row(spark, monkeypatch):
+    monkeypatch.setattr(kept_tables, "GATHERED", 3)
+    store = Store(spark, new_work_dir(spark, "t-gather"))
+    for k in range(7):
+        store.commit(*stores.fan_out(store, store.newest(), arrived(spark, ("a", 20 * k, 1.0, 1, k), (f"e{k}", 20 * k, 2.0, 1, k))))
+        before = sorted(stores.streamed_history(spark, store.root).collect()), sorted(stores.online_state(spark, store.root).collect())
+        stores.gather(store)
+        assert (sorted(stores.streamed_history(spark, store.root).collect()), sorted(stores.online_state(spark, store.root).collect())) == before
+    assert len(store.newest().tables["online"]) == 3  # Two larger folders and one small one.
+    assert sum(r.total_amount for r in before[0]) == 21.0 and {r.entity_id: r.total_amount for r in before[1]}["a"] == 1.0
+
+
+def test_a_batch_reads_only_folders_of_its_own_time(spark):
+    store = Store(spark, new_work_dir(spark, "t-near"))
+    for minute in range(3):
+        store.commit(*stores.fan_out(store, store.newest(), arrived(spark, ("a", 60 * minute, 1.0, 1, 1))))
+    folders = store.newest().tables["history"]
+    assert [f.covers(60_000, 60_000) for f in folders] == [False, True, False]
+    _, removed = stores.fan_out(store, store.newest(), arrived(spark, ("a", 200, 1.0, 1, 1)))
+    assert removed == {"history": []}
+
+
+def test_read_offsets_are_kept_as_few_ranges(spark):
+    ids = lambda *offsets_: spark.createDataFrame([("events", 0, o) for o in offsets_], "topic string, kafka_partition int, kafka_offset long")
+    block = offsets.BLOCK
+    first = offsets.ranges_of(ids(*range(5), 7, 8, block - 1, block, block + 1))
+    ranges = lambda df: sorted((r.low, r.high) for r in df.collect())
+    assert ranges(first) == [(0, 4), (7, 8), (block - 1, block + 1)]
+    again = offsets.unread(ids(4, 5, 6, 7, block, 3 * block), first)
+    assert sorted(r.kafka_offset for r in again.collect()) == [5, 6, 3 * block]
+    assert ranges(offsets.joined(first.unionByName(offsets.ranges_of(ids(5, 6))))) == [(0, 8), (block - 1, block + 1)]
 
 
 def test_quarantine_reject_counts_and_metrics(spark):
@@ -147,7 +197,6 @@ FIXTURE_FILES = [[("a", 1.0, 3, 1000), ("a", 2.0, 1, 29999), ("a", 4.0, 2, 30000
 def write_fixture_files(spark, name, files):
     """Made-up events as raw records, one Parquet file per micro-batch; file i
     arrives in the i-th 30-second arrival window."""
-    import datetime as dt
     import json
     import os
 
@@ -173,6 +222,11 @@ def write_fixture_files(spark, name, files):
     return f"{work}/tables", int(base.timestamp() * 1000)
 
 
+def test_rejections_of_each_micro_batch(spark):
+    tables, _ = write_fixture_files(spark, "t-reject-batches", [[("a", 1.0, 1, 1), (None, 1.0, 1, 1)], [("b", 1.0, 1, 1)], [(None, 1.0, 1, 2), (None, 2.0, 1, 3), ("c", 1.0, 1, 4)]])
+    assert sorted(map(tuple, jobs.stream_reject_batches(spark, tables).collect())) == [(1, 1, 1), (2, 2, 3)]
+
+
 def test_event_time_windows_drop_late_events(spark):
     tables, _ = write_fixture_files(spark, "t-event-time", FIXTURE_FILES)
     got = jobs.stream_event_windows(spark, tables, delay="0 seconds", max_files=1)
@@ -201,5 +255,5 @@ def test_arrival_windows_and_last_write_online(spark):
     assert_same_rows(got, [("a", 0, 7.0, 3, 30000), ("b", 0, 0.5, 1, 5000), ("a", 30000, 8.0, 1, 95000),
                            ("a", 60000, 16.0, 2, 96000), ("a", 90000, 32.0, 1, 2000)])
     online = {r.entity_id: (r.total_amount, r.event_type, r.timestamp)
-              for r in jobs.online_state(spark, f"{work}/out/online").collect()}
+              for r in stores.online_state(spark, f"{work}/out/store").collect()}
     assert online == {"a": (32.0, 1, 2000), "b": (0.5, 1, 5000)}
