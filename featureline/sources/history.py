@@ -64,15 +64,9 @@ def bounds(folders: list[Folder]) -> dict:
 def write_folders(store: Store, rows: DataFrame, **about) -> list[Folder]:
     """Writes feature records (with ``commit``, and ``window_start`` or not) to new folders
     by date, which a commit then makes part of the history."""
-    attempt = uuid.uuid4().hex
     rest = [c for c in ("window_start", "commit") if c in rows.columns]
-    out = as_feature_records(rows, rest).withColumn("date", utc_date(F.col("feature_timestamp"))).withColumn("attempt", F.lit(attempt))
-    # Rebalancing on date groups each date's rows into few tasks (few files per
-    # partition) while adaptive execution splits a date that is too large for
-    # one task and merges small ones.
-    (out.hint("rebalance", "date").write.mode("append").option("compression", "snappy")
-     .partitionBy("date", "attempt").parquet(f"{store.root}/{TABLE}"))
-    return [Folder(p, **about) for p in store.partitions(f"{TABLE}/date=*/attempt={attempt}")]
+    out = as_feature_records(rows, rest).withColumn("date", utc_date(F.col("feature_timestamp")))
+    return store.write_by("date", out, TABLE, **about)
 
 
 def read_folders(store: Store, folders: list[Folder]) -> DataFrame:
@@ -145,3 +139,11 @@ def merge_windows(spark: SparkSession, root: str, windows: DataFrame, size_ms: i
     kept = of_window(read_folders(store, old)).join(keys, ["entity_id", "_w"], "left_anti")
     store.commit({TABLE: added + (write_folders(store, kept, label="kept-" + new_commit_id(), **bounds(old)) if old else [])}, {TABLE: old})
     return [f.path for f in old]
+
+
+def without_entities(store: Store, entities: list[str]) -> tuple[list[Folder], list[Folder]]:
+    """The change that erases entities: folders to add and to remove. Only dates that
+    hold them are written anew."""
+    folders, gone = live(store), F.coalesce(F.col("entity_id").isin(entities), F.lit(False))
+    old = _of_dates(folders, read_folders(store, folders).where(gone))
+    return write_folders(store, read_folders(store, old).where(~gone), **bounds(old)) if old else [], old
