@@ -58,8 +58,9 @@ class Segment:
     copies of one don't take the places of others among the candidates."""
 
     def __init__(self, ids: np.ndarray, x: np.ndarray, pivots: np.ndarray):
-        ids, first = np.unique(ids, return_index=True)
-        self.x, entry = np.unique(x[first], axis=0, return_inverse=True)
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        self.x, entry = np.unique(x[order], axis=0, return_inverse=True)
         self.ids = ids[np.argsort(entry.ravel(), kind="stable")]
         self.first_id = np.append(0, np.cumsum(np.bincount(entry.ravel())))
         self.norms = np.sqrt((self.x * self.x).sum(axis=1))
@@ -79,21 +80,22 @@ class Segment:
         order = np.argsort(-agree, kind="stable")
         step = max(LEAST_RANKED, int(RANKED_SHARE * len(order)))
         best, score = np.empty(0, np.int64), np.empty(0)
+        # Entries that hold only rows of the query's id are left out in the end.
+        enough = k + np.count_nonzero(self.ids == query_id)
         # Many vectors may be about as near as the nearest, more than one step
         # holds, so steps go on until one brings nothing better.
         for start in range(0, len(order), step):
             more = order[start:start + step]
             cosine = (self.x[more] * q).sum(axis=1) / (self.norms[more] * np.sqrt((q * q).sum()))
-            if len(score) > k and cosine.max() <= score[k]:
+            if len(score) >= enough and cosine.max() <= score[-1]:
                 break
             best, score = np.append(best, more), np.append(score, cosine)
-            top = np.lexsort((self.ids[self.first_id[best]], -score))[:k + 1]
+            top = np.lexsort((self.ids[self.first_id[best]], -score))[:enough]
             best, score = best[top], score[top]
         found = []
-        # One entry more than asked for, as one may be the query alone.
         for t in range(len(best)):
-            own = self.ids[self.first_id[best[t]]:self.first_id[best[t] + 1]][:k + 1]
-            found += [(-float(score[t]), int(i)) for i in own if i != query_id]
+            rows = self.ids[self.first_id[best[t]]:self.first_id[best[t] + 1]]
+            found += [(-float(score[t]), int(i)) for i in rows[rows != query_id][:k]]
         return [(query_id, i, -s) for s, i in sorted(found)[:k]]
 
 
@@ -104,8 +106,10 @@ def _searched(pivots, k):
         found = []
         if (~asks).any() and asks.any():
             segment = Segment(ids[~asks], x[~asks], pivots)
-            query_ids, first = np.unique(ids[asks], return_index=True)
-            queries = x[asks][first]
+            ids, x = ids[asks], x[asks]
+            order = np.lexsort((*x.T[::-1], ids))
+            query_ids, first = np.unique(ids[order], return_index=True)
+            queries = x[order][first]
             for query_id, q, near in zip(query_ids.tolist(), queries, nearest_pivots(queries, pivots)):
                 found += segment.search(query_id, q, near, k)
         columns = list(zip(*found)) or [()] * 3
@@ -119,8 +123,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     cosine). Ties go to the smaller id.
 
     Vectors that are null, zero, or have a component that is null or not finite
-    take no part, nor do those of another length than most, nor rows without id. Of
-    rows that share an id one takes part.
+    take no part, nor do those of another length than most, nor rows without id. Rows
+    that share an id are all candidates, but not for each other, and ask once, with the
+    vector that comes first in order.
     """
     folder = work_folder(vectors.sparkSession, "nearest-vectors")
     good = stored(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<double>").alias("vector"),

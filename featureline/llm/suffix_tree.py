@@ -9,8 +9,7 @@ The tree's nodes are contexts of up to four symbols inside a word. A context is
 when it is frequent enough and when what follows it differs, by relative entropy,
 from what follows the shorter context inside it; the rest of the tree would say the
 same. Each distribution is smoothed with that of the next shorter context, and a
-symbol is scored in the longest context kept. The tree learns from the distinct words
-of each slice of text, since frequent words needn't be spelled. Rare bytes share
+symbol is scored in the longest context kept. The tree learns from all words. Rare bytes share
 symbols, so that a context fits into 24 bits and a table finds its node.
 
 Words have contexts, too: the word before. A word is kept as a context when what follows
@@ -125,7 +124,9 @@ def _counts(batches):
             data, starts, ends, _, words = _words(part.column("text"))
             distinct, at, n = np.unique(words, return_index=True, return_counts=True)
             held[WORD] += [(distinct, n), (np.array([END_WORD]), np.array([part.num_rows]))]
-            held[GRAM].append(np.unique(Spelling(data, starts[at], ends[at]).grams(), return_counts=True))
+            # A word brings its symbols and one end as often as it occurs, however texts are dealt into slices.
+            grams, place = np.unique(Spelling(data, starts[at], ends[at]).grams(), return_inverse=True)
+            held[GRAM].append((grams, np.bincount(place, np.repeat(n, ends[at] - starts[at] + 1)).astype(np.int64)))
             for kind, parts in held.items():
                 if sum(len(k) for k, _ in parts) > HELD_COUNTS:
                     held[kind] = [_merged(parts)]

@@ -1,5 +1,6 @@
 """License notices, URL verdicts, nearest vectors and text scores against plain versions."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -102,6 +103,60 @@ def test_mined_rules_follow_the_labels(spark):
     assert (found[80], found[81]) == ("block", "allow")
 
 
+def plain_verdicts(pages, support, confidence):
+    """The best rule of every combination of tokens, counted one by one."""
+    labelled = [(frozenset(r.tokens), r.ruled) for r in pages if r.ruled]
+    counts = Counter()
+    for tokens, verdict in labelled:
+        for size in range(1, len(tokens) + 1):
+            for part in map(frozenset, itertools.combinations(sorted(tokens), size)):
+                counts[part] += 1
+                counts[part, verdict] += 1
+    rules = {}
+    for key, n in counts.items():
+        if isinstance(key, tuple) and n >= support * len(labelled) and n >= confidence * counts[key[0]]:
+            rules[key] = (n / counts[key[0]], n / len(labelled), key[1])
+    found = {}
+    for r in pages:
+        fits = [rule for (part, _), rule in rules.items() if part <= set(r.tokens)]
+        found[r.page_id] = r.ruled or (max(fits)[2] if fits else U.DEFAULT)
+    return found
+
+
+def test_mined_verdicts_equal_those_of_all_combinations(spark):
+    rng = random.Random(8)
+    hosts = ["a.net", "b.net", "example.net", "example.com", "w.org", "new.io"]
+    urls = [f"http://{rng.choice(hosts)}/{rng.choice(['en', 'de', 'fr'])}/{'/'.join(rng.choices(['x', 'ads', 'news', 'top', 'shop'], k=rng.randint(0, 2)))}"
+            for _ in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = U.with_tokens(U.with_rule(U.with_address(pages))).collect()
+    expected = plain_verdicts(rows, 0.02, 0.7)
+    assert set(expected.values()) == {"allow", "block"}
+    assert {r.page_id: r.verdict for r in U.filter_urls(pages, support=0.02, confidence=0.7).collect()} == expected
+
+
+def test_long_paths_do_not_multiply_rules(spark):
+    long = "/".join(f"part{chr(97 + k)}" for k in range(26)) + "/" + "/".join("abcd")
+    urls = [f"http://s.net/{long}" if k % 2 else f"http://w.org/fr/{long if k % 4 else 'x'}" for k in range(100)] + [f"http://new.io/{long}"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in U.filter_urls(pages).collect()}
+    assert found[1] == "block" and found[0] == "allow" and len(found) == 101
+
+
+def test_rows_that_share_an_id_are_all_candidates(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [1.0, 0.1]), (2, [1.0, 1.0]), (0, [0.9, 0.1])]
+    for order in (rows, rows[::-1]):
+        found = V.nearest(spark.createDataFrame(order, "vec_id long, vector array<double>"), V.F.col("vec_id") == 0, k=2).collect()
+        assert [(r.vec_id, round(r.score, 3)) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 1.0), (2, 0.781)]
+
+
+def test_text_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(9)
+    docs = documents(spark, [prose(rng, rng.randint(1, 60)) for _ in range(60)])
+    one, many = (by_id(S.score_texts(d, d), "score") for d in (docs.repartition(1), docs.repartition(7, "doc_id")))
+    assert {k: v[0] for k, v in one.items()} == approx({k: v[0] for k, v in many.items()}, rel=1e-6)
+
+
 def test_nearest_vectors_against_all_rows(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(5, 16))
