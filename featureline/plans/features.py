@@ -9,6 +9,7 @@ from featureline.plans import common
 from featureline.schemas import DAY_MS, WINDOW_MS
 from featureline.session import new_work_dir
 from featureline.sources import history as H
+from featureline.sources.buckets import read_buckets, write_buckets
 
 HISTORY_COLS = ["entity_id", "total_amount", "event_type", "feature_timestamp", "date"]
 
@@ -107,6 +108,20 @@ def history_late_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.read(spark, store)
 
 
+HISTORY_BUCKETS = 512
+
+
+def bucketed_history(spark: SparkSession, tables_dir: str, path: str | None = None, buckets: int = HISTORY_BUCKETS) -> DataFrame:
+    """Writes the feature history in sorted buckets by entity, and returns it. What groups or
+    joins it by entity, such as the newest row of each or its label, reads the
+    buckets where they lie, so a history that serves many jobs is shuffled once."""
+    path = path or new_work_dir(spark, "history-buckets")
+    history = common.history(spark, tables_dir)
+    write_buckets(history, path, ["entity_id"], buckets)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in history.schema.fields)
+    return read_buckets(spark, path, columns, ["entity_id"], buckets)
+
+
 def history_quality(history: DataFrame) -> DataFrame:
     """Per date partition: rows, extra copies of exact duplicate rows (left by
     restarts), (entity, time) keys stored with more than one value, and

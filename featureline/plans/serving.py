@@ -11,6 +11,7 @@ from featureline.plans import common, training
 from featureline.schemas import ONLINE_SNAPSHOT, WINDOW_MS
 from featureline.session import new_work_dir
 from featureline.sources import snapshots as S
+from featureline.sources.buckets import read_buckets, write_buckets
 from featureline.sources.tables import read_table
 
 
@@ -84,6 +85,17 @@ def online_upsert(spark: SparkSession, tables_dir: str, batch_date: str = UPSERT
 LOOKUP_ENTITY = "user-0"
 
 
+LOOKUP_BUCKETS = 64
+
+
+def keyed_online_store(spark: SparkSession, tables_dir: str, path: str | None = None, buckets: int = LOOKUP_BUCKETS) -> DataFrame:
+    """Writes the online store export in files by a hash of the key, and returns it.
+    ``operators.online.lookup_one`` then reads the one file that may hold an id."""
+    path = path or new_work_dir(spark, "online-keyed")
+    write_buckets(read_table(spark, tables_dir, "online_snapshot"), path, ["key"], buckets)
+    return read_buckets(spark, path, "key string, fields map<string, string>", ["key"], buckets)
+
+
 def lookup_one(spark: SparkSession, tables_dir: str, entity_id: str = LOOKUP_ENTITY) -> DataFrame:
     """Current features of one entity, or a row of zeros when the store does not know it."""
     return O.lookup_one(spark, read_table(spark, tables_dir, "online_snapshot"), entity_id)
