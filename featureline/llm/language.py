@@ -105,7 +105,7 @@ def train(docs: DataFrame) -> LanguageModel:
     rows = (known.select("doc_id", "lang", "text").join(if_small(chosen, chosen.count()), "doc_id")
             .mapInArrow(_counted, "lang string, buckets array<int>, shares array<float>").collect())
     chosen.unpersist()
-    return fit([(r.lang, np.array(r.buckets), np.array(r.shares)) for r in rows])
+    return fit([(r.lang, np.array(r.buckets, np.int64), np.array(r.shares, np.float64)) for r in rows])
 
 
 def fit(rows: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageModel:

@@ -35,7 +35,9 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by", "Licensed under CC BY 4.0"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
@@ -45,9 +47,11 @@ TEMPLATES = [
 ]
 CONTAINMENT = 0.9
 
-# A notice spans at most this many times the words of the longest template, and a run
-# has the beginnings of notices in this many times such a span.
+# A notice spans at most this many times the words of its template, and a few more.
 SPREAD = 2
+MORE_WORDS = 4
+
+# A run has the beginnings of notices in this many times the longest span.
 RUN_SPANS = 8
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -64,6 +68,12 @@ def _words(text: str) -> list[str]:
     return [w for w in re.split(NOT_WORD, text.lower()) if w]
 
 
+def _telling(label: str, words: list[str], needed: int, sets: list[tuple[str, list[str]]]) -> list[str]:
+    """The words without which a template might be taken for one of another license."""
+    others = [set(ws) for other, ws in sets if other != label and len(set(words) & set(ws)) >= needed]
+    return sorted({w for ws in others for w in set(words) - ws})
+
+
 def _places(words: str, phrases: dict[str, str]) -> Column:
     """(start, label) of every place where a phrase stands in the array column ``words``."""
     # A first word decides early, so most places cost one comparison.
@@ -113,14 +123,14 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containm
     makes, that holds the share ``containment`` of a template's words: ``doc_key``,
     ``line`` (from 0), ``label``, how many words are ``shared`` and the share
     ``contained`` (of the best template of that label), the block's ``words`` and the
-    ``held`` templates, each with the number of words ``needed``."""
+    ``held`` templates, each with the number of words ``needed`` and the ``telling`` ones."""
     spark = docs.sparkSession
     sets = [(label, sorted(set(_words(text)))) for label, text in templates]
     vocabulary = sorted({w for _, ws in sets for w in ws})
     if not vocabulary:
         return docs.select("doc_key", F.lit(0).alias("line"), F.lit("").alias("label"),
                            F.lit(0).alias("shared"), F.lit(0.0).alias("contained"), words_of("text").alias("words"),
-                           F.expr("array(struct(0 AS needed, array('') AS template))").alias("held")).limit(0)
+                           F.expr("array(struct(0 AS needed, array('') AS template, array('') AS telling))").alias("held")).limit(0)
     known = F.array(*map(F.lit, vocabulary))
     # One row for each word of the templates at most.
     counts = dict(docs.select(F.explode(F.array_intersect(known, words_of("text"))).alias("w")).groupBy("w").count().collect())
@@ -131,8 +141,9 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containm
     for label, ws in sets:
         ordered = sorted(ws, key=rank.get)
         needed = math.ceil(containment * len(ws) - 1e-9)
-        prefixes += [(w, k, needed, label, ordered) for k, w in enumerate(ordered[:len(ws) - needed + 1])] if ws else []
-    index = spark.createDataFrame(prefixes, "word string, place int, needed int, label string, template array<string>")
+        telling = _telling(label, ws, needed, sets)
+        prefixes += [(w, k, needed, label, ordered, telling) for k, w in enumerate(ordered[:len(ws) - needed + 1])] if ws else []
+    index = spark.createDataFrame(prefixes, "word string, place int, needed int, label string, template array<string>, telling array<string>")
 
     ordered = F.array(*map(F.lit, by_rarity))
     owned = (blocks(docs).select("doc_key", "line", "words", F.array_intersect(ordered, "words").alias("own"))
@@ -145,7 +156,7 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]], containm
             .where("shared >= needed")
             .groupBy("doc_key", "line", "label")
             .agg(F.max("shared").alias("shared"), F.max(F.expr("shared / size(template)")).alias("contained"),
-                 F.first("words").alias("words"), F.collect_set(F.struct("needed", "template")).alias("held")))
+                 F.first("words").alias("words"), F.collect_set(F.struct("needed", "template", "telling")).alias("held")))
 
 
 def notices(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
@@ -154,7 +165,7 @@ def notices(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
     can be seen in it), arrays of ``label``, ``start`` and ``stop`` (the first
     and last word, from 1), the ``own`` words of the template in between, their share
     ``contained``, the ``template`` and how many words of it may be ``missing``."""
-    span = SPREAD * max((len(_words(text)) for _, text in templates), default=1)
+    span = SPREAD * max((len(_words(text)) for _, text in templates), default=1) + MORE_WORDS
     step = RUN_SPANS * span
     # For each template word as the last one, how far back each of the words stands.
     tails = f"""transform(filter(sequence(1, size(words)), j -> array_contains(template, words[j - 1])),
@@ -167,8 +178,10 @@ def notices(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
     held = (template_matches(docs, templates, blocks=word_runs(span))
             .select("doc_key", "line", "label", "words", F.inline("held"))
             .withColumn("tails", F.expr(tails)).withColumn("spans", F.expr(spans))
-            .select("doc_key", "line", "label", "words", "needed", "template", F.inline(F.expr(shortest)))
-            .withColumn("own", F.expr("array_intersect(template, slice(words, start, stop - start + 1))")))
+            .select("doc_key", "line", "label", "words", "needed", "template", "telling", F.inline(F.expr(shortest)))
+            .where(f"stop - start < {SPREAD} * size(template) + {MORE_WORDS}")
+            .withColumn("own", F.expr("array_intersect(template, slice(words, start, stop - start + 1))"))
+            .where(F.size(F.array_except("telling", "own")) == 0))
     return (held.groupBy("doc_key", "line")
             .agg(F.collect_list(F.expr("""struct(label, start, stop, own, size(own) / size(template) AS contained,
                                                  template, size(template) - needed AS missing)""")).alias("found"))

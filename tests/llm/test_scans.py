@@ -84,6 +84,20 @@ def test_each_notice_of_a_line_keeps_its_license(spark):
     assert by_id(L.license_scan(documents(spark, list(texts))), "labels") == {k: (v,) for k, v in enumerate(texts.values())}
 
 
+def test_similar_licenses_and_scattered_words(spark):
+    work = "This work is licensed under a Creative Commons {} 4.0 International License."
+    texts = {
+        work.format("Attribution"): "cc-by",
+        work.format("Attribution-NonCommercial"): "cc-by-nc",
+        work.format("Attribution-ShareAlike"): "cc-by-sa",
+        work.format("Attribution-NonCommercial") + " " + work.format("Attribution"): "cc-by,cc-by-nc",
+        # Made up: has all words of a notice, but isn't one.
+        "The museum released its new catalogue last week, with rooms under the old roof open to all, and a talk "
+        "by two guests from MIT on how to get a driving license.": "",
+    }
+    assert by_id(L.license_scan(documents(spark, list(texts))), "labels") == {k: (v,) for k, v in enumerate(texts.values())}
+
+
 def test_curated_rules_and_mined_ones(spark):
     urls = [None, "", "no address", "http://", "http://NET/x", "http://a.net", "http://a.b.net/en/1?q#f", "https://example.net/en/1", "x://example.com/de/9",
             "http://example.com/fr/9", "http://knet/", "http://w.org/fr/", "http://w.org/FR/", "http://a.net?/en/"]
