@@ -50,10 +50,10 @@ def parse(value: Column) -> Column:
     """The payload as a VARIANT, or null when it is null or not JSON.
 
     The parser stops after the first value, whatever follows. Text that is one
-    value and nothing else also parses as the only item of an array and of an object."""
-    alone = (F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"w":'), value, F.lit("}"))).isNotNull())
-    return F.when(alone, F.try_parse_json(value))
+    value and nothing else also parses as the only item of an array, from which it
+    is taken, and of an object."""
+    item = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$[0]", "variant")
+    return F.when(F.try_parse_json(F.concat(F.lit('{"w":'), value, F.lit("}"))).isNotNull(), item)
 
 
 def is_numeric_kind(kind: Column) -> Column:
