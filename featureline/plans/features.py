@@ -8,8 +8,10 @@ from featureline.operators import windows as W
 from featureline.plans import common
 from featureline.schemas import DAY_MS, WINDOW_MS
 from featureline.session import new_work_dir
+from featureline.sources import entity_bitmaps
 from featureline.sources import history as H
 from featureline.sources.buckets import read_buckets, write_buckets
+from featureline.sources.commits import Store
 
 HISTORY_COLS = ["entity_id", "total_amount", "event_type", "feature_timestamp", "date"]
 
@@ -86,6 +88,13 @@ def history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.count_distinct("entity_id").alias("entities"))
 
 
+def active_entities(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """For each date of the history, its exact distinct entities, and those of the last 7
+    and 28 days up to it. They come from stored bitmaps, so a later run on the same
+    ``store`` reads only the rows of dates that have changed."""
+    return entity_bitmaps.active(Store(spark, store or load_history(spark, tables_dir)), {"day": 1, "week": 7, "four_weeks": 28})
+
+
 def partition_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature records stored per UTC date partition."""
     return common.history(spark, tables_dir).groupBy("date").agg(F.count(F.lit(1)).alias("records"))
@@ -169,6 +178,14 @@ HISTORY_SUMMARY_SQL = """
 SELECT count(*) AS records, count(DISTINCT entity_id) AS entities FROM feature_history
 """
 
+ACTIVE_ENTITIES_SQL = f"""
+WITH seen AS (SELECT DISTINCT {UTC_DATE_SQL} AS date, entity_id FROM feature_history)
+SELECT d.date, count(DISTINCT entity_id) FILTER (WHERE s.date = d.date) AS day,
+       count(DISTINCT entity_id) FILTER (WHERE s.date > d.date - 7) AS week, count(DISTINCT entity_id) AS four_weeks
+FROM (SELECT DISTINCT date FROM seen) d JOIN seen s ON s.date > d.date - 28 AND s.date <= d.date
+GROUP BY d.date
+"""
+
 PARTITION_ROW_COUNTS_SQL = "SELECT date, count(*) AS records FROM feature_history GROUP BY date"
 
 HISTORY_WRITE_SQL = f"""

@@ -9,6 +9,7 @@ REFERENCE_SQL = {
     "history_scan": features.HISTORY_SCAN_SQL,
     "history_scan_until": features.HISTORY_SCAN_UNTIL_SQL,
     "history_summary": features.HISTORY_SUMMARY_SQL,
+    "active_entities": features.ACTIVE_ENTITIES_SQL,
     "partition_row_counts": features.PARTITION_ROW_COUNTS_SQL,
     "history_write": features.HISTORY_WRITE_SQL,
     "history_compaction": features.HISTORY_COMPACTION_SQL,

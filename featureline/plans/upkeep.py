@@ -10,6 +10,7 @@ from featureline.plans import common, ingest, training
 from featureline.plans.serving import SNAPSHOT_TIME_MS
 from featureline.schemas import FEATURE_RECORD, ONLINE_KEY_PREFIX, ONLINE_SNAPSHOT, WINDOW_MS
 from featureline.session import new_work_dir
+from featureline.sources import entity_bitmaps as B
 from featureline.sources import history as H
 from featureline.sources.commits import Folder, Store
 from featureline.sources.tables import read_table
@@ -128,7 +129,8 @@ def erase_entities(store: Store, entities: list[str]) -> DataFrame:
         else:
             added[table] = store_training(store, kept) if table == TRAINING else [store.write(kept, table)]
             removed[table] = tables[table]
-    if removed:
+    added[B.NUMBERS], removed[B.NUMBERS] = B.without_entities(store, entities)
+    if any(removed.values()):
         store.commit(added, removed)
     return spark.createDataFrame(report, "store string, entity_id string, removed long, kept long")
 

@@ -46,6 +46,20 @@ FEATURE_HISTORY = T.StructType(
     + [T.StructField("date", T.DateType())]
 )
 
+# Each entity's place in the history's bitmaps, and these by date in pieces.
+ENTITY_NUMBER = T.StructType([
+    T.StructField("entity_id", T.StringType()),
+    T.StructField("number", T.LongType()),
+])
+
+ENTITY_BITMAP = T.StructType([
+    T.StructField("piece", T.LongType()),
+    T.StructField("records", T.LongType()),
+    T.StructField("bits", T.BinaryType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("attempt", T.StringType()),
+])
+
 OUTCOMES = T.StructType([
     T.StructField("label_id", T.LongType()),
     T.StructField("entity_id", T.StringType()),

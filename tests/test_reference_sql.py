@@ -13,6 +13,7 @@ JOBS = {
     "history_scan": features.history_scan,
     "history_scan_until": features.history_scan_until,
     "history_summary": features.history_summary,
+    "active_entities": features.active_entities,
     "partition_row_counts": features.partition_row_counts,
     "history_write": features.history_write,
     "history_compaction": features.history_compaction,
