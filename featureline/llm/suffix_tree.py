@@ -1,20 +1,20 @@
-"""A language model that spells words with a probabilistic suffix tree, next to a word baseline.
-
-A text is a sequence of words (A-Z as a-z) and an end. A word seen in training has
-two ways to appear: as a whole, by its share of the training words, or spelled byte by
-byte by the suffix tree. What is left for unseen words is the share of words seen once;
-an unseen word is one of their estimated number, or spelled by the tree.
-
-The tree's nodes are contexts of up to four symbols inside a word. A context is kept
-when it is frequent enough and when what follows it differs, by relative entropy,
-from what follows the shorter context inside it; the rest of the tree would say the
-same. Each distribution is smoothed with that of the next shorter context, and a
-symbol is scored in the longest context kept. The tree learns from all words. Rare bytes share
-symbols, so that a context fits into 24 bits and a table finds its node.
-
-Words have contexts, too: the word before. A word is kept as a context when what follows
-it differs from what follows any word, and its frequent successors are remembered with
-their counts. All other words follow it as often as they follow any word.
+"""A language model with variable-length contexts (a probabilistic suffix tree), next to a word baseline.
+
+A text is a sequence of words (A-Z as a-z) and an end. A word seen in training has the
+word before as its context when what follows that one differs, by relative entropy,
+from what follows any word; otherwise it has none. The words seen after a context at
+least LEAST_PAIRS times are remembered with their counts, and all others follow it as
+often as they follow any word. These counts grow with the corpus: the frequent ones go to
+every task, and the others are joined, which changes only where a count is looked up.
+Words too rare for a place of their own share symbols as contexts and after them.
+
+What is left for unseen words is the share of words seen once. An unseen word is one
+of their estimated number, or spelled byte by byte by a suffix tree of letters. Its
+nodes are contexts of up to four symbols inside a word. A context is kept when it is
+frequent enough and when what follows it differs from what follows the shorter context
+inside it. Each distribution is smoothed with that of the next shorter context, and a
+symbol is scored in the longest context kept. The tree learns from all words. Rare bytes
+share symbols, so that a context fits into 24 bits and a table finds its node.
 
 The baseline gives each word its add-one smoothed share of all training words. Its
 counts cover all words; the frequent ones, few by definition, go to every task,
@@ -44,14 +44,19 @@ SMOOTHING = 5.0
 # A word is frequent when it makes up at least this share of all words.
 FREQUENT_SHARE = 1 / 500_000
 
-# Two words in a row are remembered when they make up at least this share of all words,
-# so there are at most 1 / PAIR_SHARE such pairs.
-PAIR_SHARE = 1 / 1_000_000
+# Rarer words share this many symbols.
+SHARED_SYMBOLS = 1 << 18
+
+# Two words in a row are remembered when they occur so often.
+LEAST_PAIRS = 2
 PAIR_SMOOTHING = 100.0
 
-# How often a seen and an unseen word are spelled.
-SPELLED_SEEN = 0.05
-SPELLED_UNSEEN = 0.5
+# Remembered pairs with at least this share of all words go to every task, at most
+# 1 / SENT_SHARE of them. The others are joined.
+SENT_SHARE = 1 / 1_000_000
+
+# How often an unseen word is spelled.
+SPELLED = 0.5
 
 # Counts a task holds back before it merges them.
 HELD_COUNTS = 4_000_000
@@ -145,14 +150,18 @@ def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def _pairs(places: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where a frequent word follows another one in the same text, and a code of both.
-    ``places`` has each word's place among the frequent words, or -1."""
-    follows = places >= 0
-    follows[1:] &= places[:-1] >= 0
-    follows[first[first < len(places)]] = False
+def _symbols_of(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each word's place among the frequent words, or after them its shared symbol."""
+    places = _places(frequent, words)
+    return np.where(places >= 0, places, len(frequent) + words % SHARED_SYMBOLS)
+
+
+def _pairs(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a word follows another one in the same text, and a code of both symbols."""
+    follows = np.ones(len(symbols), bool)
+    follows[first[first < len(symbols)]] = False
     at = np.flatnonzero(follows)
-    return at, (places[at - 1] << 32) | places[at]
+    return at, (symbols[at - 1] << 32) | symbols[at]
 
 
 def _pair_counts(frequent: np.ndarray):
@@ -161,7 +170,7 @@ def _pair_counts(frequent: np.ndarray):
         for batch in batches:
             for part in slices(batch):
                 _, _, _, first, words = _words(part.column("text"))
-                parts.append(np.unique(_pairs(_places(frequent, words), first)[1], return_counts=True))
+                parts.append(np.unique(_pairs(_symbols_of(frequent, words), first)[1], return_counts=True))
                 if sum(len(k) for k, _ in parts) > HELD_COUNTS:
                     parts = [_merged(parts)]
                     if len(parts[0][0]) > HELD_COUNTS // 2:
@@ -237,38 +246,43 @@ def train_tree(grams: DataFrame) -> SuffixTree:
 
 @dataclass
 class WordContexts:
-    """What follows frequent words. ``rest[k]`` is the weight that word k, as a context,
-    leaves to the words without context, and ``log10[k]`` the logarithm of its share.
-    ``pairs`` are the codes of remembered pairs in order, ``counts`` their counts."""
-    rest: np.ndarray
+    """What follows words. ``log10[k]`` is the logarithm of the weight that symbol k, as a
+    context, leaves to the words without context, or 0 if it isn't kept. ``pairs`` are
+    the codes of the most frequent pairs in order, and ``gains`` what each adds to the
+    log10 probability of its second word."""
     log10: np.ndarray
     pairs: np.ndarray
-    counts: np.ndarray
-
-    def gain(self, places: np.ndarray, first: np.ndarray, log10: np.ndarray) -> np.ndarray:
-        """What the contexts add to the log10 probability of each word and, as every
-        word stands before a word or an end, of the ends. ``log10`` has each word's
-        own probability."""
-        gain = np.where(places >= 0, self.log10[places], 0.0) if len(self.log10) else np.zeros(len(places))
-        at, codes = _pairs(places, first)
+    gains: np.ndarray
+
+    def gain(self, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the contexts add at each word to a text's log10 probability. A word's weight as
+        a context counts at the word itself, as each stands before a word or an end. Then
+        the words whose pair has to be joined, and the codes of these pairs."""
+        gain = self.log10[symbols]
+        at, codes = _pairs(symbols, first)
         known = _places(self.pairs, codes)
-        at, known = at[known >= 0], known[known >= 0]
-        gain[at] += np.log10(1 + self.counts[known] / (self.rest[places[at - 1]] * 10.0 ** log10[at]))
-        return gain
-
-
-def learn_contexts(pairs: np.ndarray, n: np.ndarray, counts: np.ndarray, total: int) -> WordContexts:
-    """Keeps the words after which other words are likelier than elsewhere. ``counts``
-    are those of the frequent words, and ``n`` those of the pairs."""
-    before, share = pairs >> 32, counts / max(total, 1)
-    sums = lambda each: np.bincount(before, each, len(counts))
-    here, usual = n / counts[before], share[pairs & 0xFFFFFFFF]
-    rest, usual_rest = np.maximum(1 - sums(here), 0), np.maximum(1 - sums(usual), 1e-12)
-    divergence = sums(here * np.log(here / usual)) + rest * np.log(np.maximum(rest, 1e-12) / usual_rest)
-    context = (np.bincount(before, minlength=len(counts)) > 0) & (divergence >= LEAST_DIVERGENCE)
-    kept = context[before]
-    weight = np.where(context, counts * rest + PAIR_SMOOTHING, 1.0)
-    return WordContexts(weight, np.where(context, np.log10(weight / (counts + PAIR_SMOOTHING)), 0.0), pairs[kept], n[kept])
+        gain[at[known >= 0]] += self.gains[known[known >= 0]]
+        left = (known < 0) & (self.log10[symbols[at - 1]] != 0)
+        return gain, at[left], codes[left]
+
+
+def learn_contexts(pairs: DataFrame, symbols: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Keeps the symbols after which other words are likelier than elsewhere. ``pairs`` has
+    the code and count (``key``, ``n``) of two symbols in a row, and ``symbols`` each
+    ``symbol`` with its ``count`` and its ``share`` of all words. Returns the kept contexts
+    (``before``, ``weight``, ``log10``) and their pairs (``key``, ``n``, ``gain``)."""
+    each = (pairs.select("key", "n", F.shiftright("key", 32).alias("before"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("symbol"))
+            .join(F.broadcast(symbols.select("symbol", "share")), "symbol")
+            .join(F.broadcast(symbols.select(F.col("symbol").alias("before"), "count")), "before"))
+    here, least = F.col("n") / F.col("count"), F.lit(1e-12)
+    rest, usual_rest = F.greatest(1 - F.col("seen") / F.col("count"), F.lit(0.0)), F.greatest(1 - F.col("usual"), least)
+    kept = stored(each.groupBy("before", "count").agg(F.sum("n").alias("seen"), F.sum("share").alias("usual"),
+                                                      F.sum(here * F.ln(here / F.col("share"))).alias("apart"))
+                  .where(F.col("apart") + rest * F.ln(F.greatest(rest, least) / usual_rest) >= LEAST_DIVERGENCE)
+                  .withColumn("weight", F.col("count") * rest + PAIR_SMOOTHING)
+                  .select("before", "weight", F.log10(F.col("weight") / (F.col("count") + PAIR_SMOOTHING)).alias("log10")), f"{folder}/contexts")
+    gain = F.log10(1 + F.col("n") / (F.col("weight") * F.col("share")))
+    return kept, each.join(F.broadcast(kept), "before").select("key", "n", gain.alias("gain"))
 
 
 @dataclass
@@ -277,7 +291,7 @@ class TextModel:
     training, ``total`` words were seen, ``distinct`` distinct ones, and ``once`` and
     ``twice`` tell how many of these were seen so often."""
     tree: SuffixTree
-    contexts: WordContexts
+    contexts: WordContexts | None
     keys: np.ndarray
     counts: np.ndarray
     total: int
@@ -300,10 +314,10 @@ class TextModel:
         return F.log10((n + 1) / F.lit(self.total + self.distinct + 1))
 
     def own(self, n: Column, spelled: Column) -> Column:
-        """The model's log10 probability of a word seen ``n`` times that the tree spells
-        with the probability ``spelled``."""
-        seen = (1 - self.unseen) * ((1 - SPELLED_SEEN) * n / F.lit(max(self.total, 1)) + SPELLED_SEEN * spelled)
-        unseen = self.unseen * ((1 - SPELLED_UNSEEN) / self.unseen_words + SPELLED_UNSEEN * spelled)
+        """The model's log10 probability, without context, of a word seen ``n`` times. The tree
+        spells it with the probability ``spelled`` if it is unseen."""
+        seen = (1 - self.unseen) * n / F.lit(max(self.total, 1))
+        unseen = self.unseen * ((1 - SPELLED) / self.unseen_words + SPELLED * spelled)
         return F.log10(F.when(n > 0, seen).otherwise(unseen))
 
 
@@ -317,19 +331,21 @@ def _scores(model):
                 found = _places(model.keys, distinct)
                 frequent = found >= 0
                 n = np.where(frequent, model.counts[found], 1) if len(model.keys) else np.ones(len(distinct))
-                spelled = 10.0 ** model.tree.spell(Spelling(data, starts[at], ends[at]), table)
+                spelled = np.zeros(len(distinct))
+                spelled[~frequent] = 10.0 ** model.tree.spell(Spelling(data, starts[at][~frequent], ends[at][~frequent]), table)
                 base = np.log10((n + 1) / (model.total + model.distinct + 1))
-                own = np.log10((1 - model.unseen) * ((1 - SPELLED_SEEN) * n / max(model.total, 1) + SPELLED_SEEN * spelled))
+                own = np.log10((1 - model.unseen) * n / max(model.total, 1))
                 sums = lambda each: np.diff(np.append(0, np.cumsum(each))[first])
                 base, own = np.where(frequent, base, 0)[place], np.where(frequent, own, 0)[place]
-                own += model.contexts.gain(found[place], first, own)
+                gain, follows, pairs = model.contexts.gain(_symbols_of(model.keys, distinct)[place], first)
                 rare = ~frequent[place]
                 bounds = pa.array(np.append(0, np.cumsum(rare))[first].astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(first).astype(np.int64)), pa.array(sums(base)), pa.array(sums(own)),
+                    [part.column("doc_id"), pa.array(np.diff(first).astype(np.int64)), pa.array(sums(base)), pa.array(sums(own + gain)),
                      pa.ListArray.from_arrays(bounds, pa.array(words[rare])),
-                     pa.ListArray.from_arrays(bounds, pa.array(spelled[place][rare].astype(np.float32)))],
-                    ["doc_id", "n_words", "base", "own", "rare", "spelled"])
+                     pa.ListArray.from_arrays(bounds, pa.array(spelled[place][rare].astype(np.float32))),
+                     pa.ListArray.from_arrays(pa.array(np.searchsorted(follows, first).astype(np.int32)), pa.array(pairs))],
+                    ["doc_id", "n_words", "base", "own", "rare", "spelled", "pairs"])
     return score
 
 
@@ -350,19 +366,34 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = words.where((F.col("n") >= FREQUENT_SHARE * total) & (F.col("n") > 1) & (F.col("key") != END_WORD)).orderBy("key").toArrow()
     keys, known = frequent.column("key").to_numpy(), frequent.column("n").to_numpy()
     ends = F.lit((words.where(F.col("key") == END_WORD).first() or (0, 0))[1])
-    pairs = (texts(training).mapInArrow(_pair_counts(keys), "kind int, key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-             .where((F.col("n") >= PAIR_SHARE * total) & (F.col("n") > 1)).orderBy("key").toArrow())
-    model = TextModel(train_tree(counts.where(F.col("kind") == GRAM).select("key", "n")),
-                      learn_contexts(pairs.column("key").to_numpy(), pairs.column("n").to_numpy(), known, total),
-                      keys, known, total, distinct, once, twice)
-
-    schema = "doc_id long, n_words long, base double, own double, rare array<long>, spelled array<float>"
+    model = TextModel(train_tree(counts.where(F.col("kind") == GRAM).select("key", "n")), None, keys, known, total, distinct, once, twice)
+
+    # Every word's symbol, with its share of all words, of which unseen ones have theirs.
+    is_rare = (F.col("key") != END_WORD) & ((F.col("n") < FREQUENT_SHARE * total) | (F.col("n") == 1))
+    shared = words.where(is_rare).groupBy(F.pmod("key", F.lit(SHARED_SYMBOLS)).alias("symbol")).agg(F.sum("n").alias("n")).toArrow()
+    seen = np.append(known, np.zeros(SHARED_SYMBOLS, np.int64))
+    seen[len(known) + shared.column("symbol").to_numpy()] = shared.column("n").to_numpy()
+    share = (1 - model.unseen) * seen / max(total, 1)
+    share[len(known):] += model.unseen / SHARED_SYMBOLS
+    used = np.flatnonzero(seen)
+    symbols = docs.sparkSession.createDataFrame(pa.table({"symbol": used, "count": seen[used], "share": share[used]}))
+    pairs = stored(texts(training).mapInArrow(_pair_counts(keys), "kind int, key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+                   .where(F.col("n") >= LEAST_PAIRS), f"{folder}/pairs")
+    contexts, gains = learn_contexts(pairs, symbols, folder)
+    weights, sent = contexts.select("before", "log10").toArrow(), gains.where(F.col("n") >= SENT_SHARE * total).orderBy("key").toArrow()
+    log10 = np.zeros(len(seen))
+    log10[weights.column("before").to_numpy()] = weights.column("log10").to_numpy()
+    model.contexts = WordContexts(log10, sent.column("key").to_numpy(), sent.column("gain").to_numpy())
+
+    schema = "doc_id long, n_words long, base double, own double, rare array<long>, spelled array<float>, pairs array<long>"
     scored = stored(texts(docs).mapInArrow(_scores(model), schema).withColumn("row", F.monotonically_increasing_id()), f"{folder}/scored")
     n = F.coalesce("n", F.lit(0))
     rare = (scored.select("row", F.explode(F.arrays_zip("rare", "spelled")).alias("w")).select("row", "w.spelled", F.col("w.rare").alias("key"))
-            .join(words, "key", "left").groupBy("row")
-            .agg(F.sum(model.base(n)).alias("rare_base"), F.sum(model.own(n, F.col("spelled"))).alias("rare_own"),
-                 F.count_if(F.col("n").isNull()).alias("unknown")))
+            .join(words, "key", "left").select("row", model.base(n).alias("base"), model.own(n, F.col("spelled")).alias("own"),
+                                               F.col("n").isNull().cast("int").alias("unknown")))
+    follow = (scored.select("row", F.explode("pairs").alias("key")).join(gains.where(F.col("n") < SENT_SHARE * total), "key")
+              .select("row", F.lit(0.0).alias("base"), F.col("gain").alias("own"), F.lit(0).alias("unknown")))
+    rare = rare.union(follow).groupBy("row").agg(F.sum("base").alias("rare_base"), F.sum("own").alias("rare_own"), F.sum("unknown").alias("unknown"))
     zero = F.lit(0)
     return scored.join(rare, "row", "left").select(
         "doc_id", (F.col("n_words") + 1).alias("n_tokens"),

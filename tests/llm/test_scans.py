@@ -213,14 +213,33 @@ def test_next_symbols_of_every_node_add_up_to_one():
     assert [tree.orders[table[c]] for c in (0, 1, 65, 64 * 65 + 2)] == [0, 1, 2, 0]
 
 
-def test_words_after_a_context_add_up_to_one():
-    counts = np.array([40, 30, 20])  # of 100 words; word 1 mostly follows word 0
-    contexts = S.learn_contexts(np.array([1, (1 << 32) | 2, 2 << 32]), np.array([30, 6, 8]), counts, 100)
-    assert 1 in contexts.pairs and contexts.log10[0] < 0
-    own = np.log10(counts / 100)
-    after = [own[w] + contexts.gain(np.array([0, w]), np.array([0, 2]), np.array([own[0], own[w]]))[1] for w in range(3)]
-    # The gain of a word holds what it adds as the context of the next one, which isn't meant here.
-    after = 10.0 ** (np.array(after) - contexts.log10 + contexts.log10[0])
-    assert after.sum() + 0.1 * 10.0 ** contexts.log10[0] == approx(1)
-    apart = contexts.gain(np.array([0, 1]), np.array([0, 1, 2]), own[:2])
-    assert apart == approx(contexts.log10[:2])
+def test_text_scores_equal_a_plain_model_wherever_pairs_are_looked_up(spark, monkeypatch):
+    rng = random.Random(21)
+    texts = [prose(rng, rng.randint(1, 60)) for _ in range(60)] * 2  # every word is seen twice or more
+    docs = documents(spark, texts)
+    split = [spaced_words(t) for t in texts]
+    n, pairs = Counter(w for t in split for w in t), Counter(p for t in split for p in zip(t, t[1:]))
+    total = sum(n.values()) + len(texts)
+    seen = 1 - 1 / (total + 1)
+    share = {w: seen * c / total for w, c in n.items()}
+    rest, kept = {}, set()
+    for b in n:
+        after = {w: c for (a, w), c in pairs.items() if a == b and c >= S.LEAST_PAIRS}
+        rest[b] = left = max(1 - sum(after.values()) / n[b], 0)
+        apart = sum(c / n[b] * math.log(c / n[b] / share[w]) for w, c in after.items())
+        if after and apart + left * math.log(max(left, 1e-12) / max(1 - sum(share[w] for w in after), 1e-12)) >= S.LEAST_DIVERGENCE:
+            kept.add(b)
+
+    def chance(b, w):
+        """Of a word, or of an end (None), after b."""
+        own = share[w] if w else seen * len(texts) / total
+        if b not in kept:
+            return own
+        return ((pairs[b, w] if w else 0) + (n[b] * rest[b] + S.PAIR_SMOOTHING) * own) / (n[b] + S.PAIR_SMOOTHING)
+
+    plain = {k: sum(math.log10(chance(b, w)) for b, w in zip([None, *t], [*t, None])) for k, t in enumerate(split)}
+    assert kept
+    for sent in (S.SENT_SHARE, 0.002, 2):
+        monkeypatch.setattr(S, "SENT_SHARE", sent)
+        found = by_id(S.score_texts(docs, docs), "score")
+        assert {k: v[0] for k, v in found.items()} == approx(plain, rel=1e-6)
