@@ -47,6 +47,10 @@ FREQUENT_SHARE = 1 / 500_000
 # Rarer words share this many symbols.
 SHARED_SYMBOLS = 1 << 18
 
+# Bits of a word's symbol, enough for 1 / FREQUENT_SHARE + SHARED_SYMBOLS of them. Side by
+# side, two leave the upper bytes of their code empty, which compresses well.
+PLACE_BITS = 20
+
 # Two words in a row are remembered when they occur so often.
 LEAST_PAIRS = 2
 PAIR_SMOOTHING = 100.0
@@ -161,7 +165,7 @@ def _pairs(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     follows = np.ones(len(symbols), bool)
     follows[first[first < len(symbols)]] = False
     at = np.flatnonzero(follows)
-    return at, (symbols[at - 1] << 32) | symbols[at]
+    return at, (symbols[at - 1] << PLACE_BITS) | symbols[at]
 
 
 def _pair_counts(frequent: np.ndarray):
@@ -271,14 +275,16 @@ def learn_contexts(pairs: DataFrame, symbols: DataFrame, folder: str) -> tuple[D
     the code and count (``key``, ``n``) of two symbols in a row, and ``symbols`` each
     ``symbol`` with its ``count`` and its ``share`` of all words. Returns the kept contexts
     (``before``, ``weight``, ``log10``) and their pairs (``key``, ``n``, ``gain``)."""
-    each = (pairs.select("key", "n", F.shiftright("key", 32).alias("before"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("symbol"))
-            .join(F.broadcast(symbols.select("symbol", "share")), "symbol")
-            .join(F.broadcast(symbols.select(F.col("symbol").alias("before"), "count")), "before"))
-    here, least = F.col("n") / F.col("count"), F.lit(1e-12)
+    each = (pairs.select("key", "n", F.shiftright("key", PLACE_BITS).alias("before"), F.col("key").bitwiseAND(F.lit(2**PLACE_BITS - 1)).alias("symbol"))
+            .join(F.broadcast(symbols.select("symbol", "share")), "symbol"))
+    least = F.lit(1e-12)
+    # The sum of p * ln(p / share) over the words after a context, where p is n / count.
+    apart = (F.col("sum") - F.col("seen") * F.ln("count")) / F.col("count")
     rest, usual_rest = F.greatest(1 - F.col("seen") / F.col("count"), F.lit(0.0)), F.greatest(1 - F.col("usual"), least)
-    kept = stored(each.groupBy("before", "count").agg(F.sum("n").alias("seen"), F.sum("share").alias("usual"),
-                                                      F.sum(here * F.ln(here / F.col("share"))).alias("apart"))
-                  .where(F.col("apart") + rest * F.ln(F.greatest(rest, least) / usual_rest) >= LEAST_DIVERGENCE)
+    kept = stored(each.groupBy("before").agg(F.sum("n").alias("seen"), F.sum("share").alias("usual"),
+                                                      F.sum(F.col("n") * F.ln(F.col("n") / F.col("share"))).alias("sum"))
+                  .join(symbols.select(F.col("symbol").alias("before"), "count"), "before")
+                  .where(apart + rest * F.ln(F.greatest(rest, least) / usual_rest) >= LEAST_DIVERGENCE)
                   .withColumn("weight", F.col("count") * rest + PAIR_SMOOTHING)
                   .select("before", "weight", F.log10(F.col("weight") / (F.col("count") + PAIR_SMOOTHING)).alias("log10")), f"{folder}/contexts")
     gain = F.log10(1 + F.col("n") / (F.col("weight") * F.col("share")))
@@ -376,7 +382,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     share = (1 - model.unseen) * seen / max(total, 1)
     share[len(known):] += model.unseen / SHARED_SYMBOLS
     used = np.flatnonzero(seen)
-    symbols = docs.sparkSession.createDataFrame(pa.table({"symbol": used, "count": seen[used], "share": share[used]}))
+    symbols = stored(docs.sparkSession.createDataFrame(pa.table({"symbol": used, "count": seen[used], "share": share[used]})), f"{folder}/symbols")
     pairs = stored(texts(training).mapInArrow(_pair_counts(keys), "kind int, key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
                    .where(F.col("n") >= LEAST_PAIRS), f"{folder}/pairs")
     contexts, gains = learn_contexts(pairs, symbols, folder)
