@@ -37,7 +37,7 @@ QUARANTINE = KeptTable("quarantine", E.quarantine)
 
 
 def _rejects(records: DataFrame) -> DataFrame:
-    return (records.where("reason IS NOT NULL").groupBy("batch", window_start(WINDOW_MS).alias("window_start"), "reason")
+    return (records.where("reason IS NOT NULL").groupBy("batch", "step", window_start(WINDOW_MS).alias("window_start"), "reason")
             .agg(F.count("*").alias("rejected")))
 
 
@@ -68,12 +68,13 @@ MINUTES = KeptTable("minutes", _minutes, lambda rows: _merged(rows, ["minute", "
 RECORDS = KeptTable("records", lambda records: records.select("kafka_partition", "kafka_offset", "key", "value", "broker_ts"))
 
 
-def _drained(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, max_files: int | None, table: KeptTable) -> DataFrame:
+def _drained(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None, max_files: int | None, table: KeptTable,
+             step_files: int | None = None) -> DataFrame:
     """Reads what the topic holds now, and returns the table that is derived from all records read so far."""
     work = work_dir or new_work_dir(spark, name)
     root = f"{work}/out/{name}"
     start(stream_table(spark, tables_dir, "raw_events", max_files), root, f"{work}/checkpoints/{name}", [table],
-          {"availableNow": True}, whole=table is RECORDS).awaitTermination()
+          {"availableNow": True}, whole=table is RECORDS, step_files=step_files).awaitTermination()
     return table.read(Store(spark, root))
 
 
@@ -139,11 +140,12 @@ def stream_reject_counts(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 
 def stream_reject_batches(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = 1) -> DataFrame:
-    """Per micro-batch with rejections, in the order of reading: how many, and how many so far."""
-    rejects = _drained(spark, tables_dir, "rejects", work_dir, max_files, REJECTS)
-    # One row for each micro-batch.
-    return rejects.groupBy("batch").agg(F.sum("rejected").alias("rejected")).selectExpr(
-        "row_number() OVER (ORDER BY batch) AS batch", "rejected", "sum(rejected) OVER (ORDER BY batch) AS rejected_total")
+    """Per batch of ``max_files`` files with rejections, in the order of reading: how many, and how
+    many so far. One micro-batch reads all files that have come, and tells their batches apart."""
+    rejects = _drained(spark, tables_dir, "rejects", work_dir, None, REJECTS, step_files=max_files)
+    # One row for each batch of files.
+    return rejects.groupBy("batch", "step").agg(F.sum("rejected").alias("rejected")).selectExpr(
+        "row_number() OVER (ORDER BY batch, step) AS batch", "rejected", "sum(rejected) OVER (ORDER BY batch, step) AS rejected_total")
 
 
 def stream_reject_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,10 +29,12 @@ GATHERED = 16
 
 OFFSETS = "offsets"
 
-# What a table is derived from: checked distinct records, and the number of the commit that brings them.
+# What a table is derived from: checked distinct records, the number of the commit that brings them, and
+# their step within it (0 unless files are read in steps).
 RECORD = T.StructType(RAW_RECORD.fields + [
     T.StructField("reason", T.StringType()), T.StructField("entity_id", T.StringType()), T.StructField("amount", T.DoubleType()),
-    T.StructField("event_type", T.IntegerType()), T.StructField("timestamp", T.LongType()), T.StructField("batch", T.LongType())])
+    T.StructField("event_type", T.IntegerType()), T.StructField("timestamp", T.LongType()), T.StructField("batch", T.LongType()),
+    T.StructField("step", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -79,30 +81,47 @@ def query_key(spark: SparkSession, checkpoint: str) -> str:
     return found
 
 
-def new_records(store: Store, now: Commit, batch: DataFrame, whole: bool) -> DataFrame:
-    """The batch's checked records that weren't read before, each once. Unless they are
-    wanted ``whole``, only rejected ones keep their payload, which saves moving it."""
-    rows = E.checked(batch)
+def in_steps(batch: DataFrame, files: int) -> DataFrame:
+    """Numbers the steps in which the batch's files (column ``file``) would be read, oldest
+    first and so many ``files`` at a time."""
+    place = F.row_number().over(Window.orderBy("file")) - 1
+    steps = batch.select("file").distinct().select("file", F.floor(place / files).alias("step"))
+    return batch.join(F.broadcast(steps), "file").drop("file")
+
+
+def new_records(store: Store, now: Commit, batch: DataFrame, whole: bool, step_files: int | None = None) -> DataFrame:
+    """The batch's checked records that weren't read before, each once, in the first step
+    that has it. Unless they are wanted ``whole``, only rejected ones keep their payload,
+    which saves moving it."""
+    rows = E.checked(in_steps(batch, step_files) if step_files else batch.withColumn("step", F.lit(0).cast("long")))
     if not whole:
         rows = rows.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     read = store.read(now.tables.get(OFFSETS, []), store.spark.createDataFrame([], offsets.RANGES).schema)
-    return (offsets.unread(rows.dropDuplicates(E.RECORD_ID), read)
+    if step_files:
+        others = [c for c in rows.columns if c not in (*E.RECORD_ID, "step")]
+        rows = rows.groupBy(*E.RECORD_ID).agg(F.min(F.struct("step", *others)).alias("r")).select(*E.RECORD_ID, "r.*")
+    else:
+        rows = rows.dropDuplicates(E.RECORD_ID)
+    return (offsets.unread(rows, read)
             .withColumn("batch", F.lit(now.number + 1).cast("long")).select(RECORD.fieldNames()))
 
 
 def start(records: DataFrame, root: str, checkpoint: str, tables: list[KeptTable], trigger: dict, whole: bool = False,
-          also=None, afterwards=None):
+          also=None, afterwards=None, step_files: int | None = None):
     """Starts a query that keeps ``tables`` in the store ``root``. ``also(store, now, new_records)``
     may return further folders to add and to remove with each commit, by table, and
-    ``afterwards(store)`` is called behind it."""
+    ``afterwards(store)`` is called behind it. A stream of files may tell its records apart by
+    steps of ``step_files`` files, without a micro-batch, and its fixed cost, for each."""
     spark = configure(records.sparkSession)
+    if step_files:
+        records = records.withColumn("file", F.struct("_metadata.file_modification_time", "_metadata.file_path"))
     store, key = Store(spark, root), query_key(spark, checkpoint)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         now = store.newest()
         if now.done.get(key, -1) >= batch_id:
             return
-        fresh = new_records(store, now, batch, whole).persist()
+        fresh = new_records(store, now, batch, whole, step_files).persist()
         try:
             added, removed = also(store, now, fresh) if also else ({}, {})
             for table in tables:

@@ -227,6 +227,18 @@ def test_rejections_of_each_micro_batch(spark):
     assert sorted(map(tuple, jobs.stream_reject_batches(spark, tables).collect())) == [(1, 1, 1), (2, 2, 3)]
 
 
+def test_rejections_of_many_files_take_one_micro_batch(spark):
+    # Made-up events; the last file repeats the first one.
+    tables, _ = write_fixture_files(spark, "t-reject-steps", [
+        [("a", 1.0, 1, 1), (None, 1.0, 1, 1)], [("a", 1.0, 1, 1), (None, 1.0, 1, 1), (None, 2.0, 1, 1)], [("b", 1.0, 1, 1)], [("b", 1.0, 1, 1), (None, 3.0, 1, 2)]])
+    shutil.copy(f"{tables}/raw_events.parquet/part-0.parquet", f"{tables}/raw_events.parquet/a-copy.parquet")
+    for files, wanted in ((1, [(1, 1, 1), (2, 2, 3), (3, 1, 4)]), (2, [(1, 3, 3), (2, 1, 4)])):
+        work = new_work_dir(spark, "t-reject-steps")
+        for _ in range(2):
+            assert sorted(map(tuple, jobs.stream_reject_batches(spark, tables, work, files).collect())) == wanted
+        assert list(Store(spark, f"{work}/out/rejects").newest().done.values()) == [0]
+
+
 def test_event_time_windows_drop_late_events(spark):
     tables, _ = write_fixture_files(spark, "t-event-time", FIXTURE_FILES)
     got = jobs.stream_event_windows(spark, tables, delay="0 seconds", max_files=1)
