@@ -107,12 +107,18 @@ def duplicate_payloads(raw: DataFrame) -> DataFrame:
                      keep=["value", "records", "first_broker_ts", "last_broker_ts"])
 
 
+# A task that parses payloads gives its fields to this many others. They take far more room than compressed payloads.
+PARTS_OF_FIELDS = 16
+
+
 def payload_fields(raw: DataFrame) -> DataFrame:
     """Top-level field names of object payloads, with how often each holds a
     null, a string or a number (the last occurrence of a repeated key).
 
     ``raw`` may hold replayed copies; fields are extracted per row and the
     small (record, field, type) rows are deduplicated, not whole payloads.
+    Few of them repeat, so they are first dealt to tasks whose number grows with
+    ``raw``: a task that kept those of a whole split apart would need gigabytes.
     """
     from featureline.operators.events import RECORD_ID
 
@@ -120,7 +126,9 @@ def payload_fields(raw: DataFrame) -> DataFrame:
     # Non-objects give a null map, which explode skips.
     fields = raw.select(*RECORD_ID, F.explode(F.try_variant_get(v, "$", "map<string,variant>"))
                         .alias("field_name", "_x"))
-    kinds = fields.select(*RECORD_ID, "field_name", F.schema_of_variant(F.col("_x")).alias("_k")).distinct()
+    parts = PARTS_OF_FIELDS * raw.rdd.getNumPartitions()
+    kinds = (fields.select(*RECORD_ID, "field_name", F.schema_of_variant(F.col("_x")).alias("_k"))
+             .repartition(parts, *RECORD_ID, "field_name").distinct())
     k = F.col("_k")
     return kinds.groupBy("field_name").agg(
         F.count(F.lit(1)).alias("records"),

@@ -43,6 +43,12 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<value:string,topic:string,kafka_partition:int,kafka_offset:bigint>" in plan
 
 
+def test_payload_fields_are_dealt_out_before_they_are_kept_apart(spark):
+    plan = _plan(ingest.payload_field_profile(spark, data_dir("sf0.001")))
+    parsing = plan[plan.index("Exchange hashpartitioning(topic"):]
+    assert "Generate explode" in parsing and "HashAggregate" not in parsing
+
+
 def test_contract_parses_each_payload_once(spark):
     # Once for its fields, and twice to see that no other text follows the value.
     plan = _plan(features.window_features(spark, data_dir("sf0.001")))
