@@ -17,6 +17,9 @@ from featureline.llm.vocabulary import Vocabulary
 # The column with a row's own key.
 ROW = "_row"
 
+# The columns with a text's language and its probability.
+LANGUAGE = ("lang", "lang_score")
+
 # A benchmark item with fewer words may be an ordinary phrase, and doesn't identify a passage.
 PASSAGE_WORDS = 6
 
@@ -34,9 +37,12 @@ def _without(rows: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents whose text has a language: null texts and texts without letters go."""
+    """Keeps documents whose text has a language: null texts and texts without letters go. The
+    others carry the language found in their text, labelled or not, and its probability up to
+    their tokens, so that a training mix can choose and weigh languages."""
     model = language.train(docs)
-    return docs.mapInArrow(language.without_language(model), docs.schema)
+    docs = docs.withColumns({"lang": F.lit(None).cast("string"), "lang_score": F.lit(None).cast("double")})
+    return docs.mapInArrow(language.without_language(model, *LANGUAGE), docs.schema)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -71,9 +77,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The tokens of each document that is left: ``doc_id``, ``n_tokens`` and ``ids``."""
+    """The tokens of each document that is left: ``doc_id``, ``n_tokens``, ``ids`` and its language."""
     vocabulary = Vocabulary.from_tokenizer_json(bpe.tokenizer_file())
-    return bpe.encode(docs, vocabulary).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    return bpe.encode(docs, vocabulary, LANGUAGE).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", *LANGUAGE)
 
 
 STAGES = [

@@ -87,7 +87,7 @@ class ChunkEncoder:
         return np.concatenate(out)
 
 
-def _encoded(vocabulary):
+def _encoded(vocabulary, keep):
     def encode(batches):
         encoder = ChunkEncoder(vocabulary.ready())
         for batch in batches:
@@ -100,15 +100,17 @@ def _encoded(vocabulary):
                        zip(offsets[:-1].tolist(), offsets[1:].tolist(), between[:-1].tolist(), between[1:].tolist())]
                 ends = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
+                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                     *[part.column(c) for c in keep]], ["doc_id", "ids", *keep])
     return encode
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep: tuple[str, ...] = ()) -> DataFrame:
     """``ids``: the tokens of every row's whole ``text``, special tokens in the
-    text included and none added. A null text is empty."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_encoded(vocabulary), "doc_id long, ids array<int>")
+    text included and none added. A null text is empty. The columns ``keep`` stay with their row."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *keep)
+    schema = texts.select("doc_id", F.lit(None).cast("array<int>").alias("ids"), *keep).schema
+    return texts.mapInArrow(_encoded(vocabulary, keep), schema)
 
 
 def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, first: np.ndarray) -> list[str]:

@@ -156,16 +156,21 @@ def _temperature(model: LanguageModel, held: list) -> float:
     return float(min(np.geomspace(0.1, 20, 80), key=loss))
 
 
+def _likeliest(model: LanguageModel, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Each text's language and its probability, and whether the text has a letter."""
+    p, has_letter = model.probabilities(texts)
+    best = p.argmax(axis=1)
+    names = np.where(has_letter, np.array(model.languages, object)[best], UNDETERMINED)
+    score = np.where(has_letter, p[np.arange(len(p)), best], 0.0)
+    return pa.array(names, pa.string()), pa.array(score), has_letter
+
+
 def _predictions(model):
     def predict(batches):
         for batch in batches:
             for part in slices(batch):
-                p, has_letter = model.probabilities(part.column("text"))
-                best = p.argmax(axis=1)
-                names = np.where(has_letter, np.array(model.languages, object)[best], UNDETERMINED)
-                score = np.where(has_letter, p[np.arange(len(p)), best], 0.0)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+                names, score, _ = _likeliest(model, part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), names, score], ["doc_id", "lang_pred", "score"])
     return predict
 
 
@@ -176,12 +181,17 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(_predictions(model), "doc_id long, lang_pred string, score double")
 
 
-def without_language(model: LanguageModel):
-    """For ``mapInArrow``: drops the rows whose text has no language, and keeps all columns."""
+def without_language(model: LanguageModel, lang: str | None = None, score: str | None = None):
+    """For ``mapInArrow``: drops the rows whose text has no language, and keeps all columns. Of
+    these, ``lang`` and ``score`` (if named) are filled with the text's language and its probability."""
     def keep(batches):
         for batch in batches:
             for part in slices(batch):
-                yield part.filter(pa.array(model.probabilities(part.column("text"))[1]))
+                names, scores, has_letter = _likeliest(model, part.column("text"))
+                for column, found in ((lang, names), (score, scores)):
+                    if column:
+                        part = part.set_column(part.schema.get_field_index(column), column, found)
+                yield part.filter(pa.array(has_letter))
     return keep
 
 

@@ -53,3 +53,14 @@ def test_texts_without_a_language_go(spark):
     texts = [prose(rng, 30) for _ in range(12)] + [None, "", "12 34 !!", "日本語 テキスト"]
     kept = P.identify_languages(spark, documents(spark, texts), "")
     assert {r.doc_id for r in kept.collect()} == {*range(12), 15}
+
+
+def test_tokens_come_with_the_language_of_their_text(spark):
+    rng = random.Random(24)
+    # Made-up languages: one of prose, one of other letters. Every third document has no label.
+    texts = [prose(rng, 30) for _ in range(30)] + [" ".join(rng.choices(["жук", "дом", "лес", "мир", "сад"], k=30)) for _ in range(30)]
+    langs = [None if k % 3 == 0 else "aa" if k < 30 else "bb" for k in range(60)]
+    docs = spark.createDataFrame([(k, t, lang) for k, (t, lang) in enumerate(zip(texts, langs))], "doc_id long, text string, lang string")
+    tokens = P.tokenize(spark, P.identify_languages(spark, docs, ""), "").collect()
+    assert {r.doc_id: r.lang for r in tokens} == {k: "aa" if k < 30 else "bb" for k in range(60)}
+    assert all(0.5 < r.lang_score <= 1 and r.n_tokens == len(r.ids) > 0 for r in tokens)
