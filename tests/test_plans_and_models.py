@@ -50,9 +50,9 @@ def test_payload_fields_are_dealt_out_before_they_are_kept_apart(spark):
 
 
 def test_contract_parses_each_payload_once(spark):
-    # Once for its fields, and twice to see that no other text follows the value.
+    # Once for its fields, and once more to see that no other text follows the value.
     plan = _plan(features.window_features(spark, data_dir("sf0.001")))
-    assert plan.count("parseJson") == 3
+    assert plan.count("parseJson") == 2
 
 
 def test_label_model_beats_chance_on_held_out_labels(spark):
