@@ -19,16 +19,21 @@ share symbols, so that a context fits into 24 bits and a table finds its node.
 The baseline gives each word its add-one smoothed share of all training words. Its
 counts cover all words; the frequent ones, few by definition, go to every task,
 and the others are joined.
+
+What is joined, pairs and rare words alike, is looked up for a block of texts at a time:
+its keys go to the buckets that hold their counts, in packed lists, and the sums for each
+text come back to the block.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.llm.language import held_out
+from featureline.llm.packing import deal, dealt_keys, pack, unpack
 from featureline.llm.storage import corpus_table, stored, work_folder
 from featureline.llm.words import SPACED, slices, span_hashes, text_bytes, word_spans
 
@@ -65,10 +70,23 @@ SPELLED = 0.5
 # Counts a task holds back before it merges them.
 HELD_COUNTS = 4_000_000
 
+# Counts are looked up in buckets, one for so many words of training, by blocks of
+# texts with about so many words. Both bound the memory of a task.
+BUCKET_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
+
+# Sums of logarithms come back as whole numbers of such parts, so they don't depend on order.
+PARTS = 2.0**32
+
 SPACE = 0
-WORD, GRAM, PAIR = 0, 1, 2
+WORD, GRAM = 0, 1
+WORDS, PAIRS = 0, 1
+ANSWERS = ["texts", "gain", "own", "base", "unknown"]
 END_WORD = 0
 
+COUNTS = "bucket long, keys binary, n binary"
+DOCS = "docs array<struct<doc_id: long, n_words: long, base: double, own: double>>"
+
 
 def _symbols() -> tuple[np.ndarray, np.ndarray]:
     """The symbol of each byte, and how many bytes each symbol stands for."""
@@ -168,7 +186,12 @@ def _pairs(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, (symbols[at - 1] << PLACE_BITS) | symbols[at]
 
 
-def _pair_counts(frequent: np.ndarray):
+def _packed_counts(keys: np.ndarray, n: np.ndarray, buckets: int) -> pa.RecordBatch:
+    order, bounds, own, packed = deal(keys, buckets)
+    return pa.RecordBatch.from_arrays([pa.array(own), packed, pack(n[order], bounds)], ["bucket", "keys", "n"])
+
+
+def _pair_counts(frequent: np.ndarray, buckets: int):
     def count(batches):
         parts = []
         for batch in batches:
@@ -178,12 +201,39 @@ def _pair_counts(frequent: np.ndarray):
                 if sum(len(k) for k, _ in parts) > HELD_COUNTS:
                     parts = [_merged(parts)]
                     if len(parts[0][0]) > HELD_COUNTS // 2:
-                        yield from _count_rows(PAIR, parts)
+                        yield _packed_counts(*parts[0], buckets)
                         parts = []
-        yield from _count_rows(PAIR, parts)
+        if parts:
+            yield _packed_counts(*_merged(parts), buckets)
+    return count
+
+
+def _word_counts(buckets: int):
+    def count(batches):
+        for batch in batches:
+            yield _packed_counts(batch.column("key").to_numpy(), batch.column("n").to_numpy(), buckets)
     return count
 
 
+def add_up(counts: DataFrame, buckets: int, least: int) -> DataFrame:
+    """One row for each bucket, with its keys seen ``least`` times or more and their counts."""
+    def add(table: pa.Table) -> pa.Table:
+        bucket = table.column("bucket")[0].as_py()
+        keys, n = _merged([(dealt_keys(k.as_py(), bucket, buckets), unpack(c.as_py())) for k, c in zip(table.column("keys"), table.column("n"))])
+        return pa.Table.from_batches([_packed_counts(keys[n >= least], n[n >= least], buckets)])
+    return counts.groupBy("bucket").applyInArrow(add, COUNTS)
+
+
+def _each_count(buckets: int):
+    def each(batches):
+        for batch in batches:
+            for bucket, keys, n in zip(*(c.to_pylist() for c in batch.columns)):
+                keys, n = dealt_keys(keys, bucket, buckets).view(np.int64), unpack(n).view(np.int64)
+                for at in range(0, len(keys), 100_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[at:at + 100_000]), pa.array(n[at:at + 100_000])], ["key", "n"])
+    return each
+
+
 def _count_rows(kind, parts):
     if parts:
         keys, n = _merged(parts)
@@ -251,12 +301,21 @@ def train_tree(grams: DataFrame) -> SuffixTree:
 @dataclass
 class WordContexts:
     """What follows words. ``log10[k]`` is the logarithm of the weight that symbol k, as a
-    context, leaves to the words without context, or 0 if it isn't kept. ``pairs`` are
-    the codes of the most frequent pairs in order, and ``gains`` what each adds to the
-    log10 probability of its second word."""
+    context, leaves to the words without context, or 0 if it isn't kept. ``weight[k]`` is
+    that weight as a count, and ``share[k]`` the symbol's share of all words. ``pairs`` are
+    the codes of the most frequent pairs after kept contexts, in order, and ``counts`` theirs."""
     log10: np.ndarray
+    weight: np.ndarray
+    share: np.ndarray
     pairs: np.ndarray
-    gains: np.ndarray
+    counts: np.ndarray
+
+    def __post_init__(self):
+        self.known_gains = self.gains(self.pairs, self.counts)
+
+    def gains(self, codes: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What pairs seen ``n`` times add to the log10 probability of their second words."""
+        return np.log10(1 + n / (self.weight[codes >> PLACE_BITS] * self.share[codes & (2**PLACE_BITS - 1)]))
 
     def gain(self, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What the contexts add at each word to a text's log10 probability. A word's weight as
@@ -265,30 +324,28 @@ class WordContexts:
         gain = self.log10[symbols]
         at, codes = _pairs(symbols, first)
         known = _places(self.pairs, codes)
-        gain[at[known >= 0]] += self.gains[known[known >= 0]]
+        gain[at[known >= 0]] += self.known_gains[known[known >= 0]]
         left = (known < 0) & (self.log10[symbols[at - 1]] != 0)
         return gain, at[left], codes[left]
 
 
-def learn_contexts(pairs: DataFrame, symbols: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def learn_contexts(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
     """Keeps the symbols after which other words are likelier than elsewhere. ``pairs`` has
     the code and count (``key``, ``n``) of two symbols in a row, and ``symbols`` each
     ``symbol`` with its ``count`` and its ``share`` of all words. Returns the kept contexts
-    (``before``, ``weight``, ``log10``) and their pairs (``key``, ``n``, ``gain``)."""
-    each = (pairs.select("key", "n", F.shiftright("key", PLACE_BITS).alias("before"), F.col("key").bitwiseAND(F.lit(2**PLACE_BITS - 1)).alias("symbol"))
+    (``before``, ``weight``, ``log10``)."""
+    each = (pairs.select("n", F.shiftright("key", PLACE_BITS).alias("before"), F.col("key").bitwiseAND(F.lit(2**PLACE_BITS - 1)).alias("symbol"))
             .join(F.broadcast(symbols.select("symbol", "share")), "symbol"))
     least = F.lit(1e-12)
     # The sum of p * ln(p / share) over the words after a context, where p is n / count.
     apart = (F.col("sum") - F.col("seen") * F.ln("count")) / F.col("count")
     rest, usual_rest = F.greatest(1 - F.col("seen") / F.col("count"), F.lit(0.0)), F.greatest(1 - F.col("usual"), least)
-    kept = stored(each.groupBy("before").agg(F.sum("n").alias("seen"), F.sum("share").alias("usual"),
-                                                      F.sum(F.col("n") * F.ln(F.col("n") / F.col("share"))).alias("sum"))
-                  .join(symbols.select(F.col("symbol").alias("before"), "count"), "before")
-                  .where(apart + rest * F.ln(F.greatest(rest, least) / usual_rest) >= LEAST_DIVERGENCE)
-                  .withColumn("weight", F.col("count") * rest + PAIR_SMOOTHING)
-                  .select("before", "weight", F.log10(F.col("weight") / (F.col("count") + PAIR_SMOOTHING)).alias("log10")), f"{folder}/contexts")
-    gain = F.log10(1 + F.col("n") / (F.col("weight") * F.col("share")))
-    return kept, each.join(F.broadcast(kept), "before").select("key", "n", gain.alias("gain"))
+    return (each.groupBy("before").agg(F.sum("n").alias("seen"), F.sum("share").alias("usual"),
+                                       F.sum(F.col("n") * F.ln(F.col("n") / F.col("share"))).alias("sum"))
+            .join(symbols.select(F.col("symbol").alias("before"), "count"), "before")
+            .where(apart + rest * F.ln(F.greatest(rest, least) / usual_rest) >= LEAST_DIVERGENCE)
+            .withColumn("weight", F.col("count") * rest + PAIR_SMOOTHING)
+            .select("before", "weight", F.log10(F.col("weight") / (F.col("count") + PAIR_SMOOTHING)).alias("log10")))
 
 
 @dataclass
@@ -315,44 +372,125 @@ class TextModel:
         """How many distinct words there are besides, by Chao's estimate."""
         return max(self.once, 1) ** 2 / (2 * max(self.twice, 1)) + 1
 
-    def base(self, n: Column) -> Column:
+    def base(self, n):
         """The baseline's log10 probability of a word seen ``n`` times."""
-        return F.log10((n + 1) / F.lit(self.total + self.distinct + 1))
+        return np.log10((n + 1) / (self.total + self.distinct + 1))
 
-    def own(self, n: Column, spelled: Column) -> Column:
+    def own(self, n, spelled):
         """The model's log10 probability, without context, of a word seen ``n`` times. The tree
         spells it with the probability ``spelled`` if it is unseen."""
-        seen = (1 - self.unseen) * n / F.lit(max(self.total, 1))
+        seen = (1 - self.unseen) * n / max(self.total, 1)
         unseen = self.unseen * ((1 - SPELLED) / self.unseen_words + SPELLED * spelled)
-        return F.log10(F.when(n > 0, seen).otherwise(unseen))
-
-
-def _scores(model):
-    def score(batches):
-        table = model.tree.lookup()
+        return np.log10(np.where(n > 0, seen, unseen))
+
+
+def _scored(model: TextModel, table: np.ndarray, part: pa.RecordBatch):
+    """What a task knows of each text, and what has to be looked up: rare words with their
+    texts' places and spellings, and pairs with their texts' places."""
+    data, starts, ends, first, words = _words(part.column("text"))
+    distinct, at, place = np.unique(words, return_index=True, return_inverse=True)
+    found = _places(model.keys, distinct)
+    frequent = found >= 0
+    n = np.where(frequent, model.counts[found], 1) if len(model.keys) else np.ones(len(distinct))
+    spelled = np.zeros(len(distinct), np.float32)
+    spelled[~frequent] = 10.0 ** model.tree.spell(Spelling(data, starts[at][~frequent], ends[at][~frequent]), table)
+    sums = lambda each: np.diff(np.append(0, np.cumsum(each))[first])
+    gain, follows, pairs = model.contexts.gain(_symbols_of(model.keys, distinct)[place], first)
+    own = np.where(frequent, model.own(n, 0), 0)[place] + gain
+    docs = pa.StructArray.from_arrays([part.column("doc_id"), pa.array(np.diff(first).astype(np.int64)),
+                                       pa.array(sums(np.where(frequent, model.base(n), 0)[place])), pa.array(sums(own))],
+                                      ["doc_id", "n_words", "base", "own"])
+    text = np.repeat(np.arange(part.num_rows), np.diff(first))
+    rare = ~frequent[place]
+    return docs, (words[rare], text[rare], spelled[place][rare]), (pairs, text[follows])
+
+
+def _block(block: int, parts: list, buckets: int):
+    """The rows of a block: its texts, in any bucket, then what it looks up in the buckets of words and, after them, of pairs."""
+    names = ["bucket", "block", "keys", "n", "spelled", "docs"]
+    docs = pa.concat_arrays([docs for docs, _, _ in parts])
+    before = np.cumsum([0] + [len(docs) for docs, _, _ in parts])
+    yield pa.RecordBatch.from_arrays([pa.array([((block >> 33) + block) % (2 * buckets)]), pa.array([block]), *[pa.nulls(1, pa.binary())] * 3,
+                                      pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs)], names)
+    for kind in (WORDS, PAIRS):
+        keys = np.concatenate([part[1 + kind][0] for part in parts])
+        text = np.concatenate([part[1 + kind][1] + at for part, at in zip(parts, before)])
+        order, bounds, own, packed = deal(keys, buckets)
+        spelled = pa.nulls(len(own), pa.binary())
+        if kind == WORDS:
+            each = np.concatenate([words[2] for _, words, _ in parts])[order]
+            spelled = pa.array([each[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(own + kind * buckets), pa.array(np.full(len(own), block)), packed, pack(text[order], bounds),
+                                          spelled, pa.nulls(len(own), pa.list_(docs.type))], names)
+
+
+def _lookups(model: TextModel, buckets: int):
+    def lookups(batches):
+        table, parts, size, block = model.tree.lookup(), [], 0, None
         for batch in batches:
             for part in slices(batch):
-                data, starts, ends, first, words = _words(part.column("text"))
-                distinct, at, place = np.unique(words, return_index=True, return_inverse=True)
-                found = _places(model.keys, distinct)
-                frequent = found >= 0
-                n = np.where(frequent, model.counts[found], 1) if len(model.keys) else np.ones(len(distinct))
-                spelled = np.zeros(len(distinct))
-                spelled[~frequent] = 10.0 ** model.tree.spell(Spelling(data, starts[at][~frequent], ends[at][~frequent]), table)
-                base = np.log10((n + 1) / (model.total + model.distinct + 1))
-                own = np.log10((1 - model.unseen) * n / max(model.total, 1))
-                sums = lambda each: np.diff(np.append(0, np.cumsum(each))[first])
-                base, own = np.where(frequent, base, 0)[place], np.where(frequent, own, 0)[place]
-                gain, follows, pairs = model.contexts.gain(_symbols_of(model.keys, distinct)[place], first)
-                rare = ~frequent[place]
-                bounds = pa.array(np.append(0, np.cumsum(rare))[first].astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(first).astype(np.int64)), pa.array(sums(base)), pa.array(sums(own + gain)),
-                     pa.ListArray.from_arrays(bounds, pa.array(words[rare])),
-                     pa.ListArray.from_arrays(bounds, pa.array(spelled[place][rare].astype(np.float32))),
-                     pa.ListArray.from_arrays(pa.array(np.searchsorted(follows, first).astype(np.int32)), pa.array(pairs))],
-                    ["doc_id", "n_words", "base", "own", "rare", "spelled", "pairs"])
-    return score
+                block = block if parts else part.column("row")[0].as_py()
+                parts.append(_scored(model, table, part))
+                size += sum(len(keys) for keys, *_ in parts[-1][1:])
+                if size >= BLOCK_WORDS:
+                    yield from _block(block, parts, buckets)
+                    parts, size = [], 0
+        if parts:
+            yield from _block(block, parts, buckets)
+    return lookups
+
+
+def _sums(model: TextModel, kind: int, n: np.ndarray, keys: np.ndarray, text: np.ndarray, spelled: bytes | None) -> tuple:
+    """Packed: the texts that look up ``keys`` seen ``n`` times, and for each one what pairs add to its
+    score, what words take off both scores, and how many words are unknown."""
+    if kind == WORDS:
+        own = model.own(n, np.frombuffer(spelled, np.float32).astype(np.float64))
+        each = [None, -own * PARTS, -model.base(n) * PARTS, n == 0]
+    else:
+        text, keys, n = text[n > 0], keys[n > 0], n[n > 0]
+        each = [model.contexts.gains(keys.view(np.int64), n) * PARTS, None, None, None]
+    texts = np.flatnonzero(np.bincount(text))
+    packed = lambda values: pack(values)[0].as_py()
+    return packed(np.diff(texts, prepend=0)), *(None if e is None else packed(np.bincount(text, np.rint(e))[texts]) for e in each)
+
+
+def _answers(model: TextModel, buckets: int):
+    """Answers the lookups of each bucket, whose counts come first."""
+    def answers(batches):
+        held, known, counts = None, None, None
+        for batch in batches:
+            rows = []
+            for bucket, block, keys, n, spelled in zip(*(c.to_pylist() for c in batch.columns[:5])):
+                rows.append((None,) * 5)
+                if keys is None:
+                    continue
+                keys, n = dealt_keys(keys, bucket % buckets, buckets), unpack(n).astype(np.int64)
+                if block < 0:
+                    held, known, counts = bucket, keys, n
+                    continue
+                found = _places(known if held == bucket else keys[:0], keys)
+                seen = np.zeros(len(keys), np.int64)
+                seen[found >= 0] = counts[found[found >= 0]] if held == bucket else 0
+                rows[-1] = _sums(model, bucket // buckets, seen, keys, n, spelled)
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("docs"), *(pa.array(c, pa.binary()) for c in zip(*rows))],
+                                             ["block", "docs", *ANSWERS])
+    return answers
+
+
+def _add_answers(table: pa.Table) -> pa.Table:
+    """The texts of a block with all their sums."""
+    docs = pa.concat_arrays([c.flatten() for c in table.column("docs").chunks])
+    doc_id, n_words, base, own = docs.flatten()
+    totals = np.zeros((len(ANSWERS) - 1, len(docs)), np.uint64)
+    for texts, *sums in zip(*(table.column(c).to_pylist() for c in ANSWERS)):
+        if texts:
+            at = np.cumsum(unpack(texts)).astype(np.int64)
+            for total, packed in zip(totals, sums):
+                if packed is not None:
+                    total[at] += unpack(packed)
+    gain, less_own, less_base = totals[:3] / PARTS
+    return pa.table({"doc_id": doc_id, "n_words": n_words, "base": base.to_numpy() - less_base, "own": own.to_numpy() + gain - less_own,
+                     "unknown": totals[3].astype(np.int64)})
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -371,41 +509,40 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                                              F.count_if(F.col("n") == 2)).first()
     frequent = words.where((F.col("n") >= FREQUENT_SHARE * total) & (F.col("n") > 1) & (F.col("key") != END_WORD)).orderBy("key").toArrow()
     keys, known = frequent.column("key").to_numpy(), frequent.column("n").to_numpy()
-    ends = F.lit((words.where(F.col("key") == END_WORD).first() or (0, 0))[1])
+    ends = (words.where(F.col("key") == END_WORD).first() or (0, 0))[1]
     model = TextModel(train_tree(counts.where(F.col("kind") == GRAM).select("key", "n")), None, keys, known, total, distinct, once, twice)
 
     # Every word's symbol, with its share of all words, of which unseen ones have theirs.
-    is_rare = (F.col("key") != END_WORD) & ((F.col("n") < FREQUENT_SHARE * total) | (F.col("n") == 1))
-    shared = words.where(is_rare).groupBy(F.pmod("key", F.lit(SHARED_SYMBOLS)).alias("symbol")).agg(F.sum("n").alias("n")).toArrow()
+    rare = words.where((F.col("key") != END_WORD) & ((F.col("n") < FREQUENT_SHARE * total) | (F.col("n") == 1)))
+    shared = rare.groupBy(F.pmod("key", F.lit(SHARED_SYMBOLS)).alias("symbol")).agg(F.sum("n").alias("n")).toArrow()
     seen = np.append(known, np.zeros(SHARED_SYMBOLS, np.int64))
     seen[len(known) + shared.column("symbol").to_numpy()] = shared.column("n").to_numpy()
     share = (1 - model.unseen) * seen / max(total, 1)
     share[len(known):] += model.unseen / SHARED_SYMBOLS
     used = np.flatnonzero(seen)
     symbols = stored(docs.sparkSession.createDataFrame(pa.table({"symbol": used, "count": seen[used], "share": share[used]})), f"{folder}/symbols")
-    pairs = stored(texts(training).mapInArrow(_pair_counts(keys), "kind int, key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                   .where(F.col("n") >= LEAST_PAIRS), f"{folder}/pairs")
-    contexts, gains = learn_contexts(pairs, symbols, folder)
-    weights, sent = contexts.select("before", "log10").toArrow(), gains.where(F.col("n") >= SENT_SHARE * total).orderBy("key").toArrow()
-    log10 = np.zeros(len(seen))
-    log10[weights.column("before").to_numpy()] = weights.column("log10").to_numpy()
-    model.contexts = WordContexts(log10, sent.column("key").to_numpy(), sent.column("gain").to_numpy())
-
-    schema = "doc_id long, n_words long, base double, own double, rare array<long>, spelled array<float>, pairs array<long>"
-    scored = stored(texts(docs).mapInArrow(_scores(model), schema).withColumn("row", F.monotonically_increasing_id()), f"{folder}/scored")
-    n = F.coalesce("n", F.lit(0))
-    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "spelled")).alias("w")).select("row", "w.spelled", F.col("w.rare").alias("key"))
-            .join(words, "key", "left").select("row", model.base(n).alias("base"), model.own(n, F.col("spelled")).alias("own"),
-                                               F.col("n").isNull().cast("int").alias("unknown")))
-    follow = (scored.select("row", F.explode("pairs").alias("key")).join(gains.where(F.col("n") < SENT_SHARE * total), "key")
-              .select("row", F.lit(0.0).alias("base"), F.col("gain").alias("own"), F.lit(0).alias("unknown")))
-    rare = rare.union(follow).groupBy("row").agg(F.sum("base").alias("rare_base"), F.sum("own").alias("rare_own"), F.sum("unknown").alias("unknown"))
-    zero = F.lit(0)
-    return scored.join(rare, "row", "left").select(
-        "doc_id", (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_words") - F.coalesce("unknown", zero) + (ends > 0).cast("long")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", zero) + model.base(ends)).alias("base_score"),
-        (F.col("own") + F.coalesce("rare_own", zero) + model.own(ends, zero)).alias("score"))
+    buckets = total // BUCKET_WORDS + 1
+    pairs = stored(add_up(texts(training).mapInArrow(_pair_counts(keys, buckets), COUNTS), buckets, LEAST_PAIRS), f"{folder}/pairs")
+    each = pairs.mapInArrow(_each_count(buckets), "key long, n long")
+    contexts, sent = learn_contexts(each, symbols).toArrow(), each.where(F.col("n") >= SENT_SHARE * total).orderBy("key").toArrow()
+    log10, weight = np.zeros(len(seen)), np.zeros(len(seen))
+    before = contexts.column("before").to_numpy()
+    log10[before], weight[before] = contexts.column("log10").to_numpy(), contexts.column("weight").to_numpy()
+    codes, n = sent.column("key").to_numpy(), sent.column("n").to_numpy()
+    kept = weight[codes >> PLACE_BITS] > 0
+    model.contexts = WordContexts(log10, weight, share, codes[kept], n[kept])
+
+    rare = add_up(rare.mapInArrow(_word_counts(buckets), COUNTS), buckets, 1)
+    tables = rare.union(pairs.withColumn("bucket", F.col("bucket") + buckets))
+    lookups = (texts(docs).withColumn("row", F.monotonically_increasing_id())
+               .mapInArrow(_lookups(model, buckets), f"bucket long, block long, keys binary, n binary, spelled binary, {DOCS}"))
+    return (lookups.unionByName(tables.withColumn("block", F.lit(-1).cast("long")), allowMissingColumns=True)
+            .repartition("bucket").sortWithinPartitions("bucket", "block")
+            .mapInArrow(_answers(model, buckets), f"block long, {DOCS}, {' binary, '.join(ANSWERS)} binary").where("block >= 0")
+            .groupBy("block").applyInArrow(_add_answers, "doc_id long, n_words long, base double, own double, unknown long")
+            .select("doc_id", (F.col("n_words") + 1).alias("n_tokens"), (F.col("n_words") - F.col("unknown") + int(ends > 0)).alias("n_known"),
+                    F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + float(model.base(ends))).alias("base_score"),
+                    (F.col("own") + float(model.own(ends, 0))).alias("score")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

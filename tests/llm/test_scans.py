@@ -243,3 +243,20 @@ def test_text_scores_equal_a_plain_model_wherever_pairs_are_looked_up(spark, mon
         monkeypatch.setattr(S, "SENT_SHARE", sent)
         found = by_id(S.score_texts(docs, docs), "score")
         assert {k: v[0] for k, v in found.items()} == approx(plain, rel=1e-6)
+
+
+def test_text_scores_are_the_same_with_many_buckets_and_blocks(spark, monkeypatch):
+    rng = random.Random(22)
+    docs = documents(spark, ODD_TEXTS + [prose(rng, rng.randint(1, 60)) for _ in range(60)])
+    monkeypatch.setattr(S, "SENT_SHARE", 2)  # all pairs are looked up
+
+    def scores():
+        scored = S.score_texts(docs, docs.where("doc_id % 3 > 0"))
+        # Lookups travel in lists: no step makes a row of each.
+        assert "explode" not in scored._jdf.queryExecution().toString()
+        return {(k, i): x for k, row in by_id(scored, "n_tokens", "n_known", "base_score", "score").items() for i, x in enumerate(row)}
+
+    one = scores()
+    monkeypatch.setattr(S, "BUCKET_WORDS", 100)
+    monkeypatch.setattr(S, "BLOCK_WORDS", 50)
+    assert scores() == approx(one, rel=1e-6)
